@@ -46,28 +46,32 @@ def mart_mttr_region_daily(incidents: DataFrame, dim_asset: DataFrame) -> DataFr
                      / F.col("fleet_assets")).alias("incidents_per_100_assets")))
 
 
-def detect_outages(stg_telemetry: DataFrame) -> DataFrame:
-    """Group each asset's 'down' readings into outage runs.
+def down_hours(stg_telemetry: DataFrame) -> DataFrame:
+    """Per asset and clock hour with 'down' readings: the first and last such reading
+    (``asset_id``, ``hour``, ``first_ts``, ``last_ts``).
 
-    A gap of more than one hour between consecutive down readings starts a new run; up
-    readings in between and midnight do not split one. A run starts at its first down
-    reading and ends one hour after its last; ``duration_hours`` is whole hours, rounded
-    down.
+    A partially aggregated hash aggregate: a high-rate asset is reduced to one row per hour
+    in each task before the shuffle.
+    """
+    return (stg_telemetry.filter(F.col("status") == "down")
+            .groupBy("asset_id", F.date_trunc("hour", F.col("ts")).alias("hour"))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
-    Two down readings in the same clock hour are less than an hour apart, so they always
-    share a run. Readings are therefore first reduced to one (first, last) pair per asset and
-    clock hour with a partially aggregated hash aggregate. The run-splitting window then sees
-    at most one row per asset-hour, so its partitions are bounded by the time span, however
-    many readings a single high-rate asset sends.
+
+def runs_from_hours(hours_down: DataFrame) -> DataFrame:
+    """Outage runs from per-hour (first, last) down readings.
+
+    Hours of one asset are taken in time order; a gap of more than one hour from the
+    previous hour's last down reading starts a new run. Rows of the same asset and hour are
+    merged first, so partial results from several loads can be passed together.
     """
-    per_hour = (stg_telemetry.filter(F.col("status") == "down")
-                .groupBy("asset_id", F.date_trunc("hour", F.col("ts")).alias("hour"))
-                .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    merged = (hours_down.groupBy("asset_id", "hour")
+              .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
     in_order = Window.partitionBy("asset_id").orderBy("first_ts")
     gap_before = F.lag("last_ts").over(in_order)
     starts_run = (gap_before.isNull() | (F.col("first_ts") > gap_before + hours(1))).cast("int")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (per_hour.select("asset_id", "first_ts", "last_ts", starts_run.alias("starts_run"))
+    runs = (merged.select("asset_id", "first_ts", "last_ts", starts_run.alias("starts_run"))
             .select("asset_id", "first_ts", "last_ts",
                     F.sum("starts_run").over(so_far).alias("run"))
             .groupBy("asset_id", "run")
@@ -77,6 +81,23 @@ def detect_outages(stg_telemetry: DataFrame) -> DataFrame:
                        .alias("duration_hours"))
 
 
+def detect_outages(stg_telemetry: DataFrame) -> DataFrame:
+    """Group each asset's 'down' readings into outage runs.
+
+    A gap of more than one hour between consecutive down readings starts a new run; up
+    readings in between and midnight do not split one. A run starts at its first down
+    reading and ends one hour after its last; ``duration_hours`` is whole hours, rounded
+    down. Repeated readings change nothing.
+
+    Two down readings in the same clock hour are less than an hour apart, so they always
+    share a run. Readings are therefore first reduced to one (first, last) pair per asset and
+    clock hour. The run-splitting window then sees at most one row per asset-hour, so its
+    partitions are bounded by the time span, however many readings a single high-rate asset
+    sends.
+    """
+    return runs_from_hours(down_hours(stg_telemetry))
+
+
 def suppress_blips(outages: DataFrame, min_hours: int = MIN_INCIDENT_HOURS) -> DataFrame:
     """Keep the runs lasting at least ``min_hours`` whole hours."""
     return outages.filter(F.col("duration_hours") >= min_hours)

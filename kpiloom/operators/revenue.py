@@ -129,16 +129,13 @@ def attach_plan_pricing(stg_subscriptions: DataFrame, plans: DataFrame) -> DataF
                     "billing_period", "price_gbp"))
 
 
-def apply_plan_changes(stg_subscriptions: DataFrame, plan_changes: DataFrame,
-                       plans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply requested plan changes as type-2 history.
-
-    For a subscription with changes c1..cn (ordered by change day, then change id), the
-    original period now ends on c1's day, and each change opens a period keyed by its change
-    id that ends on the next change's day (open for the last). Prices come from the catalog.
+def plan_change_rows(stg_subscriptions: DataFrame, plan_changes: DataFrame,
+                     plans: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The parts of a plan-change merge: ``(closed, opened, rejected)``.
 
-    Returns ``(history, rejected)``: the new history, and the changes that name no
-    subscription.
+    ``closed`` is every subscription row, with the end of each changed subscription moved
+    to its first change day; ``opened`` has one new row per change; ``rejected`` lists the
+    changes that name no subscription.
     """
     changes = plan_changes.select(
         "change_id", "subscription_id",
@@ -161,6 +158,22 @@ def apply_plan_changes(stg_subscriptions: DataFrame, plan_changes: DataFrame,
     closed = (stg_subscriptions.join(first_change, "subscription_id", "left")
               .withColumn("end_date", F.coalesce("cut", "end_date"))
               .select(*stg_subscriptions.columns))
+    return closed, opened, rejected
+
+
+def apply_plan_changes(stg_subscriptions: DataFrame, plan_changes: DataFrame,
+                       plans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply requested plan changes as type-2 history.
+
+    For a subscription with changes c1..cn (ordered by change day, then change id), the
+    original period now ends on c1's day, and each change opens a period keyed by its change
+    id that ends on the next change's day (open for the last). Prices come from the catalog;
+    changes dated before the start apply as given.
+
+    Returns ``(history, rejected)``: the new history, and the changes that name no
+    subscription.
+    """
+    closed, opened, rejected = plan_change_rows(stg_subscriptions, plan_changes, plans)
     return closed.unionByName(opened), rejected
 
 

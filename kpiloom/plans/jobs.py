@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from kpiloom.operators import (dashboards, incidents, metrics, quality, revenue, uptime,
                                usage)
+from kpiloom.plans import warehouse
 from kpiloom.plans.models import Warehouse
+from kpiloom.session import run_folder
 from kpiloom.sources.raw import RawTables
+from kpiloom.streaming import facts
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -263,3 +266,80 @@ def attach_region_baseline(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return uptime.attach_region_baseline(wh["stg_telemetry"], wh["stg_assets"],
                                          RawTables(spark, raw_dir)["region_baselines"])
+
+
+# Jobs that write tables ------------------------------------------------------------------
+# Each run writes below its own new folder inside the cluster's shared checkpoint folder.
+
+def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full refresh of all 19 models into a fresh folder, gated by the check suite."""
+    return warehouse.build_warehouse(spark, raw_dir, run_folder(spark, "build_warehouse"))
+
+
+def scheduled_daily_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The daily 06:00 UTC refresh for the current slot, with one retry."""
+    return warehouse.scheduled_daily_refresh(spark, raw_dir,
+                                             run_folder(spark, "scheduled_daily_refresh"))
+
+
+def ingest_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return warehouse.ingest_raw_tables(spark, raw_dir, run_folder(spark, "ingest_raw_tables"))
+
+
+def derive_incidents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return warehouse.write_derived_incidents(
+        spark, raw_dir, run_folder(spark, "derive_incidents") + "/incidents")
+
+
+def subscription_history_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seed the history with the staged subscriptions and merge all pending plan changes."""
+    wh = _wh(spark, raw_dir)
+    history, _ = warehouse.merge_plan_changes(
+        spark, run_folder(spark, "subscription_history") + "/history", wh.raw["plan_changes"],
+        wh.raw["plans"], initial=wh["stg_subscriptions"])
+    return history
+
+
+def publish_models(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return warehouse.publish_models(spark, _wh(spark, raw_dir).models())
+
+
+def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return warehouse.dashboard_refresh(spark, raw_dir, run_folder(spark, "dashboard_refresh"))
+
+
+# Streams and incremental loads -----------------------------------------------------------
+# The raw folder is read as a landing folder; each run starts from a new checkpoint.
+
+def _stream(job, name: str, spark: SparkSession, raw_dir: str) -> DataFrame:
+    base = run_folder(spark, name)
+    return job(spark, raw_dir, f"{base}/table", f"{base}/checkpoint")
+
+
+def stream_usage_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream(facts.stream_usage_daily, "stream_usage_daily", spark, raw_dir)
+
+
+def stream_asset_uptime_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream(facts.stream_asset_uptime_daily, "stream_asset_uptime_daily", spark, raw_dir)
+
+
+def stream_outage_detection(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream(facts.stream_outage_detection, "stream_outage_detection", spark, raw_dir)
+
+
+def stream_event_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream(facts.stream_event_quarantine, "stream_event_quarantine", spark, raw_dir)
+
+
+def stream_dau(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream(facts.stream_dau, "stream_dau", spark, raw_dir)
+
+
+def incremental_usage_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the landed product events as one load, then merge the same load again (a
+    rerun, which must change nothing), and return the fact."""
+    table = run_folder(spark, "incremental_usage_daily") + "/table"
+    events = RawTables(spark, raw_dir)["product_events"]
+    facts.merge_usage_load(spark, table, events, load_id=1)
+    return facts.merge_usage_load(spark, table, events, load_id=1)

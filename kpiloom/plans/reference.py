@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from kpiloom.operators import (dashboards, dimensions, incidents, metrics, quality, revenue,
                                staging, uptime, usage)
+from kpiloom.plans import warehouse
+from kpiloom.streaming import facts
 
 # name -> (statement, models it reads)
 STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -72,6 +74,20 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
                                  ("stg_assets", "stg_telemetry")),
     "attach_region_baseline": (uptime.ATTACH_REGION_BASELINE_SQL,
                                ("stg_telemetry", "stg_assets")),
+    "stream_dau": (facts.STREAM_DAU_SQL, ("stg_events",)),
+    "stream_event_quarantine": (facts.STREAM_EVENT_QUARANTINE_SQL, ()),
+    "ingest_raw_tables": (warehouse.INGEST_RAW_TABLES_SQL,
+                          ("stg_users", "stg_subscriptions", "stg_events", "stg_assets",
+                           "stg_telemetry", "stg_incidents")),
+}
+
+# Queries whose result is, by definition, another statement's result.
+SAME_RESULT_AS = {
+    "subscription_history_merge": "apply_plan_changes",
+    "incremental_usage_daily": "fct_usage_daily",
+    "stream_usage_daily": "fct_usage_daily",
+    "stream_asset_uptime_daily": "fct_asset_uptime_daily",
+    "stream_outage_detection": "detect_outages",
 }
 
 
@@ -86,6 +102,7 @@ def _ordered(name: str, seen: list[str]) -> list[str]:
 
 def reference_sql(name: str) -> str:
     """One self-contained DuckDB statement computing ``name`` from the raw tables."""
+    name = SAME_RESULT_AS.get(name, name)
     chain = _ordered(name, [])
     ctes = ",\n".join(f"{n} as (\n{STATEMENTS[n][0].strip()}\n)" for n in chain[:-1])
     body = STATEMENTS[name][0].strip()
