@@ -278,10 +278,16 @@ def quality_report(models: Mapping[str, DataFrame],
         fused = models[model].agg(*terms)
         parts.append(fused.select(F.explode(F.array(*[
             _labelled(c, F.col(f"t{i}")) for i, c in enumerate(checks)])).alias("r")))
+    if not parts:
+        session = next(iter(models.values())).sparkSession
+        return session.createDataFrame([], REPORT_SCHEMA)
     report = reduce(DataFrame.unionByName, parts).select("r.*")
     return report.withColumn("passed", F.col("failures") == 0)
 
 
+REPORT_SCHEMA = "model string, check string, columns string, failures bigint, passed boolean"
+
+
 CHECK_NOT_NULL_SQL = """
 select column_name, failures, failures = 0 as passed
 from (select 'event_id' as column_name,

@@ -53,15 +53,14 @@ def read_usage_daily(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_usage_daily(spark: SparkSession, source_folder: str, table_path: str,
                        checkpoint: str, files_per_batch: int | None = None,
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
     """Maintain the daily usage fact from product-event files landing in ``source_folder``.
 
     With the default trigger the stream processes what has landed and stops; pass e.g.
     ``{"processingTime": "1 minute"}`` to keep it running. Returns the current fact.
     """
     table = BatchLogTable(spark, table_path, USAGE_KEYS)
-    events = staging.stg_events(read_stream(spark, source_folder, "product_events",
-                                            files_per_batch))
+    events = staging.stg_events(read_stream(spark, source_folder, "product_events", files_per_batch, pattern))
     _run(events, lambda batch, batch_id: table.write_batch(usage_counts(batch), batch_id),
          checkpoint, trigger)
     return read_usage_daily(spark, table_path)
@@ -103,12 +102,11 @@ def read_asset_uptime_daily(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_asset_uptime_daily(spark: SparkSession, source_folder: str, table_path: str,
                               checkpoint: str, files_per_batch: int | None = None,
-                              trigger: dict | None = None) -> DataFrame:
+                              trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
     """Maintain the per-asset daily uptime fact from telemetry files landing in
     ``source_folder``. Late readings (any lateness) and repeats count as in batch."""
     table = BatchLogTable(spark, table_path, ("asset_id", "date_day"))
-    readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry",
-                                                 files_per_batch))
+    readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry", files_per_batch, pattern))
     _run(readings, lambda batch, batch_id: table.write_batch(uptime_counts(batch), batch_id),
          checkpoint, trigger)
     return read_asset_uptime_daily(spark, table_path)
@@ -117,7 +115,7 @@ def stream_asset_uptime_daily(spark: SparkSession, source_folder: str, table_pat
 # Daily active users --------------------------------------------------------------------
 
 def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
-               files_per_batch: int | None = None, trigger: dict | None = None) -> DataFrame:
+               files_per_batch: int | None = None, trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
     """Keep daily distinct active users current from product-event files.
 
     Each batch stores its distinct (day, user) pairs, partitioned by month, then recounts
@@ -141,8 +139,7 @@ def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpo
                    .groupBy("date_day").agg(F.countDistinct("user_id").alias("dau")))
         daily.write_batch(recount, batch_id)
 
-    events = staging.stg_events(read_stream(spark, source_folder, "product_events",
-                                            files_per_batch))
+    events = staging.stg_events(read_stream(spark, source_folder, "product_events", files_per_batch, pattern))
     _run(events, sink, checkpoint, trigger)
     return read_dau(spark, table_path)
 
@@ -163,7 +160,7 @@ def quarantine_reason(event_id, event_type):
 
 def stream_event_quarantine(spark: SparkSession, source_folder: str, table_path: str,
                             checkpoint: str, files_per_batch: int | None = None,
-                            trigger: dict | None = None) -> DataFrame:
+                            trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
     """Validate product events as they land: accepted rows, cleaned as staged events, go to
     ``<table_path>/accepted``; rejected rows go, unchanged and with a reason, to
     ``<table_path>/quarantine``. Returns the quarantine."""
@@ -177,7 +174,7 @@ def stream_event_quarantine(spark: SparkSession, source_folder: str, table_path:
                     .filter(F.col("reason").isNotNull()))
         quarantine.write_batch(rejected, batch_id)
 
-    raw = read_stream(spark, source_folder, "product_events", files_per_batch)
+    raw = read_stream(spark, source_folder, "product_events", files_per_batch, pattern)
     _run(raw, sink, checkpoint, trigger)
     return quarantine.batches().select("event_id", "user_id", "event_type", "event_ts", "reason")
 
@@ -191,7 +188,7 @@ def read_outages(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_outage_detection(spark: SparkSession, source_folder: str, table_path: str,
                             checkpoint: str, files_per_batch: int | None = None,
-                            trigger: dict | None = None) -> DataFrame:
+                            trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
     """Keep the outage-run table current from telemetry files as they land.
 
     Each batch stores the first and last down reading per asset-hour it saw, then rebuilds
@@ -209,8 +206,7 @@ def stream_outage_detection(spark: SparkSession, source_folder: str, table_path:
         history = hours.batches().join(touched, "asset_id", "left_semi")
         runs.write_batch(incidents.runs_from_hours(history), batch_id)
 
-    readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry",
-                                                 files_per_batch))
+    readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry", files_per_batch, pattern))
     _run(readings, sink, checkpoint, trigger)
     return read_outages(spark, table_path)
 
