@@ -37,38 +37,40 @@ def fct_mrr_daily(stg_subscriptions: DataFrame, as_of: dt.date | str | None = No
 
     Instead of joining every day to every period (days x periods), each period emits a +1/-1
     delta at its start and end. Deltas are summed per day with partial aggregation and a
-    running sum over the calendar restores the active totals; that final window holds one
-    row per calendar day, so its size is bounded by the date span, not by the data volume.
+    running sum restores the active totals; that final window holds one row per day with a
+    delta, so its size is bounded by the date span, not by the data volume.
     Distinct paying users need one more step because users do not add up: each user's
     positive-rate coverage is pre-aggregated per (user, day), and a per-user running sum
     marks the days coverage starts (+1) and stops (-1). Rates are summed as exact integer
     twelfths and divided once, so the result does not depend on summation order.
     """
-    lo = stg_subscriptions.agg(F.min("start_date")).scalar()
+    # The calendar ends at the latest end date, which no period's end exceeds, so an
+    # open period is simply closed there (or at as_of when nothing has ended).
     hi = stg_subscriptions.agg(F.coalesce(F.max("end_date"), _as_of_column(as_of))).scalar()
-
     periods = (stg_subscriptions
                .select("user_id",
                        F.col("start_date").alias("starts"),
-                       F.least(F.coalesce(F.col("end_date"), hi), hi).alias("ends"),
+                       F.coalesce(F.col("end_date"), hi).alias("ends"),
                        monthly_rate_twelfths(F.col("billing_period"),
                                              F.col("price_gbp")).alias("rate12"))
                .filter(F.col("starts").isNotNull() & (F.col("starts") < F.col("ends"))))
 
-    priced = F.when(F.col("rate12").isNotNull(), 1).otherwise(0)
+    # One +1 delta at each start and one -1 delta at each end.
+    edges = (periods
+             .select("user_id", "rate12", F.explode(F.array(
+                 F.struct(F.col("starts").alias("date_day"), F.lit(1).alias("sign")),
+                 F.struct(F.col("ends").alias("date_day"), F.lit(-1).alias("sign")))).alias("e"))
+             .select("user_id", "rate12", "e.date_day", "e.sign"))
+    sign = F.col("sign").cast("long")
     zero = F.lit(0).cast("long")
-    opening = periods.select(F.col("starts").alias("date_day"), F.lit(1).cast("long").alias("active"),
-                             F.col("rate12"), priced.cast("long").alias("priced"),
-                             zero.alias("paying"))
-    closing = periods.select(F.col("ends").alias("date_day"), F.lit(-1).cast("long").alias("active"),
-                             (-F.col("rate12")).alias("rate12"), (-priced).cast("long").alias("priced"),
-                             zero.alias("paying"))
-
-    paying = periods.filter((F.col("rate12") > 0) & F.col("user_id").isNotNull())
-    coverage = (paying.select("user_id", F.col("starts").alias("date_day"), F.lit(1).alias("d"))
-                .unionByName(paying.select("user_id", F.col("ends").alias("date_day"),
-                                           F.lit(-1).alias("d")))
-                .groupBy("user_id", "date_day").agg(F.sum("d").alias("d")))
+    period_deltas = edges.groupBy("date_day").agg(
+        F.sum(sign).alias("active"),
+        F.sum(sign * F.col("rate12")).alias("rate12"),
+        F.sum(F.when(F.col("rate12").isNotNull(), sign).otherwise(zero)).alias("priced"),
+        F.lit(0).cast("long").alias("paying"))
+
+    coverage = (edges.filter((F.col("rate12") > 0) & F.col("user_id").isNotNull())
+                .groupBy("user_id", "date_day").agg(F.sum(sign).alias("d")))
     per_user = Window.partitionBy("user_id").orderBy("date_day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     level = F.sum("d").over(per_user)
@@ -82,20 +84,19 @@ def fct_mrr_daily(stg_subscriptions: DataFrame, as_of: dt.date | str | None = No
                     .select("date_day", zero.alias("active"), zero.alias("rate12"),
                             zero.alias("priced"), "paying"))
 
-    deltas = (opening.unionByName(closing).unionByName(user_changes)
+    deltas = (period_deltas.unionByName(user_changes)
               .groupBy("date_day")
               .agg(F.sum("active").alias("active"), F.sum("rate12").alias("rate12"),
                    F.sum("priced").alias("priced"), F.sum("paying").alias("paying")))
 
-    calendar = (deltas.agg(F.min("date_day").alias("lo"), F.max("date_day").alias("hi"))
-                .select(F.explode(F.sequence("lo", F.date_sub("hi", 1))).alias("date_day")))
-    running = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = (calendar.join(deltas, "date_day", "left")
-              .select("date_day",
-                      *[F.sum(F.coalesce(F.col(c), zero)).over(running).alias(c)
-                        for c in ("active", "rate12", "priced", "paying")]))
-    return (totals.filter(F.col("active") > 0)
-            .select("date_day",
+    # Totals change only on delta days; each delta day's totals hold until the next one.
+    in_order = Window.orderBy("date_day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = deltas.select("date_day", F.lead("date_day").over(in_order).alias("next_day"),
+                           *[F.sum(c).over(so_far).alias(c)
+                             for c in ("active", "rate12", "priced", "paying")])
+    return (totals.filter((F.col("active") > 0) & F.col("next_day").isNotNull())
+            .select(F.explode(F.sequence("date_day", F.date_sub("next_day", 1))).alias("date_day"),
                     F.when(F.col("priced") > 0, F.col("rate12") / F.lit(12.0)).alias("mrr_gbp"),
                     F.col("paying").alias("paying_users")))
 

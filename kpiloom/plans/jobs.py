@@ -214,8 +214,9 @@ def check_non_negative(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The full 122-check suite over all 19 models built from the raw tables."""
-    return quality.quality_report(_wh(spark, raw_dir).models())
+    """The full 122-check suite over all 19 models built from the raw tables. Models are
+    materialized once, so the checks read stored rows instead of recomputing lineage."""
+    return quality.quality_report(_wh(spark, raw_dir).materialize().models())
 
 
 # Table operations ------------------------------------------------------------------------
@@ -301,7 +302,8 @@ def subscription_history_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def publish_models(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse.publish_models(spark, _wh(spark, raw_dir).models())
+    """Publish all 19 models as views, each materialized once, and report their row counts."""
+    return warehouse.publish_models(spark, _wh(spark, raw_dir).materialize().models())
 
 
 def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.operators import dimensions, incidents, revenue, staging, uptime, usage
+from kpiloom.session import shared_folder
 from kpiloom.sources.raw import RawTables
 
 # Models per layer, in build order.
@@ -108,6 +109,16 @@ class Warehouse:
     def models(self, names=MODELS) -> dict[str, DataFrame]:
         return {name: self[name] for name in names}
 
+    def materialize(self, names=MODELS) -> "Warehouse":
+        """Compute each model once and keep it as a reliable checkpoint in the shared
+        checkpoint folder, in build order, so every later use (and every model built on
+        it) reads the stored rows instead of recomputing the lineage. Lost executors do
+        not lose checkpointed data."""
+        shared_folder(self.raw.spark)
+        for name in [m for m in MODELS if m in names]:
+            self._models[name] = self[name].checkpoint(eager=True)
+        return self
+
     def _time_spine(self) -> DataFrame:
         # The spine only needs the bounds of each fact's days. When the usage and uptime
         # facts are not pinned, their day sets equal the days of the staged events and
