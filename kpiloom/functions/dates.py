@@ -32,3 +32,17 @@ def whole_hours(start: Column, end: Column) -> Column:
 def hours(n: int) -> Column:
     """A day-time interval of ``n`` hours, to add to timestamps."""
     return F.expr(f"INTERVAL {int(n)} HOURS")
+
+
+def hour_start(ts: Column) -> Column:
+    """The whole hour holding a zone-less timestamp, built from its own fields so that the
+    session time zone never shifts it (``date_trunc`` would return a zoned timestamp)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
+def timestamp_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` or ISO text, parsed as text so the
+    session time zone cannot shift it."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

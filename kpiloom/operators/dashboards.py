@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Allowed range of the trailing-window control, in days.
@@ -46,12 +46,18 @@ def uptime_by_region(region_daily: DataFrame, region: str = "north_sea",
                      days_back: int = 60) -> DataFrame:
     """Daily mean uptime of one region over the ``days_back + 1`` days ending on the latest
     day of the mart (over all non-NULL regions). One row per asset type, without that
-    column, so dates repeat."""
-    anchor = (region_daily.filter(F.col("region").isNotNull())
-              .agg(F.max("date_day")).scalar())
+    column, so dates repeat.
+
+    The anchor is a window maximum over the whole mart, so the mart is computed once. The
+    mart has one row per day, region and asset type, so that window is bounded by the date
+    span, not by the volume of readings behind it.
+    """
+    whole_mart = Window.partitionBy()
+    anchor = F.max(F.when(F.col("region").isNotNull(), F.col("date_day"))).over(whole_mart)
     return (region_daily
+            .select("date_day", "region", "avg_uptime_pct", anchor.alias("anchor"))
             .filter((F.col("region") == region)
-                    & F.col("date_day").between(F.date_sub(anchor, days_back), anchor))
+                    & F.col("date_day").between(F.date_sub("anchor", days_back), F.col("anchor")))
             .select("date_day", "avg_uptime_pct")
             .orderBy("date_day"))
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.functions.dates import day_of, hours, whole_hours
+from kpiloom.functions.dates import day_of, hour_start, hours, whole_hours
 
 # Severity bands by whole-hour duration: up to 2 hours is low, up to 6 medium, longer high.
 LOW_MAX_HOURS = 2
@@ -54,7 +54,7 @@ def down_hours(stg_telemetry: DataFrame) -> DataFrame:
     in each task before the shuffle.
     """
     return (stg_telemetry.filter(F.col("status") == "down")
-            .groupBy("asset_id", F.date_trunc("hour", F.col("ts")).alias("hour"))
+            .groupBy("asset_id", hour_start(F.col("ts")).alias("hour"))
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
@@ -117,17 +117,20 @@ def number_incidents(outages: DataFrame) -> DataFrame:
     """Prefix gapless ids, 'I' plus 8 digits from 1, in asset then start order.
 
     A single global row number would pull every run into one task. Instead runs are numbered
-    within their asset, and each asset's offset is the running count of the assets before
-    it; only that per-asset count table (one row per asset) is ordered globally.
+    within their asset (a window partitioned by asset, which also counts the asset's runs),
+    and each asset's offset is the running count of the assets before it; only that
+    per-asset table (one row per asset) is ordered globally. Both branches read the same
+    windowed rows, so the runs are computed and shuffled once.
     """
-    per_asset = outages.groupBy("asset_id").agg(F.count(F.lit(1)).alias("runs"))
-    before = Window.orderBy("asset_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_asset.select(
-        "asset_id", F.coalesce(F.sum("runs").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("asset_id").orderBy("start_ts", "end_ts")
-    numbered = (outages.withColumn("nth", F.row_number().over(within))
-                .join(offsets, "asset_id"))
-    return numbered.select(
+    numbered = outages.select(
+        "*", F.row_number().over(within).alias("nth"),
+        F.count(F.lit(1)).over(Window.partitionBy("asset_id")).alias("runs"))
+    before = Window.orderBy("asset_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (numbered.filter(F.col("nth") == 1)
+               .select("asset_id",
+                       F.coalesce(F.sum("runs").over(before), F.lit(0)).alias("offset")))
+    return numbered.join(offsets, "asset_id").select(
         F.format_string(INCIDENT_ID_FORMAT, F.col("offset") + F.col("nth")).alias("incident_id"),
         *outages.columns)
 

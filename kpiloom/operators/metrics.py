@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import GRAINS, day_of, period_start
+from kpiloom.operators.dimensions import dim_time_spine
 
 # Precision of the mergeable distinct-count sketches: 2^14 buckets, about 0.8% relative
 # standard error.
@@ -172,16 +173,22 @@ def metric_grid(mrr_daily: DataFrame, usage_daily: DataFrame,
     return reduce(DataFrame.unionByName, [revenue, users, uptime])
 
 
-def kpi_daily_spine(time_spine: DataFrame, mrr_daily: DataFrame, usage_daily: DataFrame,
+def kpi_daily_spine(mrr_daily: DataFrame, usage_daily: DataFrame,
                     uptime_daily: DataFrame) -> DataFrame:
-    """One row per calendar day with revenue, paying users, daily actives and mean uptime;
-    each is NULL on days its source has no row. Every input is reduced to one row per day
-    first, so the joins are between day-sized tables."""
+    """One row per day of the time spine with revenue, paying users, daily actives and mean
+    uptime; each is NULL on days its source has no row.
+
+    Each fact is first reduced to one row per day. Those day tables have exactly the days of
+    their facts, so the spine is built from them too, and each is computed once and shared
+    by the spine bounds and the joins (the planner reuses the identical exchanges).
+    """
     dau = metric_dau(usage_daily, "day").withColumnRenamed("metric_time", "date_day")
-    uptime = (uptime_daily.groupBy("date_day")
+    uptime = (uptime_daily.filter(F.col("date_day").isNotNull()).groupBy("date_day")
               .agg(F.avg("uptime_pct").alias("avg_uptime_pct")))
-    return (time_spine
-            .join(mrr_daily.select("date_day", "mrr_gbp", "paying_users"), "date_day", "left")
+    revenue = mrr_daily.select("date_day", "mrr_gbp", "paying_users")
+    spine = dim_time_spine(revenue, dau, uptime)
+    return (spine
+            .join(revenue, "date_day", "left")
             .join(dau, "date_day", "left")
             .join(uptime, "date_day", "left")
             .select("date_day", "mrr_gbp", "paying_users", "dau", "avg_uptime_pct"))

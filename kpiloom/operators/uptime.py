@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.functions.dates import day_of, hours
+from kpiloom.functions.dates import day_of, hour_start, hours, timestamp_literal
 
 # Default telemetry period: hourly readings from the first hour of 2025-01-01 to
 # 2025-03-31 00:00, both included.
@@ -80,8 +80,7 @@ def mart_worst_assets_daily(uptime_daily: DataFrame, dim_asset: DataFrame,
 
 
 def _hour_range(start, end):
-    return F.sequence(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"),
-                      hours(1))
+    return F.sequence(timestamp_literal(start), timestamp_literal(end), hours(1))
 
 
 def asset_hour_grid(stg_assets: DataFrame, start=DEFAULT_GRID_START,
@@ -104,8 +103,8 @@ def telemetry_coverage_daily(stg_assets: DataFrame, stg_telemetry: DataFrame,
     a high-rate asset contributes at most one row per hour; the expected side is computed
     per asset and day, never per reading.
     """
-    first = F.lit(start).cast("timestamp_ntz")
-    last = F.lit(end).cast("timestamp_ntz")
+    first = timestamp_literal(start)
+    last = timestamp_literal(end)
     assets = stg_assets.select("asset_id").distinct()
     days = F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("date_day")
     day_start = F.col("date_day").cast("timestamp_ntz")
@@ -115,7 +114,7 @@ def telemetry_coverage_daily(stg_assets: DataFrame, stg_telemetry: DataFrame,
                 .select("asset_id", "date_day",
                         (F.timestamp_diff("HOUR", day_first, day_last) + 1).alias("expected_hours")))
 
-    hour = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    hour = hour_start(F.col("ts"))
     reported = (stg_telemetry
                 .filter((F.col("ts") >= first) & (F.col("ts") < last + hours(1)))
                 .select("asset_id", hour.alias("hour"))

@@ -135,8 +135,8 @@ def metric_grid(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def kpi_daily_spine(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
-    return metrics.kpi_daily_spine(wh["dim_time_spine"], wh["fct_mrr_daily"],
-                                   wh["fct_usage_daily"], wh["fct_asset_uptime_daily"])
+    return metrics.kpi_daily_spine(wh["fct_mrr_daily"], wh["fct_usage_daily"],
+                                   wh["fct_asset_uptime_daily"])
 
 
 def query_metric(spark: SparkSession, raw_dir: str) -> DataFrame:

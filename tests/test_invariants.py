@@ -109,3 +109,18 @@ def test_incident_numbers_are_gapless_in_asset_then_start_order(spark):
     numbered = incidents.number_incidents(runs).orderBy("incident_id").collect()
     assert [r.incident_id for r in numbered] == [f"I{i:08d}" for i in range(1, len(rows) + 1)]
     assert [(r.asset_id, r.start_ts) for r in numbered] == sorted((a, s) for a, s, _, _ in rows)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from kpiloom.plans import jobs
+    folder = f"{data_root}/sf0.001"
+    names = ("detect_outages", "telemetry_coverage_daily", "asset_hour_grid",
+             "fct_usage_daily", "fct_asset_uptime_daily", "mart_retention_cohorts")
+    before = {n: sorted(getattr(jobs, n)(spark, folder).collect(), key=repr) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = {n: sorted(getattr(jobs, n)(spark, folder).collect(), key=repr)
+                 for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after == before
