@@ -133,7 +133,7 @@ def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpo
                 .withColumn("month", F.trunc("date_day", "month")))
         pairs.write_batch(seen, batch_id)
         touched = seen.select("month", "date_day").distinct()
-        recount = (pairs.batches()
+        recount = (pairs.rows()
                    .join(touched.select("month").distinct(), "month", "left_semi")
                    .join(touched, ["month", "date_day"], "left_semi")
                    .groupBy("date_day").agg(F.countDistinct("user_id").alias("dau")))
@@ -203,7 +203,7 @@ def stream_outage_detection(spark: SparkSession, source_folder: str, table_path:
         seen = incidents.down_hours(batch)
         hours.write_batch(seen, batch_id)
         touched = seen.select("asset_id").distinct()
-        history = hours.batches().join(touched, "asset_id", "left_semi")
+        history = hours.rows().join(touched, "asset_id", "left_semi")
         runs.write_batch(incidents.runs_from_hours(history), batch_id)
 
     readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry", files_per_batch, pattern))

@@ -8,6 +8,11 @@ table's current contents are a view over the batches:
 
 - ``read_sum``: additive measures summed per key (counts from partial aggregates);
 - ``read_latest``: per key, the rows written by the newest batch that touched the key.
+
+``compact_sum`` and ``compact_latest`` fold all batches so far into one snapshot (a
+``SnapshotTable`` next to the log, which records the last folded batch). Later reads take
+the snapshot plus only the newer batches; older batch folders are skipped by partition
+pruning on ``batch``, so reads stay proportional to the table, not to its history.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from kpiloom.sources.raw import conform
 from kpiloom.sources.schemas import RAW_SCHEMAS
+from kpiloom.sources.snapshots import SnapshotTable
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
@@ -49,26 +55,80 @@ class BatchLogTable:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/batch={batch_id}")
 
-    def batches(self) -> DataFrame | None:
+    def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
 
+    def _snapshot(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}.compacted")
+
+    def _folded(self) -> tuple[DataFrame | None, int | None]:
+        """The compacted snapshot (if any) and the last batch it holds."""
+        snapshot = self._snapshot()
+        if not snapshot.exists():
+            return None, None
+        base = snapshot.read()
+        return base, base.agg(F.max("batch")).first()[0]
+
+    def batches(self, after: int | None = None) -> DataFrame | None:
+        """The stored batches (all of them, or those after batch ``after``)."""
+        log = self._log()
+        if log is None or after is None:
+            return log
+        return log.filter(F.col("batch") > after)
+
+    def rows(self, through: int | None = None) -> DataFrame | None:
+        """Everything stored so far (optionally up to batch ``through``): the compacted
+        snapshot plus the batches written after it."""
+        base, folded = self._folded()
+        newer = self.batches(after=folded)
+        if newer is not None and through is not None:
+            newer = newer.filter(F.col("batch") <= through)
+        if base is None:
+            return newer
+        return base if newer is None else base.unionByName(newer)
+
     def read_sum(self, measures: Sequence[str], schema: str | None = None) -> DataFrame:
         """One row per key with each measure summed over all batches."""
-        log = self.batches()
-        if log is None:
+        rows = self.rows()
+        if rows is None:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return self.spark.createDataFrame([], schema)
-        return log.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in measures])
+        return rows.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in measures])
 
     def read_latest(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Per key, the rows of the newest batch that wrote the key."""
-        log = self.batches()
-        if log is None:
+        rows = self.rows()
+        if rows is None:
             raise FileNotFoundError(self.path)
-        newest = log.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-        rows = log.join(newest, self.keys + ["batch"], "left_semi")
-        return rows.select(*(columns or [c for c in log.columns if c != "batch"]))
+        newest = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+        latest = rows.join(newest, self.keys + ["batch"], "left_semi")
+        return latest.select(*(columns or [c for c in rows.columns if c != "batch"]))
+
+    def _last_batch(self) -> int | None:
+        log = self._log()
+        return None if log is None else log.agg(F.max("batch")).first()[0]
+
+    def compact_sum(self, measures: Sequence[str]) -> None:
+        """Fold all batches so far into one summed row per key."""
+        through = self._last_batch()
+        if through is None:
+            return
+        folded = (self.rows(through).groupBy(*self.keys)
+                  .agg(*[F.sum(m).alias(m) for m in measures]))
+        # Every folded row carries the last folded batch, so the snapshot records how far
+        # it reaches.
+        self._snapshot().write(folded.withColumn("batch", F.lit(through)))
+
+    def compact_latest(self) -> None:
+        """Fold all batches so far into the newest rows per key."""
+        through = self._last_batch()
+        if through is None:
+            return
+        rows = self.rows(through)
+        newest = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+        folded = rows.join(newest, self.keys + ["batch"], "left_semi")
+        self._snapshot().write(folded.withColumn("batch", F.lit(through)))

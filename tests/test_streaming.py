@@ -90,3 +90,23 @@ def test_incremental_loads_any_split_and_rerun(spark, small, batch_wh, tmp_path)
     facts.merge_usage_load(spark, table, second, load_id=2)
     got = facts.merge_usage_load(spark, table, second, load_id=2)
     assert _sorted(got) == _sorted(batch_wh["fct_usage_daily"])
+
+
+def test_compaction_keeps_the_table_and_skips_folded_batches(spark, small, batch_wh, tmp_path):
+    events = batch_wh.raw["product_events"]
+    parts = events.randomSplit([0.25, 0.25, 0.5], seed=5)
+    table = str(tmp_path / "usage")
+    facts.merge_usage_load(spark, table, parts[0], load_id=1)
+    facts.merge_usage_load(spark, table, parts[1], load_id=2)
+    log = BatchLogTable(spark, table, facts.USAGE_KEYS)
+    log.compact_sum(facts.USAGE_MEASURES)
+    got = facts.merge_usage_load(spark, table, parts[2], load_id=3)
+    assert _sorted(got) == _sorted(batch_wh["fct_usage_daily"])
+    assert log.rows().filter("batch < 2").count() == 0
+
+    latest = BatchLogTable(spark, str(tmp_path / "latest"), ("k",))
+    latest.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 1)
+    latest.write_batch(spark.createDataFrame([("a", 2)], "k string, v int"), 2)
+    latest.compact_latest()
+    latest.write_batch(spark.createDataFrame([("b", 3)], "k string, v int"), 3)
+    assert sorted(latest.read_latest(["k", "v"]).collect()) == [("a", 2), ("b", 3)]
