@@ -27,6 +27,14 @@ MART_MODELS = ("mart_uptime_region_daily", "mart_worst_assets_daily", "mart_mttr
                "mart_retention_cohorts", "mart_revenue_summary_monthly")
 MODELS = STAGING_MODELS + CORE_MODELS + MART_MODELS
 
+# Models that only select, cast and filter the rows of one input. Reading them costs what
+# reading their input costs, so they are kept as views (lazy DataFrames) instead of being
+# stored; storing them would copy the largest raw tables.
+VIEW_MODELS = STAGING_MODELS + ("dim_user", "dim_asset", "fct_asset_uptime_hourly",
+                                "fct_incidents")
+# Models that aggregate, join or window; these are worth computing once and storing.
+STORED_MODELS = tuple(m for m in MODELS if m not in VIEW_MODELS)
+
 # Upstream models (or raw tables, for staging) of each model.
 DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "stg_users": ("app_users",),
@@ -109,11 +117,12 @@ class Warehouse:
     def models(self, names=MODELS) -> dict[str, DataFrame]:
         return {name: self[name] for name in names}
 
-    def materialize(self, names=MODELS) -> "Warehouse":
-        """Compute each model once and keep it as a reliable checkpoint in the shared
+    def materialize(self, names=STORED_MODELS) -> "Warehouse":
+        """Compute each named model once and keep it as a reliable checkpoint in the shared
         checkpoint folder, in build order, so every later use (and every model built on
         it) reads the stored rows instead of recomputing the lineage. Lost executors do
-        not lose checkpointed data."""
+        not lose checkpointed data. By default only the aggregating models are stored;
+        views stay lazy."""
         shared_folder(self.raw.spark)
         for name in [m for m in MODELS if m in names]:
             self._models[name] = self[name].checkpoint(eager=True)

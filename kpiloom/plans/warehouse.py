@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from kpiloom.operators import dashboards, incidents, quality, revenue
 from kpiloom.plans.models import (CORE_MODELS, DEPENDENCIES, MART_MODELS, MODELS,
-                                  STAGING_MODELS, Warehouse)
+                                  STAGING_MODELS, VIEW_MODELS, Warehouse)
 from kpiloom.sources.raw import RawTables, write_table
 from kpiloom.sources.schemas import WAREHOUSE_INPUTS
 from kpiloom.sources.snapshots import SnapshotTable
@@ -27,6 +27,7 @@ from kpiloom.sources.snapshots import SnapshotTable
 BUILD_STATUS_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
     T.StructField("layer", T.StringType()),
+    T.StructField("kind", T.StringType()),
     T.StructField("status", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("checks_run", T.LongType()),
@@ -40,36 +41,42 @@ LAYER_OF = {**{m: "staging" for m in STAGING_MODELS}, **{m: "core" for m in CORE
 def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str,
                     as_of: dt.date | str | None = None,
                     suite: list[quality.Check] | None = None,
-                    skip_dependants_on_failure: bool = True) -> DataFrame:
+                    skip_dependants_on_failure: bool = True,
+                    views: tuple[str, ...] = VIEW_MODELS) -> DataFrame:
     """Full refresh of the 19 models, layer by layer, each gated by its checks.
 
-    Each model is computed from the already written upstream tables, written to
-    ``<out_dir>/<model>`` (replacing the previous table), and checked. A model whose checks
-    fail keeps its table but has status ``fail``; unless ``skip_dependants_on_failure`` is
-    False, every model downstream of a failed or skipped one is ``skipped``. Returns one row
-    per model: ``(model, layer, status, row_count, checks_run, failed_checks)``.
+    Models that aggregate, join or window are computed from the upstream models, written to
+    ``<out_dir>/<model>`` (replacing the previous table) and read back, so everything
+    downstream builds on the stored rows. Models in ``views`` only select and filter one
+    input; like database views they are not copied but checked and used lazily (pass
+    ``views=()`` to store every model). A model whose checks fail keeps its table but has
+    status ``fail``; unless ``skip_dependants_on_failure`` is False, every model downstream
+    of a failed or skipped one is ``skipped``. Returns one row per model:
+    ``(model, layer, kind, status, row_count, checks_run, failed_checks)``.
     """
     suite = quality.default_suite() if suite is None else suite
     wh = Warehouse.from_folder(spark, raw_dir, as_of)
     status: dict[str, str] = {}
     rows = []
     for model in MODELS:
+        kind = "view" if model in views else "table"
         upstream = [d for d in DEPENDENCIES[model] if d in status]
         if skip_dependants_on_failure and any(status[d] != "pass" for d in upstream):
             status[model] = "skipped"
-            rows.append((model, LAYER_OF[model], "skipped", None, 0, None))
+            rows.append((model, LAYER_OF[model], kind, "skipped", None, 0, None))
             continue
-        path = f"{out_dir.rstrip('/')}/{model}"
-        write_table(wh[model], path)
-        table = spark.read.parquet(path)
-        wh.pin(model, table)
+        if kind == "table":
+            path = f"{out_dir.rstrip('/')}/{model}"
+            write_table(wh[model], path)
+            wh.pin(model, spark.read.parquet(path))
+        table = wh[model]
         checks = [c for c in suite if c.model == model]
         report = quality.quality_report(wh.models([model] + [c.parent for c in checks
                                                              if c.parent]), checks)
         failed = [f"{r['check']}({r['columns']})={r['failures']}"
                   for r in report.filter(~F.col("passed")).collect()]
         status[model] = "fail" if failed else "pass"
-        rows.append((model, LAYER_OF[model], status[model], table.count(), len(checks),
+        rows.append((model, LAYER_OF[model], kind, status[model], table.count(), len(checks),
                      "; ".join(failed) or None))
     return spark.createDataFrame(rows, BUILD_STATUS_SCHEMA)
 
