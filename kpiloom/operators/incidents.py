@@ -46,6 +46,16 @@ def mart_mttr_region_daily(incidents: DataFrame, dim_asset: DataFrame) -> DataFr
                      / F.col("fleet_assets")).alias("incidents_per_100_assets")))
 
 
+def mttr_by_cause_monthly(incidents: DataFrame) -> DataFrame:
+    """Per start month and cause: incidents, mean time to recovery (stored durations, NULL
+    skipped) and total outage hours, to show which causes cost the most."""
+    return (incidents
+            .groupBy(F.trunc(day_of(F.col("start_ts")), "month").alias("month_start"), "cause")
+            .agg(F.count(F.lit(1)).alias("incident_count"),
+                 F.avg("duration_hours").alias("mttr_hours"),
+                 F.sum("duration_hours").cast("long").alias("outage_hours")))
+
+
 def down_hours(stg_telemetry: DataFrame) -> DataFrame:
     """Per asset and clock hour with 'down' readings: the first and last such reading
     (``asset_id``, ``hour``, ``first_ts``, ``last_ts``).
@@ -142,6 +152,13 @@ def derive_incidents(stg_telemetry: DataFrame, min_hours: int = MIN_INCIDENT_HOU
                                          "duration_hours", "severity")
 
 
+MTTR_BY_CAUSE_MONTHLY_SQL = """
+select cast(date_trunc('month', start_ts) as date) as month_start, cause,
+       cast(count(*) as bigint) as incident_count, avg(duration_hours) as mttr_hours,
+       cast(sum(duration_hours) as bigint) as outage_hours
+from fct_incidents group by all
+"""
+
 FCT_INCIDENTS_SQL = """
 select incident_id, asset_id, start_ts, end_ts, duration_hours, severity, cause from stg_incidents
 """

@@ -34,21 +34,31 @@ def fct_mrr_daily(stg_subscriptions: DataFrame, as_of: dt.date | str | None = No
     its start day up to, not including, its end day. A day with at least one active period
     has a row: ``mrr_gbp`` sums the active monthly-equivalent rates (NULL rates skipped; NULL
     if all are NULL), and ``paying_users`` counts distinct users holding a positive rate.
+    See ``mrr_daily_by`` for how it is computed.
+    """
+    return mrr_daily_by(stg_subscriptions, (), as_of)
+
+
+def mrr_daily_by(stg_subscriptions: DataFrame, by: tuple[str, ...] = (),
+                 as_of: dt.date | str | None = None) -> DataFrame:
+    """Daily MRR and distinct paying users, optionally split by subscription columns such as
+    ``plan_id`` (``date_day``, *by, ``mrr_gbp``, ``paying_users``).
 
     Instead of joining every day to every period (days x periods), each period emits a +1/-1
     delta at its start and end. Deltas are summed per day with partial aggregation and a
     running sum restores the active totals; that final window holds one row per day with a
-    delta, so its size is bounded by the date span, not by the data volume.
+    delta (per group), so its size is bounded by the date span, not by the data volume.
     Distinct paying users need one more step because users do not add up: each user's
     positive-rate coverage is pre-aggregated per (user, day), and a per-user running sum
     marks the days coverage starts (+1) and stops (-1). Rates are summed as exact integer
     twelfths and divided once, so the result does not depend on summation order.
     """
+    keys = list(by)
     # The calendar ends at the latest end date, which no period's end exceeds, so an
     # open period is simply closed there (or at as_of when nothing has ended).
     hi = stg_subscriptions.agg(F.coalesce(F.max("end_date"), _as_of_column(as_of))).scalar()
     periods = (stg_subscriptions
-               .select("user_id",
+               .select("user_id", *keys,
                        F.col("start_date").alias("starts"),
                        F.coalesce(F.col("end_date"), hi).alias("ends"),
                        monthly_rate_twelfths(F.col("billing_period"),
@@ -57,58 +67,61 @@ def fct_mrr_daily(stg_subscriptions: DataFrame, as_of: dt.date | str | None = No
 
     # One +1 delta at each start and one -1 delta at each end.
     edges = (periods
-             .select("user_id", "rate12", F.explode(F.array(
+             .select("user_id", *keys, "rate12", F.explode(F.array(
                  F.struct(F.col("starts").alias("date_day"), F.lit(1).alias("sign")),
                  F.struct(F.col("ends").alias("date_day"), F.lit(-1).alias("sign")))).alias("e"))
-             .select("user_id", "rate12", "e.date_day", "e.sign"))
+             .select("user_id", *keys, "rate12", "e.date_day", "e.sign"))
     sign = F.col("sign").cast("long")
     zero = F.lit(0).cast("long")
-    period_deltas = edges.groupBy("date_day").agg(
+    period_deltas = edges.groupBy(*keys, "date_day").agg(
         F.sum(sign).alias("active"),
         F.sum(sign * F.col("rate12")).alias("rate12"),
         F.sum(F.when(F.col("rate12").isNotNull(), sign).otherwise(zero)).alias("priced"),
         F.lit(0).cast("long").alias("paying"))
 
     coverage = (edges.filter((F.col("rate12") > 0) & F.col("user_id").isNotNull())
-                .groupBy("user_id", "date_day").agg(F.sum(sign).alias("d")))
-    per_user = Window.partitionBy("user_id").orderBy("date_day").rowsBetween(
+                .groupBy("user_id", *keys, "date_day").agg(F.sum(sign).alias("d")))
+    per_user = Window.partitionBy("user_id", *keys).orderBy("date_day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     level = F.sum("d").over(per_user)
     user_changes = (coverage
-                    .select("date_day", level.alias("level"), F.col("d"))
-                    .select("date_day",
+                    .select(*keys, "date_day", level.alias("level"), F.col("d"))
+                    .select(*keys, "date_day",
                             F.when((F.col("level") - F.col("d") <= 0) & (F.col("level") > 0), 1)
                             .when((F.col("level") - F.col("d") > 0) & (F.col("level") <= 0), -1)
                             .otherwise(0).cast("long").alias("paying"))
                     .filter(F.col("paying") != 0)
-                    .select("date_day", zero.alias("active"), zero.alias("rate12"),
+                    .select(*keys, "date_day", zero.alias("active"), zero.alias("rate12"),
                             zero.alias("priced"), "paying"))
 
     deltas = (period_deltas.unionByName(user_changes)
-              .groupBy("date_day")
+              .groupBy(*keys, "date_day")
               .agg(F.sum("active").alias("active"), F.sum("rate12").alias("rate12"),
                    F.sum("priced").alias("priced"), F.sum("paying").alias("paying")))
 
     # Totals change only on delta days; each delta day's totals hold until the next one.
-    in_order = Window.orderBy("date_day")
+    in_order = Window.partitionBy(*keys).orderBy("date_day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = deltas.select("date_day", F.lead("date_day").over(in_order).alias("next_day"),
+    totals = deltas.select(*keys, "date_day",
+                           F.lead("date_day").over(in_order).alias("next_day"),
                            *[F.sum(c).over(so_far).alias(c)
                              for c in ("active", "rate12", "priced", "paying")])
     return (totals.filter((F.col("active") > 0) & F.col("next_day").isNotNull())
             .select(F.explode(F.sequence("date_day", F.date_sub("next_day", 1))).alias("date_day"),
+                    *keys,
                     F.when(F.col("priced") > 0, F.col("rate12") / F.lit(12.0)).alias("mrr_gbp"),
                     F.col("paying").alias("paying_users")))
 
 
-def mart_revenue_summary_monthly(mrr_daily: DataFrame) -> DataFrame:
-    """Per month with daily rows: mean and last-day MRR, mean and last-day paying users.
+def mart_revenue_summary_monthly(mrr_daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per month with daily rows (and per ``by`` group): mean and last-day MRR, mean and
+    last-day paying users.
 
     Means cover the days that have a row; the last-day MRR is taken from the latest day whose
     MRR is not NULL.
     """
     return (mrr_daily
-            .groupBy(F.trunc("date_day", "month").alias("month_start"))
+            .groupBy(F.trunc("date_day", "month").alias("month_start"), *by)
             .agg(F.avg("mrr_gbp").alias("avg_mrr_gbp"),
                  F.max_by("mrr_gbp", F.when(F.col("mrr_gbp").isNotNull(), F.col("date_day")))
                  .alias("end_of_month_mrr_gbp"),
@@ -116,6 +129,14 @@ def mart_revenue_summary_monthly(mrr_daily: DataFrame) -> DataFrame:
                  F.max_by("paying_users", "date_day").alias("end_of_month_paying_users")))
 
 
+def revenue_by_plan_monthly(stg_subscriptions: DataFrame,
+                            as_of: dt.date | str | None = None) -> DataFrame:
+    """Per month and plan: mean and last-day MRR, mean and last-day paying users, to show
+    the revenue mix. A user holding two plans on a day counts once in each plan."""
+    return mart_revenue_summary_monthly(mrr_daily_by(stg_subscriptions, ("plan_id",), as_of),
+                                        ("plan_id",))
+
+
 def attach_plan_pricing(stg_subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Billing period and price from the plan catalog; unmatched plans get NULL for both.
 
@@ -213,6 +234,36 @@ from fct_mrr_daily
 group by 1
 """
 
+REVENUE_BY_PLAN_MONTHLY_SQL = """
+with subs as (select * from stg_subscriptions),
+calendar as (
+    select cast(d as date) as date_day
+    from range((select min(start_date) from subs),
+               (select coalesce(max(end_date), current_date) from subs),
+               interval 1 day) as t(d)
+),
+active as (
+    select c.date_day, s.plan_id, s.user_id,
+           case when s.billing_period = 'annual' then s.price_gbp * 1
+                when s.billing_period = 'monthly' then s.price_gbp * 12
+                else 0 end as rate12
+    from calendar c join subs s
+      on s.start_date <= c.date_day and (s.end_date is null or c.date_day < s.end_date)
+),
+daily as (
+    select date_day, plan_id,
+           cast(sum(rate12) as double) / 12.0 as mrr_gbp,
+           count(distinct case when rate12 > 0 then user_id end) as paying_users
+    from active group by date_day, plan_id
+)
+select cast(date_trunc('month', date_day) as date) as month_start, plan_id,
+       avg(mrr_gbp) as avg_mrr_gbp,
+       arg_max(mrr_gbp, date_day) filter (where mrr_gbp is not null) as end_of_month_mrr_gbp,
+       avg(paying_users) as avg_paying_users,
+       cast(arg_max(paying_users, date_day) as bigint) as end_of_month_paying_users
+from daily group by 1, 2
+"""
+
 ATTACH_PLAN_PRICING_SQL = """
 select s.subscription_id, s.user_id, s.plan_id, s.start_date, s.end_date,
        p.billing_period, p.price_gbp

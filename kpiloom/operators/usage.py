@@ -10,6 +10,8 @@ from kpiloom.functions.dates import day_of
 # Retention windows, in calendar days after signup, both ends included.
 D7_WINDOW = (7, 13)
 D30_WINDOW = (30, 36)
+# A new user counts as activated when active within this many days of signup.
+ACTIVATION_DAYS = 7
 
 
 def fct_usage_daily(stg_events: DataFrame) -> DataFrame:
@@ -57,6 +59,30 @@ def mart_retention_cohorts(dim_user: DataFrame, usage_daily: DataFrame) -> DataF
                         F.col("retained_d30_users").cast("double") / F.col("cohort_size")))
 
 
+def activation_rate(dim_user: DataFrame, usage_daily: DataFrame,
+                    days: int = ACTIVATION_DAYS) -> DataFrame:
+    """Per signup month and channel: new users, users active within their first ``days``
+    days (signup day included), and the share activated.
+
+    As in the retention mart, each user is reduced to one 0/1 flag before counting, and the
+    left join keeps never-active users in the denominator.
+    """
+    users = (dim_user.filter(F.col("user_id").isNotNull())
+             .select("user_id", "signup_channel", F.to_date("created_at").alias("signup_date")))
+    active_days = (usage_daily.filter((F.col("is_active") == 1) & F.col("user_id").isNotNull())
+                   .select("user_id", "date_day"))
+    day_n = F.datediff(F.col("date_day"), F.col("signup_date"))
+    per_user = (users.join(active_days, "user_id", "left")
+                .groupBy("user_id", F.trunc("signup_date", "month").alias("cohort_month"),
+                         "signup_channel")
+                .agg(F.max(F.when(day_n.between(0, days - 1), 1).otherwise(0)).alias("hit")))
+    return (per_user.groupBy("cohort_month", "signup_channel")
+            .agg(F.count(F.lit(1)).alias("new_users"),
+                 F.sum("hit").cast("long").alias("activated_users"))
+            .withColumn("activation_rate",
+                        F.col("activated_users").cast("double") / F.col("new_users")))
+
+
 def flag_subscribers(stg_users: DataFrame, stg_subscriptions: DataFrame) -> DataFrame:
     """One row per staged user with ``has_subscription``: holds at least one period.
 
@@ -103,6 +129,22 @@ from u left join hits h on h.user_id = u.user_id and h.cohort_month = u.cohort_m
 group by u.cohort_month
 """
 
+ACTIVATION_RATE_SQL = """
+with u as (
+    select user_id, signup_channel, cast(created_at as date) as signup_date,
+           cast(date_trunc('month', created_at) as date) as cohort_month
+    from dim_user where user_id is not null
+)
+select u.cohort_month, u.signup_channel,
+       cast(count(distinct u.user_id) as bigint) as new_users,
+       cast(count(distinct case when f.date_day - u.signup_date between 0 and 6
+                                then u.user_id end) as bigint) as activated_users,
+       count(distinct case when f.date_day - u.signup_date between 0 and 6 then u.user_id end)
+           / count(distinct u.user_id) as activation_rate
+from u left join fct_usage_daily f on f.user_id = u.user_id and f.is_active = 1
+group by all
+"""
+
 FLAG_SUBSCRIBERS_SQL = """
 select u.user_id, exists (select 1 from stg_subscriptions s where s.user_id = u.user_id)
        as has_subscription

@@ -153,6 +153,19 @@ def approx_mau(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.approx_mau(_wh(spark, raw_dir)["stg_events"])
 
 
+def revenue_by_plan_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.revenue_by_plan_monthly(_wh(spark, raw_dir)["stg_subscriptions"])
+
+
+def mttr_by_cause_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return incidents.mttr_by_cause_monthly(_wh(spark, raw_dir)["fct_incidents"])
+
+
+def activation_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return usage.activation_rate(wh["dim_user"], wh["fct_usage_daily"])
+
+
 # Dashboard loaders -----------------------------------------------------------------------
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:

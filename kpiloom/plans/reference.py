@@ -75,6 +75,9 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
     "attach_region_baseline": (uptime.ATTACH_REGION_BASELINE_SQL,
                                ("stg_telemetry", "stg_assets")),
     "stream_dau": (facts.STREAM_DAU_SQL, ("stg_events",)),
+    "revenue_by_plan_monthly": (revenue.REVENUE_BY_PLAN_MONTHLY_SQL, ("stg_subscriptions",)),
+    "mttr_by_cause_monthly": (incidents.MTTR_BY_CAUSE_MONTHLY_SQL, ("fct_incidents",)),
+    "activation_rate": (usage.ACTIVATION_RATE_SQL, ("dim_user", "fct_usage_daily")),
     "stream_event_quarantine": (facts.STREAM_EVENT_QUARANTINE_SQL, ()),
     "ingest_raw_tables": (warehouse.INGEST_RAW_TABLES_SQL,
                           ("stg_users", "stg_subscriptions", "stg_events", "stg_assets",
