@@ -61,14 +61,20 @@ def list_metrics() -> list[tuple[str, str, str, str]]:
     return [(m.name, m.model, m.default_grain, m.description) for m in METRICS.values()]
 
 
-def query_metric(source: DataFrame, metric: str, grain: str | None = None,
+def query_metric(source, metric: str, grain: str | None = None,
                  group_by: tuple[str, ...] = ()) -> DataFrame:
-    """Evaluate a named metric over its fact at a calendar grain.
+    """Evaluate a named metric at a calendar grain.
 
+    ``source`` is either the metric's fact as a DataFrame, or anything that returns models
+    by name (a ``Warehouse`` or a dict), from which the metric's own fact is taken.
     ``group_by`` may name the metric's entities (``user``, ``asset``) or dimensions. The
     time column is ``metric_time__<grain>``; periods without rows have no row.
     """
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; expected one of {sorted(METRICS)}")
     m = METRICS[metric]
+    if not isinstance(source, DataFrame):
+        source = source[m.model]
     grain = grain or m.default_grain
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")

@@ -141,8 +141,7 @@ def kpi_daily_spine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def query_metric(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly revenue metric by calendar month, through the generic metric entry point."""
-    wh = _wh(spark, raw_dir)
-    return metrics.query_metric(wh["fct_mrr_daily"], "mrr_gbp", grain="month")
+    return metrics.query_metric(_wh(spark, raw_dir), "mrr_gbp", grain="month")
 
 
 def approx_dau(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -124,3 +124,29 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert after == before
+
+
+def test_a_hot_asset_reaches_the_run_window_as_one_row_per_hour(spark):
+    from pyspark.sql import functions as F
+    # One asset reports every second for two days (most of all rows come from it) with
+    # long down stretches; ordinary assets report hourly.
+    seconds = 2 * 24 * 3600
+    hot = (spark.range(seconds)
+           .select(F.lit("A00000000").alias("asset_id"),
+                   (F.lit(BASE).cast("timestamp_ntz")
+                    + F.make_dt_interval(secs=F.col("id").cast("int"))).alias("ts"),
+                   F.when((F.col("id") % 36000) < 9000, "down").otherwise("up").alias("status"),
+                   F.lit(None).cast("double").alias("wind_speed_ms")))
+    ordinary = (spark.range(2 * seconds // 3600 * 48)
+                .select(F.concat(F.lit("A"), (F.col("id") % 96).cast("string")).alias("asset_id"),
+                        (F.lit(BASE).cast("timestamp_ntz")
+                         + F.make_dt_interval(hours=(F.col("id") / 96).cast("int"))).alias("ts"),
+                        F.when(F.col("id") % 7 == 0, "down").otherwise("up").alias("status"),
+                        F.lit(1.0).alias("wind_speed_ms")))
+    readings = staging.stg_telemetry(hot.unionByName(ordinary))
+    per_hour = incidents.down_hours(readings)
+    assert per_hour.filter("asset_id = 'A00000000'").count() <= 48
+    runs = incidents.detect_outages(readings).filter("asset_id = 'A00000000'").collect()
+    # 9000 down seconds every 10 hours: 2.5-hour stretches starting at hours 0, 10, 20, ...
+    assert [(r.start_ts - BASE).total_seconds() / 3600 for r in runs] == [0, 10, 20, 30, 40]
+    assert {r.duration_hours for r in runs} == {3}

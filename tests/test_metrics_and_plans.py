@@ -95,3 +95,11 @@ def test_outage_scan_is_pruned_and_filtered(wh):
     assert "wind_speed_ms" not in plan.split("ReadSchema:")[1].split("\n")[0]
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     assert "IsNotNull(asset_id)" in pushed and "IsNotNull(ts)" in pushed
+
+
+def test_query_metric_resolves_its_fact_from_the_warehouse(wh):
+    by_name = metrics.query_metric(wh, "dau", "month").collect()
+    direct = metrics.query_metric(wh["fct_usage_daily"], "dau", "month").collect()
+    assert sorted(by_name) == sorted(direct)
+    with pytest.raises(ValueError):
+        metrics.query_metric(wh, "revenue", "month")
