@@ -133,8 +133,9 @@ def merge_plan_changes(spark: SparkSession, history_path: str, plan_changes: Dat
     The history is a snapshot table; ``initial`` seeds it when it does not exist yet. Each
     change closes its subscription's open period and adds a period keyed by the change id;
     rows with those keys are replaced, all others kept, so applying the same changes again
-    leaves the table unchanged. Returns ``(history, rejected)`` where ``rejected`` lists the
-    changes that name no subscription.
+    leaves the table unchanged. Changes that name no subscription are written to
+    ``<history_path>.rejected`` (replacing the previous list). Returns ``(history,
+    rejected)``.
     """
     table = SnapshotTable(spark, history_path)
     if not table.exists():
@@ -144,7 +145,9 @@ def merge_plan_changes(spark: SparkSession, history_path: str, plan_changes: Dat
     closed, opened, rejected = revenue.plan_change_rows(table.read(), plan_changes, plans)
     kept = closed.join(opened.select("subscription_id"), "subscription_id", "left_anti")
     table.write(kept.unionByName(opened))
-    return table.read(), rejected
+    rejected_path = f"{history_path.rstrip('/')}.rejected"
+    write_table(rejected, rejected_path)
+    return table.read(), spark.read.parquet(rejected_path)
 
 
 def latest_slot(now: dt.datetime, hour: int = 6) -> dt.datetime:
