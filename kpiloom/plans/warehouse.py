@@ -73,10 +73,16 @@ def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str,
         checks = [c for c in suite if c.model == model]
         report = quality.quality_report(wh.models([model] + [c.parent for c in checks
                                                              if c.parent]), checks)
+        # The row count travels with the failed checks, so each model costs one job.
+        size = table.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(model).alias("model"), F.lit("row_count").alias("check"),
+            F.lit("").alias("columns"), "failures", F.lit(False).alias("passed"))
+        found = report.filter(~F.col("passed")).unionByName(size).collect()
+        row_count = next(r["failures"] for r in found if r["check"] == "row_count")
         failed = [f"{r['check']}({r['columns']})={r['failures']}"
-                  for r in report.filter(~F.col("passed")).collect()]
+                  for r in found if r["check"] != "row_count"]
         status[model] = "fail" if failed else "pass"
-        rows.append((model, LAYER_OF[model], kind, status[model], table.count(), len(checks),
+        rows.append((model, LAYER_OF[model], kind, status[model], row_count, len(checks),
                      "; ".join(failed) or None))
     return spark.createDataFrame(rows, BUILD_STATUS_SCHEMA)
 
