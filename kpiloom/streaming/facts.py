@@ -6,7 +6,8 @@ are stored per batch in a ``BatchLogTable``, and the result tables are views tha
 them. Late and repeated rows simply land in a later batch and merge like any other, so no
 watermark is needed and nothing is dropped for arriving late. The stream checkpoint records
 which files each batch read; a replayed batch rewrites its own folder, so restarts neither
-lose nor double-count input.
+lose nor double-count input. With ``compact_every=n`` a stream folds its stored batches
+into a snapshot after every n-th batch, so reads stay proportional to the table.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ def _run(stream: DataFrame, sink, checkpoint: str, trigger: dict | None) -> None
         query.awaitTermination()
 
 
+def _due(batch_id: int, every: int | None) -> bool:
+    """Whether a sink compacts its tables after batch ``batch_id`` (every ``every``-th)."""
+    return bool(every) and (batch_id + 1) % every == 0
+
+
 # Daily usage ---------------------------------------------------------------------------
 
 def usage_counts(stg_events: DataFrame) -> DataFrame:
@@ -53,16 +59,23 @@ def read_usage_daily(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_usage_daily(spark: SparkSession, source_folder: str, table_path: str,
                        checkpoint: str, files_per_batch: int | None = None,
-                       trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
+                       trigger: dict | None = None, pattern: str | None = None,
+                       compact_every: int | None = None) -> DataFrame:
     """Maintain the daily usage fact from product-event files landing in ``source_folder``.
 
     With the default trigger the stream processes what has landed and stops; pass e.g.
     ``{"processingTime": "1 minute"}`` to keep it running. Returns the current fact.
     """
     table = BatchLogTable(spark, table_path, USAGE_KEYS)
-    events = staging.stg_events(read_stream(spark, source_folder, "product_events", files_per_batch, pattern))
-    _run(events, lambda batch, batch_id: table.write_batch(usage_counts(batch), batch_id),
-         checkpoint, trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(usage_counts(batch), batch_id)
+        if _due(batch_id, compact_every):
+            table.compact_sum(USAGE_MEASURES)
+
+    events = staging.stg_events(read_stream(spark, source_folder, "product_events",
+                                            files_per_batch, pattern))
+    _run(events, sink, checkpoint, trigger)
     return read_usage_daily(spark, table_path)
 
 
@@ -102,20 +115,28 @@ def read_asset_uptime_daily(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_asset_uptime_daily(spark: SparkSession, source_folder: str, table_path: str,
                               checkpoint: str, files_per_batch: int | None = None,
-                              trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
+                              trigger: dict | None = None, pattern: str | None = None,
+                              compact_every: int | None = None) -> DataFrame:
     """Maintain the per-asset daily uptime fact from telemetry files landing in
     ``source_folder``. Late readings (any lateness) and repeats count as in batch."""
     table = BatchLogTable(spark, table_path, ("asset_id", "date_day"))
-    readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry", files_per_batch, pattern))
-    _run(readings, lambda batch, batch_id: table.write_batch(uptime_counts(batch), batch_id),
-         checkpoint, trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(uptime_counts(batch), batch_id)
+        if _due(batch_id, compact_every):
+            table.compact_sum(("total_hours", "downtime_hours"))
+
+    readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry",
+                                                 files_per_batch, pattern))
+    _run(readings, sink, checkpoint, trigger)
     return read_asset_uptime_daily(spark, table_path)
 
 
 # Daily active users --------------------------------------------------------------------
 
 def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
-               files_per_batch: int | None = None, trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
+               files_per_batch: int | None = None, trigger: dict | None = None,
+               pattern: str | None = None, compact_every: int | None = None) -> DataFrame:
     """Keep daily distinct active users current from product-event files.
 
     Each batch stores its distinct (day, user) pairs, partitioned by month, then recounts
@@ -123,7 +144,7 @@ def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpo
     prunes the other partitions) and upserts those days into the per-day table. A repeated
     or late event never counts a user twice.
     """
-    pairs = BatchLogTable(spark, f"{table_path}/user_days", ("date_day", "user_id"),
+    pairs = BatchLogTable(spark, f"{table_path}/user_days", ("month", "date_day", "user_id"),
                           partition_by=("month",))
     daily = BatchLogTable(spark, f"{table_path}/dau", ("date_day",))
 
@@ -138,8 +159,12 @@ def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpo
                    .join(touched, ["month", "date_day"], "left_semi")
                    .groupBy("date_day").agg(F.countDistinct("user_id").alias("dau")))
         daily.write_batch(recount, batch_id)
+        if _due(batch_id, compact_every):
+            pairs.compact({})
+            daily.compact_latest()
 
-    events = staging.stg_events(read_stream(spark, source_folder, "product_events", files_per_batch, pattern))
+    events = staging.stg_events(read_stream(spark, source_folder, "product_events",
+                                            files_per_batch, pattern))
     _run(events, sink, checkpoint, trigger)
     return read_dau(spark, table_path)
 
@@ -160,7 +185,8 @@ def quarantine_reason(event_id, event_type):
 
 def stream_event_quarantine(spark: SparkSession, source_folder: str, table_path: str,
                             checkpoint: str, files_per_batch: int | None = None,
-                            trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
+                            trigger: dict | None = None,
+                            pattern: str | None = None) -> DataFrame:
     """Validate product events as they land: accepted rows, cleaned as staged events, go to
     ``<table_path>/accepted``; rejected rows go, unchanged and with a reason, to
     ``<table_path>/quarantine``. Returns the quarantine."""
@@ -188,7 +214,8 @@ def read_outages(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_outage_detection(spark: SparkSession, source_folder: str, table_path: str,
                             checkpoint: str, files_per_batch: int | None = None,
-                            trigger: dict | None = None, pattern: str | None = None) -> DataFrame:
+                            trigger: dict | None = None, pattern: str | None = None,
+                            compact_every: int | None = None) -> DataFrame:
     """Keep the outage-run table current from telemetry files as they land.
 
     Each batch stores the first and last down reading per asset-hour it saw, then rebuilds
@@ -205,8 +232,12 @@ def stream_outage_detection(spark: SparkSession, source_folder: str, table_path:
         touched = seen.select("asset_id").distinct()
         history = hours.rows().join(touched, "asset_id", "left_semi")
         runs.write_batch(incidents.runs_from_hours(history), batch_id)
+        if _due(batch_id, compact_every):
+            hours.compact({"first_ts": F.min, "last_ts": F.max})
+            runs.compact_latest()
 
-    readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry", files_per_batch, pattern))
+    readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry",
+                                                 files_per_batch, pattern))
     _run(readings, sink, checkpoint, trigger)
     return read_outages(spark, table_path)
 

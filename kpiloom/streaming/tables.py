@@ -17,9 +17,9 @@ pruning on ``batch``, so reads stay proportional to the table, not to its histor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -112,17 +112,24 @@ class BatchLogTable:
         log = self._log()
         return None if log is None else log.agg(F.max("batch")).first()[0]
 
-    def compact_sum(self, measures: Sequence[str]) -> None:
-        """Fold all batches so far into one summed row per key."""
+    def compact(self, merge: Mapping[str, Callable[[str], Column]]) -> None:
+        """Fold all batches so far into one row per key, merging each listed column with
+        its aggregate (``F.sum`` for counts, ``F.min``/``F.max`` for bounds); with no
+        columns the keys are just deduplicated."""
         through = self._last_batch()
         if through is None:
             return
-        folded = (self.rows(through).groupBy(*self.keys)
-                  .agg(*[F.sum(m).alias(m) for m in measures]))
+        groups = self.rows(through).groupBy(*self.keys)
+        folded = (groups.agg(*[fn(c).alias(c) for c, fn in merge.items()]) if merge
+                  else groups.count().drop("count"))
         # Every folded row carries the last folded batch, so the snapshot records how far
         # it reaches.
         self._snapshot().write(folded.withColumn("batch", F.lit(through)))
 
+    def compact_sum(self, measures: Sequence[str]) -> None:
+        """Fold all batches so far into one summed row per key."""
+        self.compact({m: F.sum for m in measures})
+
     def compact_latest(self) -> None:
         """Fold all batches so far into the newest rows per key."""
         through = self._last_batch()

@@ -34,11 +34,11 @@ def batch_wh(spark, small):
     return Warehouse(RawTables(spark, small))
 
 
-def _two_runs(job, spark, small, tmp_path, table):
+def _two_runs(job, spark, small, tmp_path, table, **options):
     landing = tmp_path / "landing"
     landing.mkdir()
     args = dict(table_path=str(tmp_path / "table"), checkpoint=str(tmp_path / "checkpoint"),
-                files_per_batch=1)
+                files_per_batch=1, **options)
     source = f"{small}/{table}.parquet"
     _land(source, landing, table, 0, 2)
     job(spark, str(landing), **args, pattern=f"{table}-*.parquet")
@@ -110,3 +110,26 @@ def test_compaction_keeps_the_table_and_skips_folded_batches(spark, small, batch
     latest.compact_latest()
     latest.write_batch(spark.createDataFrame([("b", 3)], "k string, v int"), 3)
     assert sorted(latest.read_latest(["k", "v"]).collect()) == [("a", 2), ("b", 3)]
+
+
+@pytest.mark.parametrize("job", ["usage", "uptime", "outages", "dau"])
+def test_streams_that_compact_as_they_go(spark, small, batch_wh, tmp_path, job):
+    if job == "usage":
+        got = _two_runs(facts.stream_usage_daily, spark, small, tmp_path, "product_events",
+                        compact_every=2)
+        want = batch_wh["fct_usage_daily"]
+    elif job == "uptime":
+        got = _two_runs(facts.stream_asset_uptime_daily, spark, small, tmp_path, "telemetry",
+                        compact_every=2)
+        want = batch_wh["fct_asset_uptime_daily"]
+    elif job == "outages":
+        got = _two_runs(facts.stream_outage_detection, spark, small, tmp_path, "telemetry",
+                        compact_every=1)
+        want = incidents.detect_outages(batch_wh["stg_telemetry"])
+    else:
+        got = _two_runs(facts.stream_dau, spark, small, tmp_path, "product_events",
+                        compact_every=1)
+        want = (batch_wh["fct_usage_daily"]
+                .filter("user_id is not null and date_day is not null")
+                .groupBy("date_day").count())
+    assert _sorted(got) == _sorted(want)
