@@ -137,6 +137,42 @@ def revenue_by_plan_monthly(stg_subscriptions: DataFrame,
                                         ("plan_id",))
 
 
+def churned_mrr_daily(stg_subscriptions: DataFrame) -> DataFrame:
+    """Per day: recurring revenue and paying users lost (``date_day``, ``churned_mrr_gbp``,
+    ``churned_users``).
+
+    A user churns on day d when positive-rate periods of the user end on d and no other
+    positive-rate period of the user is active on d, so a renewal or upgrade starting that
+    day is a follow-on, not churn. ``churned_mrr_gbp`` is the monthly rate of the periods
+    that ended. Open periods never end, and NULL users and empty or inverted periods are
+    skipped.
+
+    Like the daily MRR sweep, each period emits +1 at its start and -1 at its end (open
+    periods only +1); the deltas are pre-aggregated per (user, day), so a per-user running
+    level over at most one row per user-day finds the days a user's coverage drops to zero.
+    """
+    rate12 = monthly_rate_twelfths(F.col("billing_period"), F.col("price_gbp"))
+    paying = (stg_subscriptions
+              .select("user_id", "start_date", "end_date", rate12.alias("rate12"))
+              .filter(F.col("user_id").isNotNull() & F.col("start_date").isNotNull()
+                      & (F.col("rate12") > 0)
+                      & (F.col("end_date").isNull() | (F.col("start_date") < F.col("end_date")))))
+    opening = paying.select("user_id", F.col("start_date").alias("date_day"),
+                            F.lit(1).cast("long").alias("d"), F.lit(0).cast("long").alias("ending"))
+    closing = (paying.filter(F.col("end_date").isNotNull())
+               .select("user_id", F.col("end_date").alias("date_day"),
+                       F.lit(-1).cast("long").alias("d"), F.col("rate12").alias("ending")))
+    per_day = (opening.unionByName(closing).groupBy("user_id", "date_day")
+               .agg(F.sum("d").alias("d"), F.sum("ending").alias("ending")))
+    so_far = Window.partitionBy("user_id").orderBy("date_day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    churned = (per_day.select("date_day", "ending", F.sum("d").over(so_far).alias("level"))
+               .filter((F.col("level") == 0) & (F.col("ending") > 0)))
+    return (churned.groupBy("date_day")
+            .agg((F.sum("ending") / F.lit(12.0)).alias("churned_mrr_gbp"),
+                 F.count(F.lit(1)).alias("churned_users")))
+
+
 def attach_plan_pricing(stg_subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Billing period and price from the plan catalog; unmatched plans get NULL for both.
 
@@ -264,6 +300,28 @@ select cast(date_trunc('month', date_day) as date) as month_start, plan_id,
 from daily group by 1, 2
 """
 
+CHURNED_MRR_DAILY_SQL = """
+with p as (
+    select user_id, start_date, end_date,
+           case when billing_period = 'annual' then price_gbp * 1
+                when billing_period = 'monthly' then price_gbp * 12 else 0 end as rate12
+    from stg_subscriptions
+    where user_id is not null and start_date is not null
+      and (end_date is null or start_date < end_date)
+), paid as (select * from p where rate12 > 0),
+ends as (
+    select user_id, end_date as date_day, sum(rate12) as ending
+    from paid where end_date is not null group by 1, 2
+)
+select e.date_day, sum(e.ending) / 12.0 as churned_mrr_gbp,
+       cast(count(*) as bigint) as churned_users
+from ends e
+where not exists (select 1 from paid q
+                  where q.user_id = e.user_id and q.start_date <= e.date_day
+                    and (q.end_date is null or e.date_day < q.end_date))
+group by e.date_day
+"""
+
 ATTACH_PLAN_PRICING_SQL = """
 select s.subscription_id, s.user_id, s.plan_id, s.start_date, s.end_date,
        p.billing_period, p.price_gbp

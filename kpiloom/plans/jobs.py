@@ -8,7 +8,6 @@ defaults; call the operators directly for other values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kpiloom.operators import (dashboards, incidents, metrics, quality, revenue, uptime,
                                usage)
@@ -156,6 +155,10 @@ def revenue_by_plan_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.revenue_by_plan_monthly(_wh(spark, raw_dir)["stg_subscriptions"])
 
 
+def churned_mrr_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.churned_mrr_daily(_wh(spark, raw_dir)["stg_subscriptions"]).orderBy("date_day")
+
+
 def mttr_by_cause_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return incidents.mttr_by_cause_monthly(_wh(spark, raw_dir)["fct_incidents"])
 

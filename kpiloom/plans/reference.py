@@ -77,6 +77,7 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
     "stream_dau": (facts.STREAM_DAU_SQL, ("stg_events",)),
     "revenue_by_plan_monthly": (revenue.REVENUE_BY_PLAN_MONTHLY_SQL, ("stg_subscriptions",)),
     "mttr_by_cause_monthly": (incidents.MTTR_BY_CAUSE_MONTHLY_SQL, ("fct_incidents",)),
+    "churned_mrr_daily": (revenue.CHURNED_MRR_DAILY_SQL, ("stg_subscriptions",)),
     "activation_rate": (usage.ACTIVATION_RATE_SQL, ("dim_user", "fct_usage_daily")),
     "stream_event_quarantine": (facts.STREAM_EVENT_QUARANTINE_SQL, ()),
     "ingest_raw_tables": (warehouse.INGEST_RAW_TABLES_SQL,

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from kpiloom.operators import dashboards, incidents, quality, revenue
 from kpiloom.plans.models import (CORE_MODELS, DEPENDENCIES, MART_MODELS, MODELS,
                                   STAGING_MODELS, VIEW_MODELS, Warehouse)
-from kpiloom.sources.raw import RawTables, write_table
+from kpiloom.sources.raw import write_table
 from kpiloom.sources.schemas import WAREHOUSE_INPUTS
 from kpiloom.sources.snapshots import SnapshotTable
 
@@ -209,9 +209,6 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str, out_dir: str,
     return spark.createDataFrame(rows, "dataset string, row_count bigint")
 
 
-def raw_tables(spark: SparkSession, raw_dir: str) -> RawTables:
-    return RawTables(spark, raw_dir)
-
 
 # DuckDB statement of the ingestion counts: raw rows and staged rows per table.
 INGEST_RAW_TABLES_SQL = """

@@ -158,3 +158,11 @@ def test_mttr(fleet_wh):
     rows = fleet_wh["mart_mttr_region_daily"].collect()
     assert approx_rows(rows) == [
         (dt.date(2025, 1, 1), "north_sea", "turbine", 2.0, 2, 3, 66.666667)]
+
+
+def test_churn_waits_for_the_last_paying_period(revenue_wh):
+    from kpiloom.operators import revenue
+    # U1's annual period ends on 02-01 while its monthly one runs to 02-02; the free period
+    # and the open periods never churn.
+    rows = revenue.churned_mrr_daily(revenue_wh["stg_subscriptions"]).orderBy("date_day")
+    assert rows.collect() == [(dt.date(2025, 2, 2), 19.0, 1), (dt.date(2025, 2, 6), 19.0, 1)]
