@@ -155,10 +155,10 @@ def metric_grid(mrr_daily: DataFrame, usage_daily: DataFrame,
                 uptime_daily: DataFrame) -> DataFrame:
     """All three named metrics at every grain: (metric, grain, metric_time, value).
 
-    Each fact is scanned once. Additive inputs are reduced to one row per day before the
-    grains are expanded: revenue sums, and uptime as (sum, count) so that means stay
-    unweighted over asset-days. Distinct users are recounted at every grain from the
-    (user, day) rows.
+    Additive inputs are reduced to one row per day before the grains are expanded: revenue
+    sums, and uptime as (sum, count) so that means stay unweighted over asset-days.
+    Distinct users are recounted at every grain, never summed, in tiers (see
+    ``_distinct_users_by_grain``).
     """
     revenue = (mrr_daily.filter(F.col("date_day").isNotNull())
                .select(_grain_periods(F.col("date_day")).alias("p"), "mrr_gbp")
@@ -171,12 +171,34 @@ def metric_grid(mrr_daily: DataFrame, usage_daily: DataFrame,
               .groupBy("p.grain", "p.metric_time")
               .agg((F.sum("total") / F.sum("n")).alias("value"))
               .select(F.lit("uptime_pct").alias("metric"), "grain", "metric_time", "value"))
-    users = (usage_daily.filter((F.col("is_active") == 1) & F.col("date_day").isNotNull())
-             .select(_grain_periods(F.col("date_day")).alias("p"), "user_id")
-             .groupBy("p.grain", "p.metric_time")
-             .agg(F.countDistinct("user_id").cast("double").alias("value"))
-             .select(F.lit("dau").alias("metric"), "grain", "metric_time", "value"))
-    return reduce(DataFrame.unionByName, [revenue, users, uptime])
+    return reduce(DataFrame.unionByName, [revenue, _distinct_users_by_grain(usage_daily), uptime])
+
+
+def _distinct_users_by_grain(usage_daily: DataFrame) -> DataFrame:
+    """Distinct active users at every grain, recounted, in tiers: days count their (user,
+    day) rows directly; weeks and months count distinct (user, period) pairs; quarters and
+    years count distinct pairs derived from the (user, month) pairs, which are far fewer
+    than (user, day) rows. Periods holding only NULL users count 0."""
+    active = usage_daily.filter((F.col("is_active") == 1) & F.col("date_day").isNotNull())
+
+    def labelled(df: DataFrame, grain: str) -> DataFrame:
+        return df.select(F.lit("dau").alias("metric"), F.lit(grain).alias("grain"),
+                         "metric_time", F.col("value").cast("double").alias("value"))
+
+    days = active.groupBy(F.col("date_day").alias("metric_time")).agg(
+        F.count("user_id").alias("value"))
+    weeks = (active.groupBy(period_start(F.col("date_day"), "week").alias("metric_time"))
+             .agg(F.countDistinct("user_id").alias("value")))
+    months = active.select(period_start(F.col("date_day"), "month").alias("month"),
+                           "user_id").distinct()
+    tiers = [labelled(days, "day"), labelled(weeks, "week"),
+             labelled(months.groupBy(F.col("month").alias("metric_time"))
+                      .agg(F.count("user_id").alias("value")), "month")]
+    for grain in ("quarter", "year"):
+        tiers.append(labelled(months.groupBy(period_start(F.col("month"), grain)
+                                             .alias("metric_time"))
+                              .agg(F.countDistinct("user_id").alias("value")), grain))
+    return reduce(DataFrame.unionByName, tiers)
 
 
 def kpi_daily_spine(mrr_daily: DataFrame, usage_daily: DataFrame,
