@@ -104,7 +104,7 @@ def _ordered(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """One self-contained DuckDB statement computing ``name`` from the raw tables."""
     name = SAME_RESULT_AS.get(name, name)
     chain = _ordered(name, [])

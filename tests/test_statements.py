@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from kpiloom.plans import jobs
-from kpiloom.plans.reference import SAME_RESULT_AS, STATEMENTS, reference_sql
+from kpiloom.plans.statements import SAME_RESULT_AS, STATEMENTS, statement_sql
 from kpiloom.sources.schemas import RAW_SCHEMAS
 
 NAMES = [n for n in list(STATEMENTS) + list(SAME_RESULT_AS) if hasattr(jobs, n)]
@@ -43,8 +43,8 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_statement(spark, folder, duck, name):
+def test_matches_statement(spark, folder, duck, name):
     got = getattr(jobs, name)(spark, folder)
-    want = duck.sql(reference_sql(name))
+    want = duck.sql(statement_sql(name))
     assert got.columns == want.columns
     assert _rows(got.collect()) == _rows(want.fetchall())
