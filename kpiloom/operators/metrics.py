@@ -176,29 +176,27 @@ def metric_grid(mrr_daily: DataFrame, usage_daily: DataFrame,
 
 def _distinct_users_by_grain(usage_daily: DataFrame) -> DataFrame:
     """Distinct active users at every grain, recounted, in tiers: days count their (user,
-    day) rows directly; weeks and months count distinct (user, period) pairs; quarters and
-    years count distinct pairs derived from the (user, month) pairs, which are far fewer
-    than (user, day) rows. Periods holding only NULL users count 0."""
+    day) rows directly; weeks count distinct (user, week) pairs; months, quarters and years
+    are counted together from the distinct (user, month) pairs, which are far fewer than
+    (user, day) rows. Periods holding only NULL users count 0."""
     active = usage_daily.filter((F.col("is_active") == 1) & F.col("date_day").isNotNull())
-
-    def labelled(df: DataFrame, grain: str) -> DataFrame:
-        return df.select(F.lit("dau").alias("metric"), F.lit(grain).alias("grain"),
-                         "metric_time", F.col("value").cast("double").alias("value"))
-
-    days = active.groupBy(F.col("date_day").alias("metric_time")).agg(
-        F.count("user_id").alias("value"))
+    days = (active.groupBy(F.col("date_day").alias("metric_time"))
+            .agg(F.count("user_id").alias("value"))
+            .select(F.lit("day").alias("grain"), "metric_time", "value"))
     weeks = (active.groupBy(period_start(F.col("date_day"), "week").alias("metric_time"))
-             .agg(F.countDistinct("user_id").alias("value")))
-    months = active.select(period_start(F.col("date_day"), "month").alias("month"),
-                           "user_id").distinct()
-    tiers = [labelled(days, "day"), labelled(weeks, "week"),
-             labelled(months.groupBy(F.col("month").alias("metric_time"))
-                      .agg(F.count("user_id").alias("value")), "month")]
-    for grain in ("quarter", "year"):
-        tiers.append(labelled(months.groupBy(period_start(F.col("month"), grain)
-                                             .alias("metric_time"))
-                              .agg(F.countDistinct("user_id").alias("value")), grain))
-    return reduce(DataFrame.unionByName, tiers)
+             .agg(F.countDistinct("user_id").alias("value"))
+             .select(F.lit("week").alias("grain"), "metric_time", "value"))
+    month_users = active.select(F.trunc("date_day", "month").alias("month"), "user_id").distinct()
+    coarse = (month_users
+              .select(F.explode(F.array(*[
+                  F.struct(F.lit(g).alias("grain"), period_start(F.col("month"), g)
+                           .alias("metric_time")) for g in ("month", "quarter", "year")]))
+                      .alias("p"), "user_id")
+              .groupBy("p.grain", "p.metric_time")
+              .agg(F.countDistinct("user_id").alias("value")))
+    return (reduce(DataFrame.unionByName, [days, weeks, coarse])
+            .select(F.lit("dau").alias("metric"), "grain", "metric_time",
+                    F.col("value").cast("double").alias("value")))
 
 
 def kpi_daily_spine(mrr_daily: DataFrame, usage_daily: DataFrame,
