@@ -95,6 +95,13 @@ def flag_subscribers(stg_users: DataFrame, stg_subscriptions: DataFrame) -> Data
             .select("user_id", F.coalesce("holds", F.lit(False)).alias("has_subscription")))
 
 
+def subscribers(stg_users: DataFrame, stg_subscriptions: DataFrame) -> DataFrame:
+    """The staged users holding at least one subscription period (a semi join: each user
+    row at most once, whatever the number of periods)."""
+    holders = stg_subscriptions.filter(F.col("user_id").isNotNull()).select("user_id")
+    return stg_users.join(holders, "user_id", "left_semi")
+
+
 FCT_USAGE_DAILY_SQL = """
 select user_id, cast(event_ts as date) as date_day,
        cast(count(*) as bigint) as event_count,

@@ -112,3 +112,18 @@ def test_report_counts_seeded_faults(spark):
                       ("mart_uptime_region_daily", "range"): 1,
                       ("mart_worst_assets_daily", "range"): 1}
 
+
+
+def test_subscribers_match_the_flag(spark):
+    from kpiloom.operators import usage
+    from kpiloom.plans.models import Warehouse as W
+    users = [dict(user_id=u, created_at=day(1, 1), country="UK", signup_channel="direct")
+             for u in ("U1", "U2", "U3")]
+    subs = [dict(subscription_id=f"S{i}", user_id=u, plan_id="pro", billing_period="monthly",
+                 price_gbp=1, start_date=day(1, 2), end_date=None)
+            for i, u in enumerate(["U1", "U1", "U9", None])]
+    wh = W(raw_tables(spark, app_users=users, subscriptions=subs))
+    flags = dict(usage.flag_subscribers(wh["stg_users"], wh["stg_subscriptions"]).collect())
+    assert flags == {"U1": True, "U2": False, "U3": False}
+    held = usage.subscribers(wh["stg_users"], wh["stg_subscriptions"]).collect()
+    assert [r.user_id for r in held] == ["U1"]

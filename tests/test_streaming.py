@@ -24,9 +24,9 @@ def _sorted(df):
     return sorted(df.collect(), key=repr)
 
 
-@pytest.fixture(scope="module")
-def small(data_root):
-    return f"{data_root}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")
