@@ -150,3 +150,36 @@ def test_a_hot_asset_reaches_the_run_window_as_one_row_per_hour(spark):
     # 9000 down seconds every 10 hours: 2.5-hour stretches starting at hours 0, 10, 20, ...
     assert [(r.start_ts - BASE).total_seconds() / 3600 for r in runs] == [0, 10, 20, 30, 40]
     assert {r.duration_hours for r in runs} == {3}
+
+
+def test_results_survive_repartitioning(spark, data_root):
+    from kpiloom.plans.models import MODELS, Warehouse
+    from kpiloom.sources.raw import RawTables
+    folder = f"{data_root}/sf0.001"
+    plain = Warehouse(RawTables(spark, folder))
+    source = RawTables(spark, folder)
+    shuffled = RawTables.from_frames(spark, {
+        t: source[t].repartition(7) for t in ("app_users", "subscriptions", "product_events",
+                                              "assets", "telemetry", "incidents")})
+    moved = Warehouse(shuffled)
+    for name in ("fct_mrr_daily", "mart_retention_cohorts", "mart_worst_assets_daily",
+                 "dim_time_spine", "mart_mttr_region_daily"):
+        assert name in MODELS
+        want = sorted(plain[name].collect(), key=repr)
+        got = sorted(moved[name].collect(), key=repr)
+        assert [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in got] == \
+            [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in want], name
+    runs = incidents.number_incidents(incidents.detect_outages(moved["stg_telemetry"]))
+    assert sorted(runs.collect()) == sorted(
+        incidents.number_incidents(incidents.detect_outages(plain["stg_telemetry"])).collect())
+
+
+def test_empty_inputs_give_empty_models(spark):
+    from kpiloom.operators import metrics as m
+    from kpiloom.plans.models import MODELS, Warehouse
+    wh = Warehouse(raw_tables(spark), as_of="2025-01-01")
+    for name in MODELS:
+        assert wh[name].count() == 0, name
+    assert m.metric_grid(wh["fct_mrr_daily"], wh["fct_usage_daily"],
+                         wh["fct_asset_uptime_daily"]).count() == 0
+    assert incidents.detect_outages(wh["stg_telemetry"]).count() == 0
