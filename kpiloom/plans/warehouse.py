@@ -136,24 +136,32 @@ def merge_plan_changes(spark: SparkSession, history_path: str, plan_changes: Dat
                        initial: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert plan changes into the subscription history table, keyed by subscription id.
 
-    The history is a snapshot table; ``initial`` seeds it when it does not exist yet. Each
-    change closes its subscription's open period and adds a period keyed by the change id;
-    rows with those keys are replaced, all others kept, so applying the same changes again
-    leaves the table unchanged. Changes that name no subscription are written to
-    ``<history_path>.rejected`` (replacing the previous list). Returns ``(history,
-    rejected)``.
+    The history is a snapshot table whose first version is the seed (``initial``, needed
+    only when the table does not exist yet). Every merge adds its changes to the set of
+    applied changes (kept as ``<history_path>.applied``; a change id seen again replaces its
+    earlier version) and rebuilds the history from the seed and all applied changes, so a
+    subscription changed in several merges gets one consistent chain of periods, and
+    applying the same changes again leaves the table unchanged. Changes that name no
+    subscription are written to ``<history_path>.rejected`` (replacing the previous list).
+    Returns ``(history, rejected)``.
     """
-    table = SnapshotTable(spark, history_path)
-    if not table.exists():
+    history = SnapshotTable(spark, history_path)
+    if not history.exists():
         if initial is None:
             raise FileNotFoundError(f"no subscription history at {history_path}")
-        table.write(initial)
-    closed, opened, rejected = revenue.plan_change_rows(table.read(), plan_changes, plans)
-    kept = closed.join(opened.select("subscription_id"), "subscription_id", "left_anti")
-    table.write(kept.unionByName(opened))
+        history.write(initial)
+    seed = history.read(version=1)
+    applied_table = SnapshotTable(spark, f"{history_path.rstrip('/')}.applied")
+    incoming = plan_changes.select("change_id", "subscription_id", "new_plan_id", "change_date")
+    if applied_table.exists():
+        earlier = applied_table.read().join(incoming.select("change_id"), "change_id", "left_anti")
+        incoming = earlier.unionByName(incoming)
+    applied_table.write(incoming)
+    closed, opened, rejected = revenue.plan_change_rows(seed, applied_table.read(), plans)
+    history.write(closed.unionByName(opened))
     rejected_path = f"{history_path.rstrip('/')}.rejected"
     write_table(rejected, rejected_path)
-    return table.read(), spark.read.parquet(rejected_path)
+    return history.read(), spark.read.parquet(rejected_path)
 
 
 def latest_slot(now: dt.datetime, hour: int = 6) -> dt.datetime:

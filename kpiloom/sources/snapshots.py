@@ -30,8 +30,9 @@ class SnapshotTable:
             return None
         return log.agg(F.max("version")).first()[0]
 
-    def read(self) -> DataFrame:
-        version = self.latest_version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest published version, or the given one."""
+        version = self.latest_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no published version in {self.path}")
         return self.spark.read.parquet(self._version_path(version))

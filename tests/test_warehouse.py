@@ -143,3 +143,25 @@ def test_refresh_retries_once(spark, clean_dir, tmp_path):
         retry_delay_s=0, build=flaky).collect()
     assert {r.attempt for r in status} == {2}
     assert calls[0].endswith("run_date=2025-05-03")
+
+
+def test_plan_changes_merged_in_two_sets_equal_one_set(spark, tmp_path):
+    subs = [dict(subscription_id="S1", user_id="U1", plan_id="basic", billing_period="monthly",
+                 price_gbp=25, start_date=day(1, 1), end_date=None)]
+    first = [dict(change_id="C1", subscription_id="S1", new_plan_id="pro", change_date=day(2, 1))]
+    second = [dict(change_id="C2", subscription_id="S1", new_plan_id="enterprise",
+                   change_date=day(4, 1))]
+    plans = [dict(plan_id="pro", billing_period="monthly", price_gbp=65),
+             dict(plan_id="enterprise", billing_period="annual", price_gbp=720)]
+    raw = raw_tables(spark, subscriptions=subs, plan_changes=first + second, plans=plans)
+    wh = Warehouse(raw)
+    path = str(tmp_path / "history")
+    warehouse.merge_plan_changes(spark, path, raw_tables(spark, plan_changes=first)["plan_changes"],
+                                 raw["plans"], initial=wh["stg_subscriptions"])
+    merged, _ = warehouse.merge_plan_changes(
+        spark, path, raw_tables(spark, plan_changes=second)["plan_changes"], raw["plans"])
+    at_once, _ = revenue.apply_plan_changes(wh["stg_subscriptions"], raw["plan_changes"],
+                                            raw["plans"])
+    assert sorted(merged.collect()) == sorted(at_once.collect())
+    assert sorted(r.end_date for r in merged.collect() if r.end_date) == [
+        dt.date(2025, 2, 1), dt.date(2025, 4, 1)]
