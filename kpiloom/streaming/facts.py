@@ -149,16 +149,20 @@ def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpo
     daily = BatchLogTable(spark, f"{table_path}/dau", ("date_day",))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # Used twice below; kept for the length of the batch so its files are read once.
         seen = (batch.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
                 .select(day_of(F.col("event_ts")).alias("date_day"), "user_id").distinct()
-                .withColumn("month", F.trunc("date_day", "month")))
-        pairs.write_batch(seen, batch_id)
-        touched = seen.select("month", "date_day").distinct()
-        recount = (pairs.rows()
-                   .join(touched.select("month").distinct(), "month", "left_semi")
-                   .join(touched, ["month", "date_day"], "left_semi")
-                   .groupBy("date_day").agg(F.countDistinct("user_id").alias("dau")))
-        daily.write_batch(recount, batch_id)
+                .withColumn("month", F.trunc("date_day", "month"))).persist()
+        try:
+            pairs.write_batch(seen, batch_id)
+            touched = seen.select("month", "date_day").distinct()
+            recount = (pairs.rows()
+                       .join(touched.select("month").distinct(), "month", "left_semi")
+                       .join(touched, ["month", "date_day"], "left_semi")
+                       .groupBy("date_day").agg(F.countDistinct("user_id").alias("dau")))
+            daily.write_batch(recount, batch_id)
+        finally:
+            seen.unpersist()
         if _due(batch_id, compact_every):
             pairs.compact({})
             daily.compact_latest()
@@ -194,11 +198,16 @@ def stream_event_quarantine(spark: SparkSession, source_folder: str, table_path:
     quarantine = BatchLogTable(spark, f"{table_path}/quarantine", ("event_id",))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        accepted.write_batch(staging.stg_events(batch), batch_id)
-        rejected = (batch.withColumn("reason", quarantine_reason(F.col("event_id"),
-                                                                 F.col("event_type")))
-                    .filter(F.col("reason").isNotNull()))
-        quarantine.write_batch(rejected, batch_id)
+        # Split into two outputs; kept for the length of the batch so its files are read once.
+        batch.persist()
+        try:
+            accepted.write_batch(staging.stg_events(batch), batch_id)
+            rejected = (batch.withColumn("reason", quarantine_reason(F.col("event_id"),
+                                                                     F.col("event_type")))
+                        .filter(F.col("reason").isNotNull()))
+            quarantine.write_batch(rejected, batch_id)
+        finally:
+            batch.unpersist()
 
     raw = read_stream(spark, source_folder, "product_events", files_per_batch, pattern)
     _run(raw, sink, checkpoint, trigger)
@@ -227,11 +236,15 @@ def stream_outage_detection(spark: SparkSession, source_folder: str, table_path:
     runs = BatchLogTable(spark, f"{table_path}/runs", ("asset_id",))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        seen = incidents.down_hours(batch)
-        hours.write_batch(seen, batch_id)
-        touched = seen.select("asset_id").distinct()
-        history = hours.rows().join(touched, "asset_id", "left_semi")
-        runs.write_batch(incidents.runs_from_hours(history), batch_id)
+        # Used twice below; kept for the length of the batch so its files are read once.
+        seen = incidents.down_hours(batch).persist()
+        try:
+            hours.write_batch(seen, batch_id)
+            touched = seen.select("asset_id").distinct()
+            history = hours.rows().join(touched, "asset_id", "left_semi")
+            runs.write_batch(incidents.runs_from_hours(history), batch_id)
+        finally:
+            seen.unpersist()
         if _due(batch_id, compact_every):
             hours.compact({"first_ts": F.min, "last_ts": F.max})
             runs.compact_latest()
