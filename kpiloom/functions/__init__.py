@@ -1,0 +1 @@
+"""Reusable column expressions: text cleaning and calendar arithmetic."""

@@ -1,0 +1 @@
+"""Streams and incremental loads that keep the daily facts current."""
