@@ -166,3 +166,14 @@ def test_churn_waits_for_the_last_paying_period(revenue_wh):
     # and the open periods never churn.
     rows = revenue.churned_mrr_daily(revenue_wh["stg_subscriptions"]).orderBy("date_day")
     assert rows.collect() == [(dt.date(2025, 2, 2), 19.0, 1), (dt.date(2025, 2, 6), 19.0, 1)]
+
+
+def test_end_of_month_revenue_skips_a_last_day_without_prices(spark):
+    from kpiloom.operators import revenue
+    daily = spark.createDataFrame(
+        [(dt.date(2025, 3, 1), 10.0, 1), (dt.date(2025, 3, 2), 12.0, 2),
+         (dt.date(2025, 3, 3), None, 3)],
+        "date_day date, mrr_gbp double, paying_users bigint")
+    row = revenue.mart_revenue_summary_monthly(daily).collect()[0]
+    assert (row.avg_mrr_gbp, row.end_of_month_mrr_gbp) == (11.0, 12.0)
+    assert (row.avg_paying_users, row.end_of_month_paying_users) == (2.0, 3)
