@@ -56,6 +56,28 @@ def mttr_by_cause_monthly(incidents: DataFrame) -> DataFrame:
                  F.sum("duration_hours").cast("long").alias("outage_hours")))
 
 
+def incident_reconciliation(stg_incidents: DataFrame, outages: DataFrame) -> DataFrame:
+    """Match the incident log against outage runs derived from telemetry, on asset and start.
+
+    One row per (asset_id, start_ts) present on either side: the logged incident id and
+    stored duration, the derived duration, and ``status`` = 'matched', 'logged_only' (no run
+    of down readings starts then) or 'derived_only' (an outage nobody logged). Both inputs
+    have one row per outage, so the full outer join is between run-sized tables, however
+    many readings lie behind them. Several log rows with the same asset and start each
+    appear.
+    """
+    logged = stg_incidents.select("asset_id", "start_ts", "incident_id",
+                                  F.col("duration_hours").cast("long").alias("logged_hours"))
+    derived = outages.select("asset_id", "start_ts",
+                             F.col("duration_hours").alias("derived_hours"))
+    joined = logged.join(derived, ["asset_id", "start_ts"], "full_outer")
+    status = (F.when(F.col("incident_id").isNull(), F.lit("derived_only"))
+              .when(F.col("derived_hours").isNull(), F.lit("logged_only"))
+              .otherwise(F.lit("matched")))
+    return joined.select("asset_id", "start_ts", "incident_id", "logged_hours",
+                         "derived_hours", status.alias("status"))
+
+
 def down_hours(stg_telemetry: DataFrame) -> DataFrame:
     """Per asset and clock hour with 'down' readings: the first and last such reading
     (``asset_id``, ``hour``, ``first_ts``, ``last_ts``).
@@ -159,6 +181,16 @@ select cast(date_trunc('month', start_ts) as date) as month_start, cause,
 from fct_incidents group by all
 """
 
+INCIDENT_RECONCILIATION_SQL = """
+select coalesce(l.asset_id, d.asset_id) as asset_id, coalesce(l.start_ts, d.start_ts) as start_ts,
+       l.incident_id, cast(l.duration_hours as bigint) as logged_hours,
+       d.duration_hours as derived_hours,
+       case when l.incident_id is null then 'derived_only'
+            when d.duration_hours is null then 'logged_only' else 'matched' end as status
+from stg_incidents l
+full outer join detect_outages d on d.asset_id = l.asset_id and d.start_ts = l.start_ts
+"""
+
 FCT_INCIDENTS_SQL = """
 select incident_id, asset_id, start_ts, end_ts, duration_hours, severity, cause from stg_incidents
 """

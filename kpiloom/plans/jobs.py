@@ -252,6 +252,12 @@ def number_incidents(spark: SparkSession, raw_dir: str) -> DataFrame:
     return incidents.number_incidents(detect_outages(spark, raw_dir))
 
 
+def incident_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return incidents.incident_reconciliation(wh["stg_incidents"],
+                                             incidents.detect_outages(wh["stg_telemetry"]))
+
+
 def attach_plan_pricing(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return revenue.attach_plan_pricing(wh["stg_subscriptions"], wh.raw["plans"])

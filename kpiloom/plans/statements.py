@@ -78,6 +78,8 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
     "revenue_by_plan_monthly": (revenue.REVENUE_BY_PLAN_MONTHLY_SQL, ("stg_subscriptions",)),
     "mttr_by_cause_monthly": (incidents.MTTR_BY_CAUSE_MONTHLY_SQL, ("fct_incidents",)),
     "churned_mrr_daily": (revenue.CHURNED_MRR_DAILY_SQL, ("stg_subscriptions",)),
+    "incident_reconciliation": (incidents.INCIDENT_RECONCILIATION_SQL,
+                                ("stg_incidents", "detect_outages")),
     "activation_rate": (usage.ACTIVATION_RATE_SQL, ("dim_user", "fct_usage_daily")),
     "stream_event_quarantine": (facts.STREAM_EVENT_QUARANTINE_SQL, ()),
     "ingest_raw_tables": (warehouse.INGEST_RAW_TABLES_SQL,
