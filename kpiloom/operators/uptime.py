@@ -79,7 +79,18 @@ def mart_worst_assets_daily(uptime_daily: DataFrame, dim_asset: DataFrame,
                     "uptime_pct", "downtime_hours", "total_hours"))
 
 
+def _whole_hours(start, end) -> None:
+    """Grid bounds must be whole hours, with the start not after the end."""
+    for bound in (start, end):
+        if isinstance(bound, dt.datetime) and (bound.minute, bound.second,
+                                                bound.microsecond) != (0, 0, 0):
+            raise ValueError(f"grid bounds must be whole hours, got {bound}")
+    if isinstance(start, dt.datetime) and isinstance(end, dt.datetime) and start > end:
+        raise ValueError("grid start is after its end")
+
+
 def _hour_range(start, end):
+    _whole_hours(start, end)
     return F.sequence(timestamp_literal(start), timestamp_literal(end), hours(1))
 
 
@@ -103,6 +114,7 @@ def telemetry_coverage_daily(stg_assets: DataFrame, stg_telemetry: DataFrame,
     a high-rate asset contributes at most one row per hour; the expected side is computed
     per asset and day, never per reading.
     """
+    _whole_hours(start, end)
     first = timestamp_literal(start)
     last = timestamp_literal(end)
     assets = stg_assets.select("asset_id").distinct()

@@ -183,3 +183,24 @@ def test_empty_inputs_give_empty_models(spark):
     assert m.metric_grid(wh["fct_mrr_daily"], wh["fct_usage_daily"],
                          wh["fct_asset_uptime_daily"]).count() == 0
     assert incidents.detect_outages(wh["stg_telemetry"]).count() == 0
+
+
+def test_severity_bands_and_grid_bounds(spark):
+    from kpiloom.operators import uptime
+    runs = spark.createDataFrame([("A", BASE, BASE, h) for h in range(1, 9)],
+                                 "asset_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
+                                 "duration_hours bigint")
+    bands = {r.duration_hours: r.severity for r in incidents.classify_severity(runs).collect()}
+    assert bands == {1: "low", 2: "low", 3: "medium", 6: "medium", 7: "high", 8: "high",
+                     4: "medium", 5: "medium"}
+    assert [r.duration_hours for r in incidents.suppress_blips(runs, 3).collect()] == [
+        3, 4, 5, 6, 7, 8]
+    assets = spark.createDataFrame([("A1",), ("A1",), ("A2",)], "asset_id string")
+    grid = uptime.asset_hour_grid(assets, BASE, BASE + dt.timedelta(hours=5))
+    assert grid.count() == 12
+    try:
+        uptime.asset_hour_grid(assets, BASE + dt.timedelta(minutes=30), BASE)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a fractional bound must be rejected")
