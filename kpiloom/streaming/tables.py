@@ -31,7 +31,10 @@ from kpiloom.sources.snapshots import SnapshotTable
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
                 pattern: str | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` landing in ``folder`` (``<table>.parquet`` or
-    files matching ``pattern``), in arrival order, with the table's declared schema."""
+    files matching ``pattern``), in arrival order, with the table's declared schema.
+
+    For a landing folder of its own, such as one written by Spark as part files, pass that
+    folder with ``pattern="*.parquet"``. ``files_per_batch`` bounds each micro-batch."""
     reader = (spark.readStream.schema(RAW_SCHEMAS[table])
               .option("pathGlobFilter", pattern or f"{table}.parquet"))
     if files_per_batch:
