@@ -133,3 +133,12 @@ def test_streams_that_compact_as_they_go(spark, small, batch_wh, tmp_path, job):
                 .filter("user_id is not null and date_day is not null")
                 .groupBy("date_day").count())
     assert _sorted(got) == _sorted(want)
+
+
+def test_stream_reads_a_landing_folder_of_part_files(spark, small, batch_wh, tmp_path):
+    landing = str(tmp_path / "events")
+    batch_wh.raw["product_events"].repartition(3).write.parquet(landing)
+    got = facts.stream_usage_daily(spark, landing, str(tmp_path / "table"),
+                                   str(tmp_path / "checkpoint"), files_per_batch=1,
+                                   pattern="*.parquet")
+    assert _sorted(got) == _sorted(batch_wh["fct_usage_daily"])
