@@ -183,7 +183,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = 12)
                                                    F.min(F.col("doc_id").bitwiseXOR(F.pmod(F.xxhash64("bucket", F.lit(turn)), F.lit(1 << 40)))).alias("drawn")).filter("low < high")
         named = stored(named.join(open_buckets.select("bucket", "drawn"), "bucket"), f"open{turn}")
         centre = F.col("drawn").bitwiseXOR(F.pmod(F.xxhash64("bucket", F.lit(turn)), F.lit(1 << 40)))
-        stars = named.filter(F.col("size") > small_bucket).select(centre.alias("a"), F.col("doc_id").alias("b"))
+        large = named.filter(F.col("size") > small_bucket)
+        drawn = large.filter(F.col("doc_id") == centre).select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("g"))
+        stars = large.join(drawn, "bucket").filter("group <> g").select("a", F.col("doc_id").alias("b"))
         few = named.filter(F.col("size") <= small_bucket)
         across = (few.select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("g"))
                   .join(few.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("h")), "bucket").filter("a < b and g <> h").select("a", "b"))
