@@ -25,8 +25,11 @@ def day_of(ts: Column) -> Column:
 
 
 def whole_hours(start: Column, end: Column) -> Column:
-    """Whole hours from ``start`` to ``end``, truncated (rounded down for positive spans)."""
-    return F.timestamp_diff("HOUR", start, end)
+    """Whole hours from ``start`` to ``end``, truncated (rounded down for positive spans).
+
+    Subtracting zone-less timestamps gives an interval that no clock change can shift."""
+    span = end - start
+    return (F.extract(F.lit("DAY"), span) * 24 + F.extract(F.lit("HOUR"), span)).cast("long")
 
 
 def hours(n: int) -> Column:

@@ -39,14 +39,3 @@ select user_id, created_at, country, signup_channel from stg_users
 DIM_ASSET_SQL = """
 select asset_id, asset_type, region, installed_at, capacity_kw from stg_assets
 """
-
-DIM_TIME_SPINE_SQL = """
-with days as (
-    select date_day from fct_mrr_daily
-    union all select date_day from fct_usage_daily
-    union all select date_day from fct_asset_uptime_daily
-), bounds as (select min(date_day) as lo, max(date_day) as hi from days)
-select cast(d as date) as date_day
-from bounds, range(bounds.lo, bounds.hi + interval 1 day, interval 1 day) as t(d)
-where bounds.lo is not null
-"""

@@ -56,6 +56,28 @@ def mttr_by_cause_monthly(incidents: DataFrame) -> DataFrame:
                  F.sum("duration_hours").cast("long").alias("outage_hours")))
 
 
+def mtbf_by_asset_type_monthly(stg_telemetry: DataFrame, stg_assets: DataFrame) -> DataFrame:
+    """Mean time between failures: hours with a reading per outage that starts in the month.
+
+    Returns ``(asset_type, month_start, reported_hours, outage_count, mtbf_hours)`` for each
+    month with readings; readings of unknown assets are left out, and ``mtbf_hours`` is NULL
+    without an outage. Readings are reduced to one row per asset and hour before they are
+    joined, so an asset that reports every few seconds weighs no more than others.
+    """
+    month = lambda ts: F.trunc(F.to_date(ts), "month").alias("month_start")
+    hours_seen = (stg_telemetry.select("asset_id", hour_start(F.col("ts")).alias("hour")).distinct()
+                  .groupBy("asset_id", month(F.col("hour"))).agg(F.count(F.lit(1)).alias("reported_hours")))
+    outages = (detect_outages(stg_telemetry).groupBy("asset_id", month(F.col("start_ts")))
+               .agg(F.count(F.lit(1)).alias("outage_count")))
+    types = stg_assets.select("asset_id", "asset_type").dropDuplicates(["asset_id"])
+    return (hours_seen.join(outages, ["asset_id", "month_start"], "left").join(types, "asset_id")
+            .groupBy("asset_type", "month_start")
+            .agg(F.sum("reported_hours").alias("reported_hours"),
+                 F.coalesce(F.sum("outage_count"), F.lit(0)).alias("outage_count"))
+            .withColumn("mtbf_hours", F.when(F.col("outage_count") > 0,
+                                             F.col("reported_hours") / F.col("outage_count"))))
+
+
 def incident_reconciliation(stg_incidents: DataFrame, outages: DataFrame) -> DataFrame:
     """Match the incident log against outage runs derived from telemetry, on asset and start.
 

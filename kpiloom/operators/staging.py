@@ -92,47 +92,3 @@ def stg_incidents(incidents: DataFrame) -> DataFrame:
                 F.lower("severity").alias("severity"),
                 F.lower("cause").alias("cause"),
             ))
-
-
-# DuckDB statements of the staging models over the raw tables, used to cross-check them.
-STG_USERS_SQL = """
-select user_id, cast(created_at as timestamp) as created_at,
-       upper(country) as country, lower(signup_channel) as signup_channel
-from app_users
-"""
-
-STG_SUBSCRIPTIONS_SQL = """
-select subscription_id, user_id, lower(plan_id) as plan_id,
-       cast(start_date as date) as start_date, cast(end_date as date) as end_date,
-       lower(billing_period) as billing_period, cast(price_gbp as integer) as price_gbp
-from subscriptions
-"""
-
-STG_EVENTS_SQL = """
-select event_id, user_id, event_type, event_ts
-from (select event_id, user_id, nullif(trim(lower(event_type), ' '), '') as event_type, event_ts
-      from product_events)
-where event_id is not null and event_type is not null
-  and event_type not in ('none', 'nan', 'null')
-"""
-
-STG_ASSETS_SQL = """
-select asset_id, lower(asset_type) as asset_type, lower(region) as region,
-       cast(installed_at as date) as installed_at, cast(capacity_kw as integer) as capacity_kw
-from assets
-where asset_id is not null
-"""
-
-STG_TELEMETRY_SQL = """
-select asset_id, ts, lower(status) as status, cast(wind_speed_ms as double) as wind_speed_ms
-from telemetry
-where asset_id is not null and ts is not null
-"""
-
-STG_INCIDENTS_SQL = """
-select incident_id, asset_id, start_ts, end_ts, cast(duration_hours as integer) as duration_hours,
-       lower(severity) as severity, lower(cause) as cause
-from incidents
-where incident_id is not null and asset_id is not null
-  and start_ts is not null and end_ts is not null
-"""

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiloom.functions.dates import whole_hours
 from kpiloom.functions.dates import day_of, hour_start, hours, timestamp_literal
 
 # Default telemetry period: hourly readings from the first hour of 2025-01-01 to
@@ -124,7 +125,7 @@ def telemetry_coverage_daily(stg_assets: DataFrame, stg_telemetry: DataFrame,
     day_last = F.least(last, day_start + hours(23))
     expected = (assets.select("asset_id", days)
                 .select("asset_id", "date_day",
-                        (F.timestamp_diff("HOUR", day_first, day_last) + 1).alias("expected_hours")))
+                        (whole_hours(day_first, day_last) + 1).alias("expected_hours")))
 
     hour = hour_start(F.col("ts"))
     reported = (stg_telemetry

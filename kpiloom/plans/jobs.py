@@ -7,7 +7,10 @@ defaults; call the operators directly for other values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiloom.operators import (dashboards, incidents, metrics, quality, revenue, uptime,
                                usage)
@@ -139,8 +142,19 @@ def kpi_daily_spine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def query_metric(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Monthly revenue metric by calendar month, through the generic metric entry point."""
-    return metrics.query_metric(_wh(spark, raw_dir), "mrr_gbp", grain="month")
+    """All three named metrics by month through the generic metric entry point, uptime also by
+    asset: (metric, period_start, entity, value)."""
+    wh = _wh(spark, raw_dir)
+    asked = [("mrr_gbp", None), ("dau", None), ("uptime_pct", None), ("uptime_pct", "asset")]
+    return reduce(DataFrame.unionByName, (_long_metric(wh, name, by) for name, by in asked))
+
+
+def _long_metric(wh: Warehouse, name: str, by: str | None) -> DataFrame:
+    found = metrics.query_metric(wh, name, grain="month", group_by=(by,) if by else ())
+    period = next(c for c in found.columns if c not in (name, by))
+    return found.select(F.lit(name).alias("metric"), F.col(period).alias("period_start"),
+                        (F.col(by) if by else F.lit(None)).cast("string").alias("entity"),
+                        F.col(name).cast("double").alias("value"))
 
 
 def approx_dau(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -234,6 +248,11 @@ def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.quality_report(_wh(spark, raw_dir).materialize().models())
 
 
+def mtbf_by_asset_type_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return incidents.mtbf_by_asset_type_monthly(wh["stg_telemetry"], wh["stg_assets"])
+
+
 # Table operations ------------------------------------------------------------------------
 
 def detect_outages(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -294,8 +313,9 @@ def attach_region_baseline(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Each run writes below its own new folder inside the cluster's shared checkpoint folder.
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Full refresh of all 19 models into a fresh folder, gated by the check suite."""
-    return warehouse.build_warehouse(spark, raw_dir, run_folder(spark, "build_warehouse"))
+    """Full refresh of all 19 models into a fresh folder, each checked by the suite."""
+    status = warehouse.build_warehouse(spark, raw_dir, run_folder(spark, "build_warehouse"))
+    return status.select("model", "status", "row_count", "failed_checks")
 
 
 def scheduled_daily_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -360,9 +380,7 @@ def stream_dau(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def incremental_usage_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Merge the landed product events as one load, then merge the same load again (a
-    rerun, which must change nothing), and return the fact."""
+    """Merge the landed product events as one load and return the fact."""
     table = run_folder(spark, "incremental_usage_daily") + "/table"
     events = RawTables(spark, raw_dir)["product_events"]
-    facts.merge_usage_load(spark, table, events, load_id=1)
     return facts.merge_usage_load(spark, table, events, load_id=1)

@@ -16,21 +16,12 @@ from kpiloom.streaming import facts
 
 # name -> (statement, models it reads)
 STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
-    "stg_users": (staging.STG_USERS_SQL, ()),
-    "stg_subscriptions": (staging.STG_SUBSCRIPTIONS_SQL, ()),
-    "stg_events": (staging.STG_EVENTS_SQL, ()),
-    "stg_assets": (staging.STG_ASSETS_SQL, ()),
-    "stg_telemetry": (staging.STG_TELEMETRY_SQL, ()),
-    "stg_incidents": (staging.STG_INCIDENTS_SQL, ()),
     "dim_user": (dimensions.DIM_USER_SQL, ("stg_users",)),
     "dim_asset": (dimensions.DIM_ASSET_SQL, ("stg_assets",)),
     "fct_asset_uptime_hourly": (uptime.FCT_ASSET_UPTIME_HOURLY_SQL, ("stg_telemetry",)),
     "fct_asset_uptime_daily": (uptime.FCT_ASSET_UPTIME_DAILY_SQL, ("fct_asset_uptime_hourly",)),
     "fct_incidents": (incidents.FCT_INCIDENTS_SQL, ("stg_incidents",)),
     "fct_usage_daily": (usage.FCT_USAGE_DAILY_SQL, ("stg_events",)),
-    "fct_mrr_daily": (revenue.FCT_MRR_DAILY_SQL, ("stg_subscriptions",)),
-    "dim_time_spine": (dimensions.DIM_TIME_SPINE_SQL,
-                       ("fct_mrr_daily", "fct_usage_daily", "fct_asset_uptime_daily")),
     "mart_uptime_region_daily": (uptime.MART_UPTIME_REGION_DAILY_SQL,
                                  ("fct_asset_uptime_daily", "dim_asset")),
     "mart_worst_assets_daily": (uptime.MART_WORST_ASSETS_DAILY_SQL,
@@ -75,7 +66,6 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
     "attach_region_baseline": (uptime.ATTACH_REGION_BASELINE_SQL,
                                ("stg_telemetry", "stg_assets")),
     "stream_dau": (facts.STREAM_DAU_SQL, ("stg_events",)),
-    "revenue_by_plan_monthly": (revenue.REVENUE_BY_PLAN_MONTHLY_SQL, ("stg_subscriptions",)),
     "mttr_by_cause_monthly": (incidents.MTTR_BY_CAUSE_MONTHLY_SQL, ("fct_incidents",)),
     "churned_mrr_daily": (revenue.CHURNED_MRR_DAILY_SQL, ("stg_subscriptions",)),
     "incident_reconciliation": (incidents.INCIDENT_RECONCILIATION_SQL,
@@ -97,9 +87,16 @@ SAME_RESULT_AS = {
 }
 
 
+def needed_models(name: str) -> set[str]:
+    """Models without a statement that ``name`` reads; they must exist as views."""
+    name = SAME_RESULT_AS.get(name, name)
+    deps = STATEMENTS[name][1]
+    return {d for d in deps if d not in STATEMENTS}.union(*(needed_models(d) for d in deps if d in STATEMENTS))
+
+
 def _ordered(name: str, seen: list[str]) -> list[str]:
     for dep in STATEMENTS[name][1]:
-        if dep not in seen:
+        if dep not in seen and dep in STATEMENTS:
             _ordered(dep, seen)
     if name not in seen:
         seen.append(name)
@@ -107,7 +104,7 @@ def _ordered(name: str, seen: list[str]) -> list[str]:
 
 
 def statement_sql(name: str) -> str:
-    """One self-contained DuckDB statement computing ``name`` from the raw tables."""
+    """One DuckDB statement computing ``name`` from the raw tables and ``needed_models``."""
     name = SAME_RESULT_AS.get(name, name)
     chain = _ordered(name, [])
     ctes = ",\n".join(f"{n} as (\n{STATEMENTS[n][0].strip()}\n)" for n in chain[:-1])

@@ -13,13 +13,14 @@ import time
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiloom.operators import dashboards, incidents, quality, revenue
 from kpiloom.plans.models import (CORE_MODELS, DEPENDENCIES, MART_MODELS, MODELS,
-                                  STAGING_MODELS, VIEW_MODELS, Warehouse)
+                                  STAGING_MODELS, STORED_MODELS, VIEW_MODELS, Warehouse)
 from kpiloom.sources.raw import write_table
 from kpiloom.sources.schemas import WAREHOUSE_INPUTS
 from kpiloom.sources.snapshots import SnapshotTable
@@ -31,9 +32,13 @@ BUILD_STATUS_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("checks_run", T.LongType()),
-    T.StructField("failed_checks", T.StringType()),
+    T.StructField("failed_checks", T.LongType()),
+    T.StructField("violations", T.StringType()),
 ])
 
+# Checks that only a faulty model fails; everything else can come from the raw values.
+KEY_CHECKS = ("unique", "unique_grain")
+
 LAYER_OF = {**{m: "staging" for m in STAGING_MODELS}, **{m: "core" for m in CORE_MODELS},
             **{m: "marts" for m in MART_MODELS}}
 
@@ -41,49 +46,60 @@ LAYER_OF = {**{m: "staging" for m in STAGING_MODELS}, **{m: "core" for m in CORE
 def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str,
                     as_of: dt.date | str | None = None,
                     suite: list[quality.Check] | None = None,
-                    skip_dependants_on_failure: bool = True,
                     views: tuple[str, ...] = VIEW_MODELS) -> DataFrame:
-    """Full refresh of the 19 models, layer by layer, each gated by its checks.
+    """Full refresh of the 19 models, layer by layer, each checked before its dependants.
 
     Models that aggregate, join or window are computed from the upstream models, written to
     ``<out_dir>/<model>`` (replacing the previous table) and read back, so everything
     downstream builds on the stored rows. Models in ``views`` only select and filter one
     input; like database views they are not copied but checked and used lazily (pass
-    ``views=()`` to store every model). A model whose checks fail keeps its table but has
-    status ``fail``; unless ``skip_dependants_on_failure`` is False, every model downstream
-    of a failed or skipped one is ``skipped``. Returns one row per model:
-    ``(model, layer, kind, status, row_count, checks_run, failed_checks)``.
+    ``views=()`` to store every model).
+
+    A model is ``built`` even if checks find violations, since most come from the raw values.
+    It is ``failed``, and its dependants are ``skipped``, if it cannot be computed, if a stored
+    model has a fraction out of range, or if it repeats its key although nothing upstream
+    repeats one. Returns one row per model: ``(model, layer, kind, status, row_count,
+    checks_run, failed_checks, violations)``; ``violations`` names each failed check.
     """
     suite = quality.default_suite() if suite is None else suite
     wh = Warehouse.from_folder(spark, raw_dir, as_of)
     status: dict[str, str] = {}
+    repeats: dict[str, bool] = {}
     rows = []
     for model in MODELS:
         kind = "view" if model in views else "table"
         upstream = [d for d in DEPENDENCIES[model] if d in status]
-        if skip_dependants_on_failure and any(status[d] != "pass" for d in upstream):
+        repeats[model] = any(repeats[d] for d in upstream)
+        if any(status[d] != "built" for d in upstream):
             status[model] = "skipped"
-            rows.append((model, LAYER_OF[model], kind, "skipped", None, 0, None))
+            rows.append((model, LAYER_OF[model], kind, "skipped", None, 0, 0, None))
             continue
-        if kind == "table":
-            path = f"{out_dir.rstrip('/')}/{model}"
-            write_table(wh[model], path)
-            wh.pin(model, spark.read.parquet(path))
-        table = wh[model]
         checks = [c for c in suite if c.model == model]
-        report = quality.quality_report(wh.models([model] + [c.parent for c in checks
-                                                             if c.parent]), checks)
-        # The row count travels with the failed checks, so each model costs one job.
-        size = table.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(model).alias("model"), F.lit("row_count").alias("check"),
-            F.lit("").alias("columns"), "failures", F.lit(False).alias("passed"))
-        found = report.filter(~F.col("passed")).unionByName(size).collect()
+        try:
+            if kind == "table":
+                path = f"{out_dir.rstrip('/')}/{model}"
+                write_table(wh[model], path)
+                wh.pin(model, spark.read.parquet(path))
+            report = quality.quality_report(wh.models([model] + [c.parent for c in checks
+                                                                 if c.parent]), checks)
+            # The row count travels with the failed checks, so each model costs one job.
+            size = wh[model].agg(F.count(F.lit(1)).alias("failures")).select(
+                F.lit(model).alias("model"), F.lit("row_count").alias("check"),
+                F.lit("").alias("columns"), "failures", F.lit(False).alias("passed"))
+            found = report.filter(~F.col("passed")).unionByName(size).collect()
+        except PySparkException as error:
+            status[model] = "failed"
+            rows.append((model, LAYER_OF[model], kind, "failed", None, 0, 0, str(error)[:500]))
+            continue
         row_count = next(r["failures"] for r in found if r["check"] == "row_count")
-        failed = [f"{r['check']}({r['columns']})={r['failures']}"
-                  for r in found if r["check"] != "row_count"]
-        status[model] = "fail" if failed else "pass"
-        rows.append((model, LAYER_OF[model], kind, status[model], row_count, len(checks),
-                     "; ".join(failed) or None))
+        failed = [r for r in found if r["check"] != "row_count"]
+        repeated = any(r["check"] in KEY_CHECKS for r in failed)
+        faulty = model in STORED_MODELS and (
+            repeated and not repeats[model] or any(r["check"] == "range" for r in failed))
+        repeats[model] |= repeated
+        status[model] = "failed" if faulty else "built"
+        rows.append((model, LAYER_OF[model], kind, status[model], row_count, len(checks), len(failed),
+                     "; ".join(f"{r['check']}({r['columns']})={r['failures']}" for r in failed) or None))
     return spark.createDataFrame(rows, BUILD_STATUS_SCHEMA)
 
 
@@ -175,7 +191,8 @@ def scheduled_daily_refresh(spark: SparkSession, raw_dir: str, out_root: str,
                             now: dt.datetime | None = None, retries: int = 1,
                             retry_delay_s: float = 120.0,
                             build: Callable[..., DataFrame] = build_warehouse) -> DataFrame:
-    """One daily 06:00 UTC run of the full refresh, retried once after two minutes.
+    """One daily 06:00 UTC run of the full refresh, retried once after two minutes if it stops
+    or a model fails.
 
     The run writes to ``<out_root>/run_date=<YYYY-MM-DD>``; rerunning the same day replaces
     that folder. Returns the build status with ``run_date`` and ``attempt`` columns.
@@ -186,7 +203,11 @@ def scheduled_daily_refresh(spark: SparkSession, raw_dir: str, out_root: str,
     for attempt in range(1, retries + 2):
         try:
             status = build(spark, raw_dir, out_dir, as_of=run_date)
-            status = spark.createDataFrame(status.collect(), status.schema)
+            rows = status.collect()
+            if attempt <= retries and any(r["status"] == "failed" for r in rows):
+                time.sleep(retry_delay_s)
+                continue
+            status = spark.createDataFrame(rows, status.schema)
             return status.select(F.lit(run_date).alias("run_date"),
                                  F.lit(attempt).alias("attempt"), "*")
         except Exception:

@@ -71,7 +71,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     The output committer publishes files only when the job succeeds, and lost executors just
     rerun their tasks, so a rerun after a failure leaves the same table.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

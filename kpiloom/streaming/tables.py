@@ -10,9 +10,10 @@ table's current contents are a view over the batches:
 - ``read_latest``: per key, the rows written by the newest batch that touched the key.
 
 ``compact_sum`` and ``compact_latest`` fold all batches so far into one snapshot (a
-``SnapshotTable`` next to the log, which records the last folded batch). Later reads take
-the snapshot plus only the newer batches; older batch folders are skipped by partition
-pruning on ``batch``, so reads stay proportional to the table, not to its history.
+``SnapshotTable`` next to the log, which records every folded batch). Later reads take the
+snapshot plus the batches it does not hold, also when those are older; folded batch folders are
+skipped by partition pruning on ``batch``, so reads stay proportional to the table, not to its
+history.
 """
 
 from __future__ import annotations
@@ -67,31 +68,29 @@ class BatchLogTable:
     def _snapshot(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.path}.compacted")
 
-    def _folded(self) -> tuple[DataFrame | None, int | None]:
-        """The compacted snapshot (if any) and the last batch it holds."""
+    def _folded(self) -> tuple[DataFrame | None, list[int]]:
+        """The compacted snapshot (if any) and the batches it holds. Their ids are rows of
+        the snapshot, so both are published together."""
         snapshot = self._snapshot()
         if not snapshot.exists():
-            return None, None
-        base = snapshot.read()
-        return base, base.agg(F.max("batch")).first()[0]
-
-    def batches(self, after: int | None = None) -> DataFrame | None:
-        """The stored batches (all of them, or those after batch ``after``)."""
-        log = self._log()
-        if log is None or after is None:
-            return log
-        return log.filter(F.col("batch") > after)
-
-    def rows(self, through: int | None = None) -> DataFrame | None:
-        """Everything stored so far (optionally up to batch ``through``): the compacted
-        snapshot plus the batches written after it."""
+            return None, []
+        rows = snapshot.read()
+        ids = [r["batch"] for r in rows.filter("names_batch").select("batch").collect()]
+        return rows.filter("not names_batch").drop("names_batch"), ids
+
+    def batches(self) -> DataFrame | None:
+        """All stored batches."""
+        return self._log()
+
+    def rows(self) -> DataFrame | None:
+        """Everything stored so far: the compacted snapshot plus the batches it does not hold,
+        whatever their order of arrival."""
         base, folded = self._folded()
-        newer = self.batches(after=folded)
-        if newer is not None and through is not None:
-            newer = newer.filter(F.col("batch") <= through)
+        log = self._log()
+        fresh = log if log is None or not folded else log.filter(~F.col("batch").isin(folded))
         if base is None:
-            return newer
-        return base if newer is None else base.unionByName(newer)
+            return fresh
+        return base if fresh is None else base.unionByName(fresh)
 
     def read_sum(self, measures: Sequence[str], schema: str | None = None) -> DataFrame:
         """One row per key with each measure summed over all batches."""
@@ -111,23 +110,24 @@ class BatchLogTable:
         latest = rows.join(newest, self.keys + ["batch"], "left_semi")
         return latest.select(*(columns or [c for c in rows.columns if c != "batch"]))
 
-    def _last_batch(self) -> int | None:
+    def _fold(self, merge: Callable[[DataFrame, int], DataFrame]) -> None:
+        """Publish the merged rows of all batches stored so far, and which batches they are."""
         log = self._log()
-        return None if log is None else log.agg(F.max("batch")).first()[0]
+        if log is None:
+            return
+        _, folded = self._folded()
+        ids = sorted({r["batch"] for r in log.select("batch").distinct().collect()} | set(folded))
+        merged = merge(self.rows().filter(F.col("batch").isin(ids)), ids[-1]).withColumn("names_batch", F.lit(False))
+        names = self.spark.createDataFrame([(i,) for i in ids], "batch long").select(
+            F.col("batch").cast(merged.schema["batch"].dataType).alias("batch"), F.lit(True).alias("names_batch"))
+        self._snapshot().write(merged.unionByName(names, allowMissingColumns=True))
 
     def compact(self, merge: Mapping[str, Callable[[str], Column]]) -> None:
         """Fold all batches so far into one row per key, merging each listed column with
         its aggregate (``F.sum`` for counts, ``F.min``/``F.max`` for bounds); with no
         columns the keys are just deduplicated."""
-        through = self._last_batch()
-        if through is None:
-            return
-        groups = self.rows(through).groupBy(*self.keys)
-        folded = (groups.agg(*[fn(c).alias(c) for c, fn in merge.items()]) if merge
-                  else groups.count().drop("count"))
-        # Every folded row carries the last folded batch, so the snapshot records how far
-        # it reaches.
-        self._snapshot().write(folded.withColumn("batch", F.lit(through)))
+        self._fold(lambda rows, last: rows.groupBy(*self.keys).agg(
+            *[fn(c).alias(c) for c, fn in merge.items()], F.lit(last).alias("batch")))
 
     def compact_sum(self, measures: Sequence[str]) -> None:
         """Fold all batches so far into one summed row per key."""
@@ -135,10 +135,7 @@ class BatchLogTable:
 
     def compact_latest(self) -> None:
         """Fold all batches so far into the newest rows per key."""
-        through = self._last_batch()
-        if through is None:
-            return
-        rows = self.rows(through)
-        newest = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-        folded = rows.join(newest, self.keys + ["batch"], "left_semi")
-        self._snapshot().write(folded.withColumn("batch", F.lit(through)))
+        def newest(rows: DataFrame, _: int) -> DataFrame:
+            last = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+            return rows.join(last, self.keys + ["batch"], "left_semi")
+        self._fold(newest)

@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+
 from conftest import day, raw_tables, ts
 
 from kpiloom.operators import incidents, metrics
@@ -177,3 +179,28 @@ def test_end_of_month_revenue_skips_a_last_day_without_prices(spark):
     row = revenue.mart_revenue_summary_monthly(daily).collect()[0]
     assert (row.avg_mrr_gbp, row.end_of_month_mrr_gbp) == (11.0, 12.0)
     assert (row.avg_paying_users, row.end_of_month_paying_users) == (2.0, 3)
+
+
+def test_outage_hours_ignore_clock_changes(spark):
+    readings = [dict(asset_id="A1", ts=ts(3, 30, h), status="down", wind_speed_ms=1.0) for h in range(1, 5)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+        runs = incidents.detect_outages(Warehouse(raw_tables(spark, telemetry=readings))["stg_telemetry"])
+        run, = runs.select("duration_hours", F.col("start_ts").cast("string"), F.col("end_ts").cast("string")).collect()
+        span = dt.datetime.fromisoformat(run.end_ts) - dt.datetime.fromisoformat(run.start_ts)
+        assert run.duration_hours * 3600 == span.total_seconds()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_mean_time_between_failures(spark):
+    assets = [dict(asset_id=a, asset_type=t, region="channel", capacity_kw=5000)
+              for a, t in (("A1", "turbine"), ("A2", "turbine"), ("A3", "met_station"))]
+    down = {("A1", 3), ("A1", 4), ("A1", 7)}
+    readings = [dict(asset_id=a, ts=ts(1, 5, h, m), status="down" if (a, h) in down else "up", wind_speed_ms=1.0)
+                for a in ("A1", "A2", "A3", "A9") for h in range(10) for m in ((0, 30) if a == "A2" else (0,))]
+    wh = Warehouse(raw_tables(spark, assets=assets, telemetry=readings))
+    rows = incidents.mtbf_by_asset_type_monthly(wh["stg_telemetry"], wh["stg_assets"]).collect()
+    assert sorted((r.asset_type, r.reported_hours, r.outage_count, r.mtbf_hours) for r in rows) == [
+        ("met_station", 10, 0, None), ("turbine", 20, 2, 10.0)]

@@ -8,7 +8,8 @@ import duckdb
 import pytest
 
 from kpiloom.plans import jobs
-from kpiloom.plans.statements import SAME_RESULT_AS, STATEMENTS, statement_sql
+from kpiloom.plans.models import Warehouse
+from kpiloom.plans.statements import SAME_RESULT_AS, STATEMENTS, needed_models, statement_sql
 from kpiloom.sources.schemas import RAW_SCHEMAS
 
 NAMES = [n for n in list(STATEMENTS) + list(SAME_RESULT_AS) if hasattr(jobs, n)]
@@ -34,11 +35,16 @@ def folder(request, data_root):
 
 
 @pytest.fixture(scope="module")
-def duck(folder):
+def duck(spark, folder, tmp_path_factory):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for table in RAW_SCHEMAS:
         con.execute(f"create view {table} as select * from read_parquet('{folder}/{table}.parquet')")
+    # Models that worked rows and day-by-day loops test elsewhere are taken as they are.
+    built, out = Warehouse.from_folder(spark, folder), tmp_path_factory.mktemp("models")
+    for model in sorted(set().union(*map(needed_models, NAMES))):
+        built[model].write.parquet(f"{out}/{model}")
+        con.execute(f"create view {model} as select * from read_parquet('{out}/{model}/*.parquet')")
     return con
 
 

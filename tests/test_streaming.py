@@ -142,3 +142,17 @@ def test_stream_reads_a_landing_folder_of_part_files(spark, small, batch_wh, tmp
                                    str(tmp_path / "checkpoint"), files_per_batch=1,
                                    pattern="*.parquet")
     assert _sorted(got) == _sorted(batch_wh["fct_usage_daily"])
+
+
+def test_late_load_after_compaction_is_kept(spark, tmp_path):
+    log = BatchLogTable(spark, str(tmp_path / "log"), ["k"])
+    load = lambda i, *rows: log.write_batch(spark.createDataFrame(rows, "k string, n long"), i)
+    read = lambda: sorted(tuple(r) for r in log.read_sum(["n"]).collect())
+    load(1, ("a", 1))
+    load(3, ("a", 10), ("b", 5))
+    log.compact_sum(["n"])
+    load(2, ("a", 100), ("c", 7))
+    assert read() == [("a", 111), ("b", 5), ("c", 7)]
+    load(3, ("a", 10), ("b", 5))  # a rerun of a folded load changes nothing
+    log.compact_sum(["n"])
+    assert read() == [("a", 111), ("b", 5), ("c", 7)]

@@ -7,7 +7,9 @@ import pytest
 from conftest import day, raw_tables, ts
 
 from kpiloom.operators import revenue
+from kpiloom.operators import quality
 from kpiloom.plans import warehouse
+from kpiloom.sources.raw import write_table
 from kpiloom.plans.models import MODELS, Warehouse
 from kpiloom.sources.raw import SchemaMismatch, conform, read_raw
 from test_checks import _clean_warehouse
@@ -29,12 +31,12 @@ def clean_dir(spark, tmp_path):
 def test_clean_build_passes_every_model(spark, clean_dir, tmp_path):
     status = warehouse.build_warehouse(spark, clean_dir, str(tmp_path / "out")).collect()
     assert [r.model for r in status] == list(MODELS)
-    assert {r.status for r in status} == {"pass"}
+    assert {(r.status, r.failed_checks) for r in status} == {("built", 0)}
     assert sum(r.checks_run for r in status) == 122
     assert spark.read.parquet(str(tmp_path / "out" / "fct_mrr_daily")).count() == 3
 
 
-def test_failed_check_skips_dependants(spark, tmp_path):
+def test_dirty_rows_are_reported_and_block_nothing(spark, tmp_path):
     raw = _clean_warehouse(spark)
     # A made-up signup channel outside the accepted list.
     bad_users = raw["app_users"].unionByName(spark.createDataFrame(
@@ -42,12 +44,28 @@ def test_failed_check_skips_dependants(spark, tmp_path):
     raw._frames["app_users"] = bad_users
     folder = str(tmp_path / "raw")
     _write_raw(spark, raw, folder)
+    suite = [quality.Check("stg_users", "accepted_values", ("signup_channel",), values=quality.SIGNUP_CHANNELS)]
+    rows = warehouse.build_warehouse(spark, folder, str(tmp_path / "out"), suite=suite).collect()
+    assert {r.status for r in rows} == {"built"}
+    users = next(r for r in rows if r.model == "stg_users")
+    assert users.failed_checks == 1 and users.violations == "accepted_values(signup_channel)=1"
+
+
+def test_faulty_model_skips_dependants(spark, clean_dir, tmp_path):
+    # A range that no uptime fraction can meet stands in for a faulty daily uptime model.
+    suite = [quality.Check("fct_asset_uptime_daily", "range", ("uptime_pct",), lo=2, hi=3)]
     status = {r.model: r.status for r in
-              warehouse.build_warehouse(spark, folder, str(tmp_path / "out")).collect()}
-    assert status["stg_users"] == "fail"
-    assert status["dim_user"] == "skipped"
-    assert status["mart_retention_cohorts"] == "skipped"
-    assert status["fct_mrr_daily"] == "pass"
+              warehouse.build_warehouse(spark, clean_dir, str(tmp_path / "out"), suite=suite).collect()}
+    assert status["fct_asset_uptime_daily"] == "failed"
+    assert status["mart_uptime_region_daily"] == status["dim_time_spine"] == "skipped"
+    assert status["fct_mrr_daily"] == status["mart_retention_cohorts"] == "built"
+
+
+def test_partitioned_replace_leaves_no_old_partition(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_table(spark.createDataFrame([(1, "a"), (2, "b")], "n int, p string"), path, ["p"])
+    write_table(spark.createDataFrame([(3, "b")], "n int, p string"), path, ["p"])
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, "b")]
 
 
 def test_rerun_gives_identical_tables(spark, clean_dir, tmp_path):
