@@ -333,11 +333,14 @@ def derive_incidents(spark: SparkSession, raw_dir: str) -> DataFrame:
         spark, raw_dir, run_folder(spark, "derive_incidents") + "/incidents")
 
 
-def subscription_history_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Seed the history with the staged subscriptions and merge all pending plan changes."""
+def subscription_history_merge(spark: SparkSession, raw_dir: str,
+                               state_dir: str | None = None) -> DataFrame:
+    """Merge new subscriptions and all pending plan changes into the history in ``state_dir``,
+    or into a new one."""
     wh = _wh(spark, raw_dir)
+    base = state_dir.rstrip("/") if state_dir else run_folder(spark, "subscription_history")
     history, _ = warehouse.merge_plan_changes(
-        spark, run_folder(spark, "subscription_history") + "/history", wh.raw["plan_changes"],
+        spark, f"{base}/history", wh.raw["plan_changes"],
         wh.raw["plans"], initial=wh["stg_subscriptions"])
     return history
 
@@ -352,31 +355,32 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Streams and incremental loads -----------------------------------------------------------
-# The raw folder is read as a landing folder; each run starts from a new checkpoint.
+# The raw folder is read as a landing folder. With a ``state_dir`` a stream keeps its table and
+# checkpoint there and goes on where the last run stopped; without one it starts anew.
 
-def _stream(job, name: str, spark: SparkSession, raw_dir: str) -> DataFrame:
-    base = run_folder(spark, name)
+def _stream(job, name: str, spark: SparkSession, raw_dir: str, state_dir: str | None) -> DataFrame:
+    base = f"{state_dir.rstrip('/')}/{name}" if state_dir else run_folder(spark, name)
     return job(spark, raw_dir, f"{base}/table", f"{base}/checkpoint")
 
 
-def stream_usage_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _stream(facts.stream_usage_daily, "stream_usage_daily", spark, raw_dir)
+def stream_usage_daily(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _stream(facts.stream_usage_daily, "stream_usage_daily", spark, raw_dir, state_dir)
 
 
-def stream_asset_uptime_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _stream(facts.stream_asset_uptime_daily, "stream_asset_uptime_daily", spark, raw_dir)
+def stream_asset_uptime_daily(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _stream(facts.stream_asset_uptime_daily, "stream_asset_uptime_daily", spark, raw_dir, state_dir)
 
 
-def stream_outage_detection(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _stream(facts.stream_outage_detection, "stream_outage_detection", spark, raw_dir)
+def stream_outage_detection(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _stream(facts.stream_outage_detection, "stream_outage_detection", spark, raw_dir, state_dir)
 
 
-def stream_event_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _stream(facts.stream_event_quarantine, "stream_event_quarantine", spark, raw_dir)
+def stream_event_quarantine(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _stream(facts.stream_event_quarantine, "stream_event_quarantine", spark, raw_dir, state_dir)
 
 
-def stream_dau(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _stream(facts.stream_dau, "stream_dau", spark, raw_dir)
+def stream_dau(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _stream(facts.stream_dau, "stream_dau", spark, raw_dir, state_dir)
 
 
 def incremental_usage_daily(spark: SparkSession, raw_dir: str) -> DataFrame:

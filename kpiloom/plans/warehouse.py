@@ -152,29 +152,51 @@ def merge_plan_changes(spark: SparkSession, history_path: str, plan_changes: Dat
                        initial: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert plan changes into the subscription history table, keyed by subscription id.
 
-    The history is a snapshot table whose first version is the seed (``initial``, needed
-    only when the table does not exist yet). Every merge adds its changes to the set of
-    applied changes (kept as ``<history_path>.applied``; a change id seen again replaces its
-    earlier version) and rebuilds the history from the seed and all applied changes, so a
-    subscription changed in several merges gets one consistent chain of periods, and
-    applying the same changes again leaves the table unchanged. Changes that name no
-    subscription are written to ``<history_path>.rejected`` (replacing the previous list).
+    ``initial`` holds staged subscriptions; it is needed when the table does not exist yet, and
+    later adds the subscriptions that are not known so far. The subscriptions as they were
+    before any change are kept in ``<history_path>.subscriptions`` and all changes in
+    ``<history_path>.applied`` (a change id seen again replaces its earlier version). Only the
+    periods of subscriptions that are new or named by a change of this merge are computed
+    again; all others are carried over. Merging the same changes again leaves the table
+    unchanged. Changes that name no subscription are written to ``<history_path>.rejected``
+    (replacing the previous list) and apply once their subscription arrives.
     Returns ``(history, rejected)``.
     """
-    history = SnapshotTable(spark, history_path)
-    if not history.exists():
-        if initial is None:
-            raise FileNotFoundError(f"no subscription history at {history_path}")
-        history.write(initial)
-    seed = history.read(version=1)
-    applied_table = SnapshotTable(spark, f"{history_path.rstrip('/')}.applied")
-    incoming = plan_changes.select("change_id", "subscription_id", "new_plan_id", "change_date")
-    if applied_table.exists():
-        earlier = applied_table.read().join(incoming.select("change_id"), "change_id", "left_anti")
-        incoming = earlier.unionByName(incoming)
-    applied_table.write(incoming)
-    closed, opened, rejected = revenue.plan_change_rows(seed, applied_table.read(), plans)
-    history.write(closed.unionByName(opened))
+    base = history_path.rstrip("/")
+    history, known, applied = (SnapshotTable(spark, base + end) for end in ("", ".subscriptions", ".applied"))
+    changes = plan_changes.select("change_id", "subscription_id", "new_plan_id", "change_date")
+    touched = changes.select("subscription_id")
+    first = not history.exists()
+    if first and initial is None:
+        raise FileNotFoundError(f"no subscription history at {history_path}")
+    if applied.exists():
+        earlier = applied.read()
+        touched = touched.unionByName(earlier.join(changes, "change_id", "left_semi").select("subscription_id"))
+        changes = changes.unionByName(earlier.join(changes, "change_id", "left_anti"))
+    if not first and not known.exists():
+        known.write(history.read(version=1))
+    if initial is not None:
+        if not first:
+            added = initial.join(history.read(), "subscription_id", "left_anti")
+            touched = touched.unionByName(added.select("subscription_id"))
+        earlier = known.read() if known.exists() else initial.limit(0)
+        known.write(earlier.unionByName(initial.join(earlier, "subscription_id", "left_anti")))
+    applied.write(changes)
+    subscriptions, changes = known.read(), applied.read()
+    if first:
+        closed, opened, _ = revenue.plan_change_rows(subscriptions, changes, plans)
+        history.write(closed.unionByName(opened))
+    else:
+        touched = touched.distinct()
+        affected = changes.join(touched, "subscription_id", "left_semi")
+        closed, opened, _ = revenue.plan_change_rows(
+            subscriptions.join(touched, "subscription_id", "left_semi"), affected, plans)
+        replaced = touched.unionByName(affected.select(F.col("change_id").alias("subscription_id")))
+        kept = history.read().join(replaced, "subscription_id", "left_anti")
+        history.write(kept.unionByName(closed).unionByName(opened))
+    rejected = (changes.join(subscriptions, "subscription_id", "left_anti")
+                .select("change_id", "subscription_id", F.lower("new_plan_id").alias("plan_id"),
+                        F.to_date("change_date").alias("change_day")))
     rejected_path = f"{history_path.rstrip('/')}.rejected"
     write_table(rejected, rejected_path)
     return history.read(), spark.read.parquet(rejected_path)

@@ -12,8 +12,11 @@ into a snapshot after every n-th batch, so reads stay proportional to the table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kpiloom.functions.dates import day_of
 from kpiloom.functions.text import clean_event_type, is_usable_type
@@ -22,17 +25,28 @@ from kpiloom.streaming.tables import BatchLogTable, read_stream
 
 USAGE_KEYS = ("user_id", "date_day")
 USAGE_MEASURES = ("event_count", "create_alert_count", "export_report_count")
+UPTIME_SCHEMA = "asset_id string, date_day date, total_hours bigint, downtime_hours bigint, batch bigint"
+DAU_SCHEMA = "date_day date, dau bigint, batch bigint"
+OUTAGE_SCHEMA = ("asset_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, duration_hours bigint, "
+                 "batch bigint")
+QUARANTINE_SCHEMA = ("event_id string, user_id string, event_type string, event_ts timestamp_ntz, "
+                     "reason string, batch bigint")
 USAGE_SCHEMA = ("user_id string, date_day date, event_count bigint, create_alert_count bigint, "
                 "export_report_count bigint, batch bigint")
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, trigger: dict | None) -> None:
+def _run(stream: DataFrame, sink, checkpoint: str, trigger: dict | None,
+         read: Callable[[], DataFrame]) -> DataFrame | StreamingQuery:
+    """Start the stream. One that stops by itself is awaited, and ``read`` gives its table; one
+    that keeps running is returned, for the caller to watch and stop."""
     query = (stream.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"availableNow": True}))
              .start())
     if trigger is None or trigger.get("availableNow"):
         query.awaitTermination()
+        return read()
+    return query
 
 
 def _due(batch_id: int, every: int | None) -> bool:
@@ -60,11 +74,12 @@ def read_usage_daily(spark: SparkSession, table_path: str) -> DataFrame:
 def stream_usage_daily(spark: SparkSession, source_folder: str, table_path: str,
                        checkpoint: str, files_per_batch: int | None = None,
                        trigger: dict | None = None, pattern: str | None = None,
-                       compact_every: int | None = None) -> DataFrame:
+                       compact_every: int | None = None) -> DataFrame | StreamingQuery:
     """Maintain the daily usage fact from product-event files landing in ``source_folder``.
 
     With the default trigger the stream processes what has landed and stops; pass e.g.
-    ``{"processingTime": "1 minute"}`` to keep it running. Returns the current fact.
+    ``{"processingTime": "1 minute"}`` to keep it running. Returns the current fact, or the
+    running query; ``read_usage_daily`` reads the fact at any time.
     """
     table = BatchLogTable(spark, table_path, USAGE_KEYS)
 
@@ -75,8 +90,7 @@ def stream_usage_daily(spark: SparkSession, source_folder: str, table_path: str,
 
     events = staging.stg_events(read_stream(spark, source_folder, "product_events",
                                             files_per_batch, pattern))
-    _run(events, sink, checkpoint, trigger)
-    return read_usage_daily(spark, table_path)
+    return _run(events, sink, checkpoint, trigger, lambda: read_usage_daily(spark, table_path))
 
 
 def merge_usage_load(spark: SparkSession, table_path: str, product_events: DataFrame,
@@ -104,7 +118,7 @@ def uptime_counts(stg_telemetry: DataFrame) -> DataFrame:
 
 def read_asset_uptime_daily(spark: SparkSession, table_path: str) -> DataFrame:
     sums = BatchLogTable(spark, table_path, ("asset_id", "date_day")).read_sum(
-        ("total_hours", "downtime_hours"))
+        ("total_hours", "downtime_hours"), UPTIME_SCHEMA)
     return sums.select(
         "asset_id", "date_day",
         ((F.col("total_hours") - F.col("downtime_hours")).cast("double")
@@ -116,7 +130,7 @@ def read_asset_uptime_daily(spark: SparkSession, table_path: str) -> DataFrame:
 def stream_asset_uptime_daily(spark: SparkSession, source_folder: str, table_path: str,
                               checkpoint: str, files_per_batch: int | None = None,
                               trigger: dict | None = None, pattern: str | None = None,
-                              compact_every: int | None = None) -> DataFrame:
+                              compact_every: int | None = None) -> DataFrame | StreamingQuery:
     """Maintain the per-asset daily uptime fact from telemetry files landing in
     ``source_folder``. Late readings (any lateness) and repeats count as in batch."""
     table = BatchLogTable(spark, table_path, ("asset_id", "date_day"))
@@ -128,37 +142,35 @@ def stream_asset_uptime_daily(spark: SparkSession, source_folder: str, table_pat
 
     readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry",
                                                  files_per_batch, pattern))
-    _run(readings, sink, checkpoint, trigger)
-    return read_asset_uptime_daily(spark, table_path)
+    return _run(readings, sink, checkpoint, trigger, lambda: read_asset_uptime_daily(spark, table_path))
 
 
 # Daily active users --------------------------------------------------------------------
 
 def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
                files_per_batch: int | None = None, trigger: dict | None = None,
-               pattern: str | None = None, compact_every: int | None = None) -> DataFrame:
+               pattern: str | None = None, compact_every: int | None = None) -> DataFrame | StreamingQuery:
     """Keep daily distinct active users current from product-event files.
 
-    Each batch stores its distinct (day, user) pairs, partitioned by month, then recounts
-    the days it touched from all stored pairs of those days (the semi join on the month
-    prunes the other partitions) and upserts those days into the per-day table. A repeated
-    or late event never counts a user twice.
+    Each batch stores its distinct (day, user) pairs, partitioned by day, then recounts the
+    days it touched and upserts them into the per-day table. Those days, at most one per
+    calendar day, are named in the filter, so the partitions of other days are not read. A
+    repeated or late event never counts a user twice.
     """
-    pairs = BatchLogTable(spark, f"{table_path}/user_days", ("month", "date_day", "user_id"),
-                          partition_by=("month",))
+    pairs = BatchLogTable(spark, f"{table_path}/user_days", ("date_day", "user_id"),
+                          partition_by=("date_day",))
     daily = BatchLogTable(spark, f"{table_path}/dau", ("date_day",))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Used twice below; kept for the length of the batch so its files are read once.
         seen = (batch.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-                .select(day_of(F.col("event_ts")).alias("date_day"), "user_id").distinct()
-                .withColumn("month", F.trunc("date_day", "month"))).persist()
+                .select(day_of(F.col("event_ts")).alias("date_day"), "user_id").distinct()).persist()
         try:
             pairs.write_batch(seen, batch_id)
-            touched = seen.select("month", "date_day").distinct()
-            recount = (pairs.rows()
-                       .join(touched.select("month").distinct(), "month", "left_semi")
-                       .join(touched, ["month", "date_day"], "left_semi")
+            days = [r["date_day"] for r in seen.select("date_day").distinct().collect()]
+            if not days:
+                return
+            recount = (pairs.rows().filter(F.col("date_day").isin(days))
                        .groupBy("date_day").agg(F.countDistinct("user_id").alias("dau")))
             daily.write_batch(recount, batch_id)
         finally:
@@ -169,13 +181,12 @@ def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpo
 
     events = staging.stg_events(read_stream(spark, source_folder, "product_events",
                                             files_per_batch, pattern))
-    _run(events, sink, checkpoint, trigger)
-    return read_dau(spark, table_path)
+    return _run(events, sink, checkpoint, trigger, lambda: read_dau(spark, table_path))
 
 
 def read_dau(spark: SparkSession, table_path: str) -> DataFrame:
     latest = BatchLogTable(spark, f"{table_path}/dau", ("date_day",)).read_latest(
-        ("date_day", "dau"))
+        ("date_day", "dau"), DAU_SCHEMA)
     return latest.select("date_day", F.col("dau").cast("long").alias("dau"))
 
 
@@ -187,10 +198,15 @@ def quarantine_reason(event_id, event_type):
             .when(~is_usable_type(clean_event_type(event_type)), F.lit("missing_event_type")))
 
 
+def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rejected events with their reasons."""
+    return BatchLogTable(spark, f"{table_path}/quarantine", ("event_id",)).rows(QUARANTINE_SCHEMA).drop("batch")
+
+
 def stream_event_quarantine(spark: SparkSession, source_folder: str, table_path: str,
                             checkpoint: str, files_per_batch: int | None = None,
                             trigger: dict | None = None,
-                            pattern: str | None = None) -> DataFrame:
+                            pattern: str | None = None) -> DataFrame | StreamingQuery:
     """Validate product events as they land: accepted rows, cleaned as staged events, go to
     ``<table_path>/accepted``; rejected rows go, unchanged and with a reason, to
     ``<table_path>/quarantine``. Returns the quarantine."""
@@ -210,21 +226,20 @@ def stream_event_quarantine(spark: SparkSession, source_folder: str, table_path:
             batch.unpersist()
 
     raw = read_stream(spark, source_folder, "product_events", files_per_batch, pattern)
-    _run(raw, sink, checkpoint, trigger)
-    return quarantine.batches().select("event_id", "user_id", "event_type", "event_ts", "reason")
+    return _run(raw, sink, checkpoint, trigger, lambda: read_quarantine(spark, table_path))
 
 
 # Outage runs ---------------------------------------------------------------------------
 
 def read_outages(spark: SparkSession, table_path: str) -> DataFrame:
     return BatchLogTable(spark, f"{table_path}/runs", ("asset_id",)).read_latest(
-        ("asset_id", "start_ts", "end_ts", "duration_hours"))
+        ("asset_id", "start_ts", "end_ts", "duration_hours"), OUTAGE_SCHEMA)
 
 
 def stream_outage_detection(spark: SparkSession, source_folder: str, table_path: str,
                             checkpoint: str, files_per_batch: int | None = None,
                             trigger: dict | None = None, pattern: str | None = None,
-                            compact_every: int | None = None) -> DataFrame:
+                            compact_every: int | None = None) -> DataFrame | StreamingQuery:
     """Keep the outage-run table current from telemetry files as they land.
 
     Each batch stores the first and last down reading per asset-hour it saw, then rebuilds
@@ -251,13 +266,12 @@ def stream_outage_detection(spark: SparkSession, source_folder: str, table_path:
 
     readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry",
                                                  files_per_batch, pattern))
-    _run(readings, sink, checkpoint, trigger)
-    return read_outages(spark, table_path)
+    return _run(readings, sink, checkpoint, trigger, lambda: read_outages(spark, table_path))
 
 
 __all__ = ["stream_usage_daily", "merge_usage_load", "stream_asset_uptime_daily", "stream_dau",
            "stream_event_quarantine", "stream_outage_detection", "read_usage_daily",
-           "read_asset_uptime_daily", "read_dau", "read_outages"]
+           "read_asset_uptime_daily", "read_dau", "read_outages", "read_quarantine"]
 
 
 # DuckDB statements of the streamed results over the whole table, to cross-check them.

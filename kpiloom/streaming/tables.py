@@ -35,7 +35,16 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     files matching ``pattern``), in arrival order, with the table's declared schema.
 
     For a landing folder of its own, such as one written by Spark as part files, pass that
-    folder with ``pattern="*.parquet"``. ``files_per_batch`` bounds each micro-batch."""
+    folder with ``pattern="*.parquet"``. ``files_per_batch`` bounds each micro-batch. Files
+    that have landed before the start must have the declared columns."""
+    landed = spark.read.option("pathGlobFilter", pattern or f"{table}.parquet")
+    try:
+        found = landed.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        conform(found, table)
     reader = (spark.readStream.schema(RAW_SCHEMAS[table])
               .option("pathGlobFilter", pattern or f"{table}.parquet"))
     if files_per_batch:
@@ -82,28 +91,27 @@ class BatchLogTable:
         """All stored batches."""
         return self._log()
 
-    def rows(self) -> DataFrame | None:
+    def rows(self, schema: str | None = None) -> DataFrame | None:
         """Everything stored so far: the compacted snapshot plus the batches it does not hold,
-        whatever their order of arrival."""
+        whatever their order of arrival. A table without any is None, or empty if it gets a
+        ``schema``."""
         base, folded = self._folded()
         log = self._log()
         fresh = log if log is None or not folded else log.filter(~F.col("batch").isin(folded))
         if base is None:
-            return fresh
+            return self.spark.createDataFrame([], schema) if fresh is None and schema else fresh
         return base if fresh is None else base.unionByName(fresh)
 
     def read_sum(self, measures: Sequence[str], schema: str | None = None) -> DataFrame:
         """One row per key with each measure summed over all batches."""
-        rows = self.rows()
+        rows = self.rows(schema)
         if rows is None:
-            if schema is None:
-                raise FileNotFoundError(self.path)
-            return self.spark.createDataFrame([], schema)
+            raise FileNotFoundError(self.path)
         return rows.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in measures])
 
-    def read_latest(self, columns: Sequence[str] | None = None) -> DataFrame:
+    def read_latest(self, columns: Sequence[str] | None = None, schema: str | None = None) -> DataFrame:
         """Per key, the rows of the newest batch that wrote the key."""
-        rows = self.rows()
+        rows = self.rows(schema)
         if rows is None:
             raise FileNotFoundError(self.path)
         newest = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))

@@ -22,3 +22,13 @@ def test_runs_a_job_into_a_folder(spark, data_root, tmp_path):
 def test_rejects_unknown_jobs():
     with pytest.raises(SystemExit):
         main(["no_such_job", "a", "b"])
+
+
+def test_stream_continues_from_its_state(spark, data_root, tmp_path):
+    args = ["stream_dau", f"{data_root}/sf0.001", str(tmp_path / "out"), "--state-dir", str(tmp_path / "state")]
+    assert main(args) == 0
+    first = sorted(spark.read.parquet(str(tmp_path / "out")).collect())
+    assert main(args) == 0
+    assert first and sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == first
+    # The second run found no new file and stored no second batch.
+    assert [p.name for p in (tmp_path / "state/stream_dau/table/dau").glob("batch=*")] == ["batch=0"]

@@ -1,12 +1,15 @@
 """Streams and incremental loads end equal to the batch facts, survive a restart from their
 checkpoint, and do not double-count a replayed batch or a rerun load."""
 
+import datetime as dt
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from kpiloom.operators import incidents
 from kpiloom.plans.models import Warehouse
-from kpiloom.sources.raw import RawTables
+from kpiloom.sources.raw import RawTables, SchemaMismatch
 from kpiloom.streaming import facts
 from kpiloom.streaming.tables import BatchLogTable
 
@@ -156,3 +159,43 @@ def test_late_load_after_compaction_is_kept(spark, tmp_path):
     load(3, ("a", 10), ("b", 5))  # a rerun of a folded load changes nothing
     log.compact_sum(["n"])
     assert read() == [("a", 111), ("b", 5), ("c", 7)]
+
+
+def _events(folder, name, rows, without=()):
+    """Write made-up product events (id, user, type, time) as one landing file."""
+    columns = dict(zip(("event_id", "user_id", "event_type", "event_ts"), zip(*rows)))
+    kinds = dict(event_id=pa.string(), user_id=pa.string(), event_type=pa.string(), event_ts=pa.timestamp("us"))
+    pq.write_table(pa.table({c: pa.array(v, kinds[c]) for c, v in columns.items() if c not in without}), folder / name)
+
+
+def test_daily_actives_survive_an_empty_first_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    args = (spark, str(landing), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    _events(landing, "a.parquet", [("E1", None, "login", dt.datetime(2025, 1, 1))])
+    assert facts.stream_dau(*args, pattern="*.parquet").count() == 0
+    _events(landing, "b.parquet", [("E2", "U1", "login", dt.datetime(2025, 1, 1)), ("E3", "U2", "login", dt.datetime(2025, 1, 2))])
+    facts.stream_dau(*args, pattern="*.parquet")
+    _events(landing, "c.parquet", [("E4", u, "login", dt.datetime(2025, 1, 1, 5)) for u in ("U1", "U3")])
+    got = facts.stream_dau(*args, pattern="*.parquet")
+    assert sorted(got.collect()) == [(dt.date(2025, 1, 1), 2), (dt.date(2025, 1, 2), 1)]
+
+
+def test_stream_rejects_files_without_a_declared_column(spark, tmp_path):
+    _events(tmp_path, "a.parquet", [("E1", "U1", "login", dt.datetime(2025, 1, 1))], without=("event_type",))
+    with pytest.raises(SchemaMismatch, match="event_type"):
+        facts.stream_event_quarantine(spark, str(tmp_path), str(tmp_path / "t"), str(tmp_path / "c"), pattern="*.parquet")
+
+
+@pytest.mark.parametrize("job, read", [
+    (facts.stream_usage_daily, facts.read_usage_daily), (facts.stream_asset_uptime_daily, facts.read_asset_uptime_daily),
+    (facts.stream_dau, facts.read_dau), (facts.stream_event_quarantine, facts.read_quarantine),
+    (facts.stream_outage_detection, facts.read_outages)])
+def test_running_stream_is_returned(spark, tmp_path, job, read):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = job(spark, str(landing), str(tmp_path / "table"), str(tmp_path / "checkpoint"), trigger={"processingTime": "1 second"})
+    try:
+        assert query.isActive and read(spark, str(tmp_path / "table")).count() == 0
+    finally:
+        query.stop()

@@ -183,3 +183,26 @@ def test_plan_changes_merged_in_two_sets_equal_one_set(spark, tmp_path):
     assert sorted(merged.collect()) == sorted(at_once.collect())
     assert sorted(r.end_date for r in merged.collect() if r.end_date) == [
         dt.date(2025, 2, 1), dt.date(2025, 4, 1)]
+
+
+def test_new_subscriptions_enter_the_history_later(spark, tmp_path):
+    sub = lambda name: dict(subscription_id=name, user_id=f"U-{name}", plan_id="basic", billing_period="monthly",
+                            price_gbp=25, start_date=day(1, 1), end_date=None)
+    change = lambda name, of, month: dict(change_id=name, subscription_id=of, new_plan_id="pro", change_date=day(month, 1))
+    plans = [dict(plan_id="pro", billing_period="monthly", price_gbp=65)]
+    path = str(tmp_path / "history")
+
+    def merge(subs, changes):
+        raw = raw_tables(spark, subscriptions=subs, plan_changes=changes, plans=plans)
+        return raw, warehouse.merge_plan_changes(spark, path, raw["plan_changes"], raw["plans"],
+                                                 initial=Warehouse(raw)["stg_subscriptions"])
+
+    early, late = [change("C1", "S1", 2), change("C2", "S2", 3)], [change("C3", "S1", 4), change("C1", "S3", 5)]
+    _, (_, rejected) = merge([sub("S1"), sub("S3")], early)
+    assert [r.change_id for r in rejected.collect()] == ["C2"]
+    # S2 arrives, with a change that came before it; C1 moves from S1 to S3.
+    raw, (history, rejected) = merge([sub("S1"), sub("S2"), sub("S3")], late)
+    assert rejected.count() == 0
+    both = raw_tables(spark, plan_changes=[early[1], *late])["plan_changes"]
+    at_once, _ = revenue.apply_plan_changes(Warehouse(raw)["stg_subscriptions"], both, raw["plans"])
+    assert sorted(history.collect(), key=repr) == sorted(at_once.collect(), key=repr)
