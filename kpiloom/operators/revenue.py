@@ -173,16 +173,51 @@ def churned_mrr_daily(stg_subscriptions: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("churned_users")))
 
 
+def net_revenue_retention_monthly(stg_subscriptions: DataFrame,
+                                  as_of: dt.date | str | None = None) -> DataFrame:
+    """For each month's paying users, the share of their revenue held 1, 3 and 12 months later.
+
+    Revenue is taken on a month's closing day, its latest day in the calendar of the daily
+    revenue. ``paying_users`` had revenue on that day and ``start_mrr_gbp`` is their sum.
+    ``nrr_1m``, ``nrr_3m`` and ``nrr_12m`` divide what the same users pay on the later month's
+    closing day by it: upgrades can lift them above 1, users who left count as 0, users who
+    joined later never count. They are NULL where the calendar does not reach the later month.
+
+    Periods become one row per closing day they cover, summed per user and month first, so the
+    window that looks ahead holds at most one row per month of a user.
+    """
+    hi = stg_subscriptions.agg(F.coalesce(F.max("end_date"), _as_of_column(as_of))).scalar()
+    periods = (stg_subscriptions
+               .select("user_id", "start_date", F.coalesce("end_date", hi).alias("ends"), F.date_sub(hi, 1).alias("last_day"),
+                       monthly_rate_twelfths(F.col("billing_period"), F.col("price_gbp")).alias("rate12"))
+               .filter(F.col("user_id").isNotNull() & F.col("start_date").isNotNull() & (F.col("start_date") < F.col("ends"))))
+    closing = F.least(F.last_day("month_start"), "last_day")
+    held = (periods.withColumn("month_start", F.explode(F.sequence(
+                F.trunc("start_date", "month").cast("date"), F.trunc(F.date_sub("ends", 1), "month").cast("date"), F.expr("interval 1 month"))))
+            .filter((F.col("start_date") <= closing) & (closing < F.col("ends")))
+            .groupBy("user_id", "month_start").agg(F.sum("rate12").alias("rate12"), F.max("last_day").alias("last_day"))
+            .filter(F.col("rate12") > 0)
+            .withColumn("nth", F.year("month_start") * 12 + F.month("month_start")))
+    ahead = Window.partitionBy("user_id").orderBy("nth")
+    later = {n: F.coalesce(F.sum("rate12").over(ahead.rangeBetween(n, n)), F.lit(0)) for n in (1, 3, 12)}
+    reached = lambda n: F.add_months("month_start", n) <= F.col("last_day")
+    return (held.select("month_start", "last_day", "rate12", *(c.alias(f"later{n}") for n, c in later.items()))
+            .groupBy("month_start", "last_day")
+            .agg(F.count(F.lit(1)).alias("paying_users"), F.sum("rate12").alias("start12"), *(F.sum(f"later{n}").alias(f"later{n}") for n in later))
+            .select("month_start", "paying_users", (F.col("start12") / F.lit(12.0)).alias("start_mrr_gbp"),
+                    *(F.when(reached(n), F.col(f"later{n}") / F.col("start12")).alias(f"nrr_{n}m") for n in later)))
+
+
 def attach_plan_pricing(stg_subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Billing period and price from the plan catalog; unmatched plans get NULL for both.
 
-    The catalog is a fixed lookup of a handful of plans, so it is broadcast and the
-    subscriptions are never shuffled.
+    The catalog is a lookup of a handful of plans, which the planner broadcasts by its size, so
+    the subscriptions are not shuffled.
     """
     catalog = plans.select("plan_id", "billing_period", F.col("price_gbp").cast("long"))
     return (stg_subscriptions
             .select("subscription_id", "user_id", "plan_id", "start_date", "end_date")
-            .join(F.broadcast(catalog), "plan_id", "left")
+            .join(catalog, "plan_id", "left")
             .select("subscription_id", "user_id", "plan_id", "start_date", "end_date",
                     "billing_period", "price_gbp"))
 
@@ -207,7 +242,7 @@ def plan_change_rows(stg_subscriptions: DataFrame, plan_changes: DataFrame,
     sequenced = matched.select("*", F.lead("change_day").over(order).alias("next_day"),
                                F.row_number().over(order).alias("nth"))
     catalog = plans.select("plan_id", "billing_period", F.col("price_gbp").cast("int"))
-    opened = (sequenced.join(F.broadcast(catalog), "plan_id", "left")
+    opened = (sequenced.join(catalog, "plan_id", "left")
               .select(F.col("change_id").alias("subscription_id"), "user_id", "plan_id",
                       F.col("change_day").alias("start_date"),
                       F.col("next_day").alias("end_date"), "billing_period", "price_gbp"))

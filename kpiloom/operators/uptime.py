@@ -145,7 +145,7 @@ def attach_region_baseline(stg_telemetry: DataFrame, stg_assets: DataFrame,
     """Each staged reading with its asset's region (default north_sea) and that region's
     base wind speed (default 9.0).
 
-    The baselines are a fixed per-region lookup and are broadcast. The asset lookup is
+    The baselines are a fixed per-region lookup. The lookups are
     planned by size: broadcast under the threshold, otherwise a sort-merge join whose
     hot-asset partitions adaptive execution splits.
     """
@@ -154,7 +154,7 @@ def attach_region_baseline(stg_telemetry: DataFrame, stg_assets: DataFrame,
     return (stg_telemetry.select("asset_id", "ts")
             .join(regions, "asset_id", "left")
             .withColumn("region", F.coalesce("asset_region", F.lit(DEFAULT_REGION)))
-            .join(F.broadcast(baselines), "region", "left")
+            .join(baselines, "region", "left")
             .select("asset_id", "ts", "region",
                     F.coalesce("baseline", F.lit(DEFAULT_BASE_WIND_MS)).alias("base_wind_ms")))
 

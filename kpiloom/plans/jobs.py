@@ -169,6 +169,10 @@ def revenue_by_plan_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.revenue_by_plan_monthly(_wh(spark, raw_dir)["stg_subscriptions"])
 
 
+def net_revenue_retention_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.net_revenue_retention_monthly(_wh(spark, raw_dir)["stg_subscriptions"]).orderBy("month_start")
+
+
 def churned_mrr_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.churned_mrr_daily(_wh(spark, raw_dir)["stg_subscriptions"]).orderBy("date_day")
 

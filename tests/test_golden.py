@@ -204,3 +204,22 @@ def test_mean_time_between_failures(spark):
     rows = incidents.mtbf_by_asset_type_monthly(wh["stg_telemetry"], wh["stg_assets"]).collect()
     assert sorted((r.asset_type, r.reported_hours, r.outage_count, r.mtbf_hours) for r in rows) == [
         ("met_station", 10, 0, None), ("turbine", 20, 2, 10.0)]
+
+
+def test_net_revenue_retention(spark):
+    from kpiloom.operators import revenue
+
+    periods = [("S1", "U1", 10, day(1, 10), day(2, 20)),   # pays in January, back in April
+               ("S2", "U1", 30, day(4, 2), None),
+               ("S3", "U2", 10, day(1, 1), None),
+               ("S4", "U3", 50, day(2, 1), day(4, 16)),    # joins later; its end closes the calendar
+               ("S5", "U4", 99, day(1, 5), day(1, 31))]    # gone on January's closing day
+    subs = [dict(subscription_id=s, user_id=u, plan_id="pro", billing_period="monthly", price_gbp=p,
+                 start_date=a, end_date=b) for s, u, p, a, b in periods]
+    wh = Warehouse(raw_tables(spark, subscriptions=subs))
+    got = revenue.net_revenue_retention_monthly(wh["stg_subscriptions"]).orderBy("month_start").collect()
+    assert [tuple(r) for r in got] == [
+        (dt.date(2025, 1, 1), 2, 20.0, 0.5, 2.0, None),
+        (dt.date(2025, 2, 1), 2, 60.0, 1.0, None, None),
+        (dt.date(2025, 3, 1), 2, 60.0, 1.0, None, None),
+        (dt.date(2025, 4, 1), 3, 90.0, None, None, None)]
