@@ -152,25 +152,27 @@ def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpo
                pattern: str | None = None, compact_every: int | None = None) -> DataFrame | StreamingQuery:
     """Keep daily distinct active users current from product-event files.
 
-    Each batch stores its distinct (day, user) pairs, partitioned by day, then recounts the
-    days it touched and upserts them into the per-day table. Those days, at most one per
-    calendar day, are named in the filter, so the partitions of other days are not read. A
+    Each batch stores its distinct (day, user) pairs, partitioned by month, then recounts
+    the days it touched and upserts them into the per-day table. Those days and their months
+    are named in the filter, so the partitions of other months are not read. A
     repeated or late event never counts a user twice.
     """
-    pairs = BatchLogTable(spark, f"{table_path}/user_days", ("date_day", "user_id"),
-                          partition_by=("date_day",))
+    pairs = BatchLogTable(spark, f"{table_path}/user_days", ("month", "date_day", "user_id"),
+                          partition_by=("month",))
     daily = BatchLogTable(spark, f"{table_path}/dau", ("date_day",))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Used twice below; kept for the length of the batch so its files are read once.
         seen = (batch.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-                .select(day_of(F.col("event_ts")).alias("date_day"), "user_id").distinct()).persist()
+                .select(day_of(F.col("event_ts")).alias("date_day"), "user_id").distinct()
+                .withColumn("month", F.trunc("date_day", "month"))).persist()
         try:
             pairs.write_batch(seen, batch_id)
             days = [r["date_day"] for r in seen.select("date_day").distinct().collect()]
             if not days:
                 return
-            recount = (pairs.rows().filter(F.col("date_day").isin(days))
+            recount = (pairs.rows()
+                       .filter(F.col("month").isin(sorted({d.replace(day=1) for d in days})) & F.col("date_day").isin(days))
                        .groupBy("date_day").agg(F.countDistinct("user_id").alias("dau")))
             daily.write_batch(recount, batch_id)
         finally:
