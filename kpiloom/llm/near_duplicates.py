@@ -3,8 +3,11 @@
 A document is the set of its five-word shingles. One hash of every shingle fills 128 bins with
 their smallest values; empty bins copy a bin drawn by a shared random sequence (optimal
 densification). Documents that agree on a band of five bins share a bucket. Each bucket first
-proposes a star, its smallest document with every other one, so the number of candidate pairs
-is bounded by the number of bucket entries. Every candidate is confirmed on the full sets.
+proposes a star: its centre, the document that shares buckets with most others, with every other
+one. Where that leaves several groups, the remaining pairs of a small bucket are all proposed. In
+a large one, documents are compared by how they differ from the centre: two that are near each
+other but not both near the centre share some of these differences, so a join on the rarest of
+them finds every such pair. Every candidate is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from kpiloom.session import run_folder
 SHINGLE, BINS, ROWS = 5, 128, 5
 BANDS = BINS // ROWS
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+# Shingles are counted by their leading bits; the counts only order the differences.
+COUNTED_BITS = 20
+_REST = np.uint64(64 - COUNTED_BITS)
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +115,66 @@ def _confirm(percent: int):
     return confirm
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of this task have shingles with the same leading bits."""
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    for batch in batches:
+        for codes in batch["codes"]:
+            np.add.at(counts, np.frombuffer(codes.as_buffer(), np.uint64) >> _REST, 1)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+
+def rare_differences(x: np.ndarray, centre: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, bool, int]:
+    """The rarest shingles that only one of a set and its centre has, whether the set is far from
+    the centre (no link), and how many of the shingles a far partner needs.
+
+    Linked sets x and y differ in at most c (|x| + |y|) shingles, c = (100 - percent) / (100 +
+    percent). So their differences from the centre share at least half of what these have
+    together beyond that. Among the rarest n - k + 1 of n differences is one that is shared with
+    every set that shares k of them.
+    """
+    differ = np.setxor1d(x, centre, assume_unique=True)
+    n, c = len(differ), (100 - percent) / (100 + percent)
+    lacking = centre[np.minimum(np.searchsorted(centre, differ), len(centre) - 1)] == differ
+    often = counts[differ >> _REST]
+    # All documents of a centre share some shingle with it; those without one are the rest.
+    often = np.where(lacking, counts[centre >> _REST].max() - often, often)
+    far = n * (100 + percent) > (100 - percent) * (len(x) + len(centre))
+    beyond = n - c * len(x)
+    # A linked set has at most 100 / percent times the shingles. The small term is for rounding.
+    least = max(n - len(x) * (100 - percent) / percent, (beyond - c * len(centre)) / (1 + c)) - 1e-6
+    least = max(1, int(np.ceil(least)))
+    least_far = max(least, int(np.floor((beyond + c * len(centre)) / 2 - 1e-6)) + 1)
+    differ = differ[np.lexsort((differ, often))]
+    few = max(0, n - least_far + 1)
+    return differ[:max(0, n - least + 1) if far else few], far, few
+
+
+def _differ(percent: int, shared_counts):
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared_counts.value
+        for whole in batches:
+            for first in range(0, len(whole), 1000):
+                batch = whole.slice(first, 1000)
+                codes, names, far, few = [np.empty(0, np.uint64)], [], [], []
+                for x, centre in zip(batch["codes"], batch["codes_centre"]):
+                    x, centre = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(centre.as_buffer(), np.uint64)
+                    rare, is_far, n = rare_differences(x, centre, counts, percent)
+                    codes.append(rare)
+                    names.append(np.bitwise_xor.reduce(centre))
+                    far.append(is_far)
+                    few.append(n)
+                sizes = np.array([len(c) for c in codes[1:]], np.int64)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.array(names, np.uint64)[row].view(np.int64)), pa.array(np.concatenate(codes).view(np.int64)), batch["doc_id"].take(pa.array(row)),
+                     batch["group"].take(pa.array(row)), pa.array(np.array(far, bool)[row]), pa.array(place < np.array(few, np.int64)[row])],
+                    ["centre", "code", "doc_id", "group", "far", "early"])
+    return differ
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """Connected components of links (a, b): (node, component), named by the smallest node.
 
@@ -140,8 +206,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = 12)
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest document reachable over
     links) and ``kept`` (true for that document). Documents with equal sets form one group
     before any pair is looked at. After the first stars, buckets that still hold several groups
-    propose more pairs between those groups, all of them in buckets of up to ``small_bucket``
-    documents and stars around other members in larger ones, until a turn finds no new link.
+    are searched for every link between those groups: all pairs in buckets of up to
+    ``small_bucket`` documents, and pairs with a rare common difference from the centre in larger
+    ones.
 
     A document without words has no shingles and stands alone. ``doc_id`` names a document:
     rows that repeat an id share its group. Rows without an id stand alone and are kept.
@@ -159,43 +226,51 @@ def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = 12)
     same = usable.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("leader"))
     leaders = same.select(F.col("leader").alias("doc_id")).distinct()
     entries = usable.join(leaders, "doc_id", "left_semi").select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("centre")).filter("size > 1")
-    members = stored(entries.join(shared, "bucket"), "members")
-
-    def confirmed(pairs: DataFrame, turn: int) -> DataFrame:
-        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct(), f"pairs{turn}")
-        nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        sets = texts.join(nodes, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, codes binary")
-        sets = stored(sets, f"sets{turn}")
+    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    entries = stored(entries.join(shared, "bucket"), "entries")
+    # An original shares more buckets with its edited copies than they do with each other.
+    reach = entries.groupBy("doc_id").agg(F.sum("size").alias("reach"))
+    centres = entries.join(reach, "doc_id").groupBy("bucket").agg(F.max(F.struct("reach", -F.col("doc_id"), "doc_id"))["doc_id"].alias("centre"))
+    members = stored(entries.join(centres, "bucket"), "members")
+    sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, codes binary"), "sets")
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
         full = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a")), "a")
                 .join(sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b")), "b"))
-        return stored(full.select("a", "b", "codes_a", "codes_b").mapInArrow(_confirm(percent), "a long, b long"), f"links{turn}")
+        return stored(full.select("a", "b", "codes_a", "codes_b").mapInArrow(_confirm(percent), "a long, b long"), name)
 
-    links = confirmed(members.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")), 0)
-    groups = components(links, f"{folder}/groups0")
-    turn = 0
-    while True:
-        turn += 1
-        # A bucket is settled once all its members are in one group.
-        named = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("group"))
-        open_buckets = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                                   F.min(F.col("doc_id").bitwiseXOR(F.pmod(F.xxhash64("bucket", F.lit(turn)), F.lit(1 << 40)))).alias("drawn")).filter("low < high")
-        named = stored(named.join(open_buckets.select("bucket", "drawn"), "bucket"), f"open{turn}")
-        centre = F.col("drawn").bitwiseXOR(F.pmod(F.xxhash64("bucket", F.lit(turn)), F.lit(1 << 40)))
-        large = named.filter(F.col("size") > small_bucket)
-        drawn = large.filter(F.col("doc_id") == centre).select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("g"))
-        stars = large.join(drawn, "bucket").filter("group <> g").select("a", F.col("doc_id").alias("b"))
-        few = named.filter(F.col("size") <= small_bucket)
-        across = (few.select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("g"))
-                  .join(few.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("h")), "bucket").filter("a < b and g <> h").select("a", "b"))
-        tried = spark.read.parquet(*(f"{folder}/pairs{i}" for i in range(turn)))
-        fresh = stars.unionByName(across).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).join(tried, ["a", "b"], "left_anti")
-        found = confirmed(fresh, turn)
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        groups = components(links, f"{folder}/groups{turn}")
+    links = confirmed(members.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")), "stars")
+    groups = components(links, f"{folder}/star_groups")
+    # A bucket is settled once all its members are in one group.
+    named = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    open_buckets = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    named = stored(named.join(open_buckets.select("bucket"), "bucket").select("bucket", "doc_id", "size", "centre", "group"), "open")
+    few = named.filter(F.col("size") <= small_bucket)
+    across = (few.select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("g"))
+              .join(few.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("h")), "bucket").filter("a < b and g <> h").select("a", "b"))
+
+    large = stored(named.filter(F.col("size") > small_bucket).select("centre", "doc_id", "group").distinct(), "large")
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    often = (sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi").select("codes")
+             .mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1").toPandas())
+    counts[often["slot"].to_numpy(np.int64)] = often["n"].to_numpy(np.int64)
+    placed = (large.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("centre"), F.col("codes").alias("codes_centre")), "centre")
+              .select("doc_id", "group", "codes", "codes_centre"))
+    placed = stored(placed.mapInArrow(_differ(percent, spark.sparkContext.broadcast(counts)),
+                                      "centre long, code long, doc_id long, group long, far boolean, early boolean"), "differences")
+    # Two documents near the centre are in one group already, so one of each pair is far from it.
+    useful = (placed.groupBy("centre", "code").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("far").alias("any_far"))
+              .filter("low < high and any_far").select("centre", "code"))
+    placed = stored(placed.join(useful, ["centre", "code"]), "common")
+    apart = (placed.filter("early").select("centre", "code", F.col("doc_id").alias("a"), F.col("group").alias("g"), F.col("far").alias("far_a"))
+             .join(placed.filter("far").select("centre", "code", F.col("doc_id").alias("b"), F.col("group").alias("h"), "early"), ["centre", "code"])
+             .filter("g <> h and (not far_a or (early and a < b))").select("a", "b"))
+    tried = members.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
+    fresh = across.unionByName(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = confirmed(fresh.join(tried, ["a", "b"], "left_anti"), "others")
+    if not found.isEmpty():
+        groups = components(links.unionByName(found), f"{folder}/groups")
 
     named = usable.select("doc_id", "n_shingles", "set_id").join(same, ["set_id", "n_shingles"])
     named = (named.join(groups.withColumnRenamed("node", "leader"), "leader", "left")

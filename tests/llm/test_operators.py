@@ -70,6 +70,49 @@ def test_near_duplicates_link_edited_copies(spark, docs):
     assert [i for i, r in got.items() if not r.kept] and all(got[i].kept for i in range(3))
 
 
+def reworded(words: list[str], rng: np.random.Generator, n: int, name: str) -> list[str]:
+    """The words with n of them, at least five apart, replaced by new ones."""
+    out = list(words)
+    for k, at in enumerate(rng.choice(len(words) // 6, n, replace=False) * 6 + 5):
+        out[at] = f"{name}x{k}"
+    return out
+
+
+def test_near_duplicates_join_hundreds_of_copies_of_one_original(spark):
+    rng = np.random.default_rng(7)
+    original = [f"w{i}" for i in rng.integers(0, 5000, 304)]
+    copies = [reworded(original, rng, 4, f"c{i}") for i in range(400)]
+    # One chain leads away from the first copy; its later links are far from the original.
+    chain = [copies[0]]
+    for i in range(4):
+        chain.append(reworded(chain[-1], rng, 4, f"d{i}"))
+    texts = [*copies, original, *chain[1:]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(rows, percent=85).collect()
+    assert len(got) == len(texts) and {r.component_id for r in got} == {0}
+
+
+def test_rare_differences_meet_for_every_link():
+    rng, percent = np.random.default_rng(8), 80
+    base = rng.integers(0, 1 << 63, 120).astype(np.uint64)
+    some = lambda a, low, high: rng.choice(a, rng.integers(low, high), replace=False)
+    sets = [base]
+    for _ in range(250):  # each a little unlike an earlier one
+        x = sets[rng.integers(len(sets))]
+        sets.append(np.unique(np.concatenate([some(x, len(x) - 12, len(x) + 1), some(base, 0, 6), rng.integers(0, 1 << 63, rng.integers(0, 12)).astype(np.uint64)])))
+    centre, counts, linked = np.unique(base), np.zeros(1 << near_duplicates.COUNTED_BITS, np.int64), 0
+    for x in sets:
+        counts[x >> np.uint64(64 - near_duplicates.COUNTED_BITS)] += 1
+    rare = [near_duplicates.rare_differences(x, centre, counts, percent) for x in sets]
+    for i, (x, (of_x, far_x, few_x)) in enumerate(zip(sets, rare)):
+        for y, (of_y, far_y, few_y) in zip(sets[:i], rare):
+            both = len(np.intersect1d(x, y))
+            if (far_x or far_y) and 100 * both >= percent * (len(x) + len(y) - both):
+                linked += 1
+                assert np.isin(of_x[:few_x] if far_y else of_x, of_y[:few_y] if far_x else of_y).any()
+    assert linked > 100
+
+
 def test_nearest_neighbours_find_the_true_ones(spark):
     x = np.random.default_rng(2).normal(size=(600, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
