@@ -26,8 +26,9 @@ def reject_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that many sources share."""
-    return _with_length(boilerplate.remove_boilerplate(docs)).select(docs.columns)
+    """Documents without the lines that many sources share; those with nothing else are dropped."""
+    left = boilerplate.remove_boilerplate(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return _with_length(left).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Removing boilerplate lines by how many distinct sites they appear on.
 
 A navigation bar or licence line is repeated on many sites, while a site may repeat its own
-lines as often as it likes. Each line's hash carries a HyperLogLog sketch of its sites; sketches
+lines as often as it likes. A text copied whole to many sites counts for one of them, so copies
+alone do not make boilerplate. Each line's hash carries a HyperLogLog sketch of its sites; sketches
 merge in the aggregation, so a line that is on every page costs one row per task. Lines whose
-estimate lies near the threshold are counted exactly before anything is removed.
+estimate lies near the threshold are counted exactly before anything is removed. Shared text of
+some length stays in one document, so that edited copies of a page do not all lose it.
 """
 
 from __future__ import annotations
@@ -11,43 +13,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiloom.session import run_folder
+
 SKETCH_BITS = 8
 # Relative error of the sketch that is recounted exactly: three standard errors.
 BAND = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
+# Characters from which on shared text is more than a menu entry or a notice.
+PASSAGE = 100
 
 
 def _line_key(line: Column) -> Column:
-    """Hash of a line without the blanks around it; null for a line without text."""
-    return F.when(F.trim(line) != "", F.xxhash64(F.trim(line)))
+    """Hash of a line without the blanks around it; null for a line without text. The last eight
+    bits are its length, up to 255."""
+    text = F.trim(line)
+    return F.when(text != "", F.xxhash64(text).bitwiseAND(F.lit(-256)).bitwiseOR(F.least(F.length(text), F.lit(255)).cast("long")))
+
+
+def _line_keys() -> Column:
+    return F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     """Hashes (``line``) of the lines that appear on at least ``min_sites`` distinct sites."""
-    lines = (docs.filter(F.col("source").isNotNull())
-             .select("source", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line"))
-             .filter(F.col("line").isNotNull()))
+    texts = (docs.filter(F.col("source").isNotNull() & F.col("text").isNotNull())
+             .select(F.xxhash64("text").alias("text"), "source", _line_keys().alias("lines"))
+             .groupBy("text").agg(F.min("source").alias("source"), F.first("lines").alias("lines")))
+    lines = texts.select("source", F.explode("lines").alias("line")).filter(F.col("line").isNotNull())
+    least = min_sites
     sketched = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("sites"))
     # A line cannot be on more sites than it has documents.
-    estimated = sketched.filter(F.col("n") >= min_sites).select("line", F.hll_sketch_estimate("sites").alias("sites"))
-    possible = estimated.filter(F.col("sites") >= min_sites * (1 - BAND))
-    near = possible.filter(F.col("sites") <= min_sites * (1 + BAND))
+    estimated = sketched.filter(F.col("n") >= least).select("line", F.hll_sketch_estimate("sites").alias("sites"))
+    possible = estimated.filter(F.col("sites") >= least * (1 - BAND))
+    near = possible.filter(F.col("sites") <= least * (1 + BAND))
     exact = (lines.join(near.select("line"), "line", "left_semi").distinct()
              .groupBy("line").agg(F.count(F.lit(1)).alias("sites")))
-    return (possible.filter(F.col("sites") > min_sites * (1 + BAND)).select("line")
-            .unionByName(exact.filter(F.col("sites") >= min_sites).select("line")))
+    return (possible.filter(F.col("sites") > least * (1 + BAND)).select("line")
+            .unionByName(exact.filter(F.col("sites") >= least).select("line")))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """Drop lines that appear on ``min_sites`` or more distinct ``source`` values from ``text``.
 
-    All rows and columns stay; ``n_removed`` (lines dropped) is added or replaced. Lines are
-    compared without the blanks around them; blank lines stay. A null text stays null. Rows
-    without a source keep no site's count but lose boilerplate too. Repeated rows change alike.
+    Where a document has ``PASSAGE`` characters or more of such lines, each of them stays in the
+    smallest document of that kind. All rows and columns stay; ``n_removed`` (lines dropped) is
+    added or replaced. Lines are compared without the blanks around them; blank lines stay. A null
+    text stays null. Rows without a source keep no site's count but lose boilerplate too. Repeated
+    rows change alike.
     """
+    spark = docs.sparkSession
     common = boilerplate_lines(docs, min_sites)
     keyed = docs.withColumn("_text", F.xxhash64("doc_id", "text"))
-    entries = keyed.select("_text", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line"))
-    hits = entries.join(common, "line").groupBy("_text").agg(F.collect_set("line").alias("_common"))
+    entries = keyed.select("_text", "doc_id", F.explode(_line_keys()).alias("line"))
+    folder = run_folder(spark, "shared_lines")
+    entries.join(common, "line").groupBy("_text", "doc_id").agg(F.collect_set("line").alias("_common")).write.parquet(folder)
+    hits = spark.read.parquet(folder)
+    length = F.aggregate("_common", F.lit(0).cast("long"), lambda total, line: total + line.bitwiseAND(F.lit(255)))
+    homes = (hits.filter(length >= PASSAGE).select("_text", "doc_id", F.explode("_common").alias("line"))
+             .groupBy("line").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text"))["_text"].alias("_text"))
+             .groupBy("_text").agg(F.collect_set("line").alias("_home")))
+    hits = (hits.drop("doc_id").join(homes, "_text", "left")
+            .select("_text", F.when(F.col("_home").isNull(), F.col("_common")).otherwise(F.array_except("_common", "_home")).alias("_common"))
+            .filter(F.size("_common") > 0))
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("_common", _line_key(x)), F.lit(False)))
     joined = keyed.join(hits, "_text", "left")
     found = F.col("_common").isNotNull()

@@ -147,6 +147,16 @@ def test_shared_lines_go(spark):
     assert {r.text for r in got.collect()} == {None, *(f"own line {i}" for i in range(20))}
 
 
+def test_copied_pages_keep_one_whole_text(spark):
+    page = "\n".join(prose(i, 30) for i in range(5))
+    exact = [(i, page, f"s{i}") for i in range(12)]
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(exact, "doc_id long, text string, source string"))
+    assert {r.text for r in got.collect()} == {page}
+    edited = [(i, f"{page}\nread {i} times", f"s{i}") for i in range(12)]
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(edited, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: t if i == 0 else f"read {i} times" for i, t, _ in edited}
+
+
 def test_languages_and_model_scores(spark, docs):
     other = "der alte fluss fliesst hinter dem haus und wir gehen abends langsam nach hause".split()
     german = [(200 + i, " ".join(np.random.default_rng(i).choice(other, 60)), "de") for i in range(30)]
