@@ -34,12 +34,16 @@ def _line_keys() -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes (``line``) of the lines that appear on at least ``min_sites`` distinct sites."""
+    """Hashes (``line``) of the lines that appear on at least ``min_sites`` distinct sites.
+
+    Lines of ``PASSAGE`` characters or more do not repeat by chance: half as many sites do, so
+    they are found even if one site holds most of the documents.
+    """
     texts = (docs.filter(F.col("source").isNotNull() & F.col("text").isNotNull())
              .select(F.xxhash64("text").alias("text"), "source", _line_keys().alias("lines"))
              .groupBy("text").agg(F.min("source").alias("source"), F.first("lines").alias("lines")))
     lines = texts.select("source", F.explode("lines").alias("line")).filter(F.col("line").isNotNull())
-    least = min_sites
+    least = F.when(F.col("line").bitwiseAND(F.lit(255)) >= PASSAGE, (min_sites + 1) // 2).otherwise(min_sites)
     sketched = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("sites"))
     # A line cannot be on more sites than it has documents.
     estimated = sketched.filter(F.col("n") >= least).select("line", F.hll_sketch_estimate("sites").alias("sites"))

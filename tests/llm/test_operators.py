@@ -157,6 +157,13 @@ def test_copied_pages_keep_one_whole_text(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {i: t if i == 0 else f"read {i} times" for i, t, _ in edited}
 
 
+def test_long_shared_lines_go_when_one_source_is_large(spark):
+    passage = prose(1, 50)
+    rows = [(i, f"own line {i}\n{passage}\nshort", f"s{max(0, i - 12)}") for i in range(20)]
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {i: int(i > 0) for i in range(20)}
+
+
 def test_languages_and_model_scores(spark, docs):
     other = "der alte fluss fliesst hinter dem haus und wir gehen abends langsam nach hause".split()
     german = [(200 + i, " ".join(np.random.default_rng(i).choice(other, 60)), "de") for i in range(30)]
