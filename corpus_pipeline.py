@@ -32,9 +32,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, also where ids repeat or are missing."""
+    stored = run_folder(spark, "numbered_documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    copies = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).filter(~F.col("kept"))
+    return rows.join(copies.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kpiloom.llm import boilerplate, bpe, chat, hidden_markov, language, near_duplicates, neighbours, packing, privacy, quality
 
 WORDS = "the river runs past old stone mills and quiet fields where people walk slowly home at dusk".split()
@@ -113,6 +114,12 @@ def test_rare_differences_meet_for_every_link():
     assert linked > 100
 
 
+def test_one_of_each_group_stays_with_repeated_or_missing_ids(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(3)), (None, prose(3))]
+    got = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.text for r in got.collect()) == sorted(map(prose, (1, 2, 3)))
+
+
 def test_nearest_neighbours_find_the_true_ones(spark):
     x = np.random.default_rng(2).normal(size=(600, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
