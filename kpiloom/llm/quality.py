@@ -136,20 +136,34 @@ def outlier_distances(measured: DataFrame, steps: int = 3, bulk: float = 0.75,
     and source.
 
     Sources with fewer than ``least_group`` documents in a language are judged together with
-    the other small ones of that language; a group that is still smaller has distance null.
+    the other small ones of that language. If these are fewer than a quarter of ``least_group``
+    together, the bulk of the whole language is their measure, or that of all documents if the
+    language is as small. Only in a table that is smaller still is distance null.
     """
     group = ["lang_group", "source_group"]
+    small, least = F.col("n") < least_group, least_group // 4
     sizes = measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    small = F.col("n") < least_group
-    sizes = sizes.select(F.col("lang").alias("l"), F.col("source").alias("s"), F.coalesce("lang", F.lit("")).alias("lang_group"),
-                         F.when(small, "").otherwise(F.concat(F.lit("="), F.coalesce("source", F.lit("")))).alias("source_group"))
-    x = measured.join(sizes, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s")
+    langs = sizes.groupBy(F.col("lang").alias("l")).agg(F.sum("n").alias("in_lang"), F.sum(F.when(small, F.col("n")).otherwise(0)).alias("in_small"))
+    named = lambda lang, source: F.struct(lang.alias("lang_group"), source.alias("source_group"))
+    lang = F.coalesce("lang", F.lit(""))
+    own = named(lang, F.when(small, "").otherwise(F.concat(F.lit("="), F.coalesce("source", F.lit("")))))
+    whole, every = named(lang, F.lit("*")), named(F.lit(""), F.lit("**"))
+    few, tiny = F.col("in_small").between(1, least - 1), F.col("in_lang") < least
+    judged_by = F.when(tiny, every).when(small & few, whole).otherwise(own)
+    # A document also informs the wider groups that others are judged by.
+    informs = [judged_by, F.when(few & ~tiny, whole)]
+    if not langs.filter(tiny).isEmpty():
+        informs.append(every)
+    sizes = sizes.join(langs, F.col("lang").eqNullSafe(F.col("l"))).select(
+        "l", F.col("source").alias("s"), judged_by.alias("judged_by"), F.array_distinct(F.array_compact(F.array(*informs))).alias("informs"))
+    placed = measured.join(sizes, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s")
+    x = placed.select(*(f"x{i}" for i in range(FEATURES)), F.inline("informs"))
 
     # First centre: medians and quartile ranges, which a quarter of junk does not move.
     quartiles = x.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *(
         F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(FEATURES)))
     spread = lambda i: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, F.lit(2)) + LEAST_SPREAD[i] ** 2
-    shape = quartiles.filter(F.col("n") >= least_group // 4).select(
+    shape = quartiles.filter(F.col("n") >= least).select(
         *group, *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(FEATURES)),
         *((1 / spread(i) if i == j else F.lit(0.0)).alias(f"p{i}{j}") for i, j in _PAIRS))
     schema = ", ".join([*(f"{g} string" for g in group), *(f"{c} double" for c in [*_CENTRE, *_INVERSE])])
@@ -163,7 +177,8 @@ def outlier_distances(measured: DataFrame, steps: int = 3, bulk: float = 0.75,
             *(F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i, j in _PAIRS), F.lit(1.8).alias("widen"))
         sums.mapInPandas(_invert, schema).write.parquet(f"{folder}/{step}")
         shape = measured.sparkSession.read.parquet(f"{folder}/{step}")
-    return x.join(shape, group, "left").withColumn("distance", F.sqrt(_distance())).drop(*group, *_CENTRE, *_INVERSE)
+    placed = placed.select(*measured.columns, "judged_by.*")
+    return placed.join(shape, group, "left").withColumn("distance", F.sqrt(_distance())).drop(*group, *_CENTRE, *_INVERSE)
 
 
 def judge(docs: DataFrame, *keep: str, limit: float = Z_LIMIT) -> DataFrame:

@@ -71,6 +71,16 @@ def test_near_duplicates_link_edited_copies(spark, docs):
     assert [i for i, r in got.items() if not r.kept] and all(got[i].kept for i in range(3))
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    odd = " ".join(f"#{w.upper()}!?" for w in prose(5000, 90).split())  # made up to look like junk
+    rows = [(i, prose(i, 150), "en", "large") for i in range(300)]
+    rows += [(1000 + i, prose(1000 + i, 150), "en", "small") for i in range(5)] + [(2000, odd, "en", "small")]
+    rows += [(3000 + i, prose(3000 + i, 150), "xx", "large") for i in range(5)] + [(4000, odd, "xx", "large")]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "doc_id").collect()
+    assert len(got) == len(rows) and {r.doc_id for r in got if not r.base_failed and not r.kept} == {2000, 4000}
+    assert all(r.distance is not None for r in got)
+
+
 def reworded(words: list[str], rng: np.random.Generator, n: int, name: str) -> list[str]:
     """The words with n of them, at least five apart, replaced by new ones."""
     out = list(words)
