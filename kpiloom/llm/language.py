@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.llm.words import text_chunks
@@ -27,6 +27,8 @@ _SYMBOL[0xC2:0xE0] = np.arange(91, 121)
 _SYMBOL[0xE0:0xF0] = 121 + np.arange(16) // 4
 _SYMBOL[0xF0:] = 125
 SIZE = 128
+# With very many languages, each one's most frequent contexts, up to this many in all.
+MAX_COUNTS = 20_000_000
 
 
 def context_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -62,23 +64,20 @@ class ContextTrees:
         self.languages, langs = languages, len(languages)
         table = np.full((langs, SIZE), 1.0 / SIZE)
         table = self._extend(table[:, None], lang, np.zeros(len(code), np.int64), code % SIZE, n, 1)[:, 0]
-        # All contexts of one symbol, and the most frequent longer ones, share one table.
-        one = self._extend(np.repeat(table[:, None], SIZE, 1), lang, code // SIZE % SIZE, code % SIZE, n, SIZE)
-        levels, self.node = [one], np.tile(np.arange(SIZE), SIZE * SIZE)
-        room = max(0, max_cells // (langs * SIZE) - SIZE) // 2
-        for length in (2, 3):
+        # The most frequent contexts, those of one symbol first, share one table.
+        levels, self.node = [table[:, None]], np.zeros(SIZE ** 3, np.int64)
+        room = max_cells // (langs * SIZE)
+        for length in (1, 2, 3):
+            most = min(SIZE, room) if length == 1 else max(0, room - SIZE) // 2
             context = code // SIZE % SIZE ** length
             distinct, back = np.unique(context, return_inverse=True)
             often = np.bincount(back, n)
-            kept = np.sort(distinct[np.argsort(-often, kind="stable")[:room]])
+            kept = np.sort(distinct[np.argsort(-often, kind="stable")[:most]])
             inside = np.isin(context, kept)
             above = np.concatenate(levels, 1)[:, self.node[kept]]
             first = sum(level.shape[1] for level in levels)
             levels.append(self._extend(above, lang[inside], np.searchsorted(kept, context[inside]), code[inside] % SIZE, n[inside], len(kept)))
-            if length == 2:
-                self.node.reshape(SIZE, -1)[:, kept] = first + np.arange(len(kept))
-            else:
-                self.node[kept] = first + np.arange(len(kept))
+            self.node.reshape(-1, SIZE ** length)[:, kept] = first + np.arange(len(kept))
         self.bits = -np.log2(np.concatenate(levels, 1)).astype(np.float32).reshape(langs, -1)
         self.node = self.node.astype(np.int32)
 
@@ -104,17 +103,21 @@ class ContextTrees:
         return sums
 
 
-def learn(labelled: DataFrame, sample_docs: int = 2000, max_languages: int = 200) -> ContextTrees | None:
-    """Context trees from documents with ``text`` and ``lang``: all of a language's documents,
-    or a random ``sample_docs`` of them on average if it has more. None without any."""
-    rows = labelled.select("text", "lang").filter(F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
-    if not sizes:
+def learn(labelled: DataFrame, sample_docs: int = 2000) -> ContextTrees | None:
+    """Context trees from documents with ``text`` and ``lang``, for every language: all of its
+    documents, or a random ``sample_docs`` of them on average if it has more. None without any.
+    """
+    rows = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).filter(F.col("lang").isNotNull() & (F.length("text") > 0))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    if not len(sizes):
         return None
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_docs / n))))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.filter(chance < F.coalesce(share[F.col("lang")], F.lit(0.0)))
-    counts = sample.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
+    chance = F.pmod(F.col("hash"), F.lit(1_000_000)) / 1_000_000
+    sample = (rows.join(labelled.sparkSession.createDataFrame(sizes), "lang").filter(chance < sample_docs / F.col("n")).select("text", "lang"))
+    counts = sample.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    if len(sizes) > 200:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
+        counts = counts.withColumn("place", place).filter(F.col("place") <= max(1, MAX_COUNTS // len(sizes))).drop("place")
+    counts = counts.toPandas()
     if counts.empty:
         return None
     languages = sorted(set(counts["lang"]))

@@ -191,3 +191,13 @@ def test_languages_and_model_scores(spark, docs):
     scores = hidden_markov.score_texts(both, F.col("doc_id") % 5 == 0, passes=3).toPandas()
     held = scores[scores.held_out]
     assert len(scores) == both.count() and (held.n_known <= held.n_tokens).all() and held.score.sum() > held.base_score.sum()
+
+
+def test_every_language_is_learned(spark):
+    # Made-up languages of one word each.
+    texts = {f"l{i}": " ".join([chr(97 + i % 26) + chr(97 + i // 26) + "q"] * 20) for i in range(230)}
+    rows = spark.createDataFrame([(t, lang) for lang, t in texts.items()], "text string, lang string")
+    got = language.predict_language(rows, language.learn(rows)).collect()
+    assert len(got) == 230 and all(r.lang_pred == r.lang for r in got)
+    small = language.ContextTrees(["a", "b"], np.repeat([0, 1], 500), np.arange(1000) * 977, np.ones(1000), max_cells=2 * 128 * 9)
+    assert small.bits.size <= 2 * 128 * 10
