@@ -105,14 +105,15 @@ class ContextTrees:
 
 def learn(labelled: DataFrame, sample_docs: int = 2000) -> ContextTrees | None:
     """Context trees from documents with ``text`` and ``lang``, for every language: all of its
-    documents, or a random ``sample_docs`` of them on average if it has more. None without any.
+    distinct texts, or a random ``sample_docs`` of them on average if it has more. None without any.
     """
     rows = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).filter(F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    sizes = rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")).toArrow()
     if not len(sizes):
         return None
     chance = F.pmod(F.col("hash"), F.lit(1_000_000)) / 1_000_000
-    sample = (rows.join(labelled.sparkSession.createDataFrame(sizes), "lang").filter(chance < sample_docs / F.col("n")).select("text", "lang"))
+    sample = (rows.join(labelled.sparkSession.createDataFrame(sizes), "lang").filter(chance < sample_docs / F.col("n"))
+              .dropDuplicates(["lang", "hash"]).select("text", "lang"))
     counts = sample.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     if len(sizes) > 200:
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))

@@ -201,3 +201,9 @@ def test_every_language_is_learned(spark):
     assert len(got) == 230 and all(r.lang_pred == r.lang for r in got)
     small = language.ContextTrees(["a", "b"], np.repeat([0, 1], 500), np.arange(1000) * 977, np.ones(1000), max_cells=2 * 128 * 9)
     assert small.bits.size <= 2 * 128 * 10
+
+
+def test_languages_of_many_copies_are_learned(spark):
+    texts = [(f"{chr(97 + i)}{chr(98 + i)} " * 20, f"l{i}") for i in range(20)]
+    trees = language.learn(spark.createDataFrame(texts * 30, "text string, lang string"), sample_docs=5)
+    assert trees.languages == sorted(lang for _, lang in texts)
