@@ -15,15 +15,16 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm.words import hash_ranges, text_chunks
+from kpiloom.llm.pieces import character_classes, split_pieces
+from kpiloom.llm.words import gather, hash_ranges, text_chunks
 
 NEVER = np.iinfo(np.int64).max
 CACHED_WORDS = 1_000_000
-SPACE, LETTER, DIGIT, SYMBOL = range(4)
+SHORT = 64  # bytes of a word that is handled in one array with others
+DECODED_IDS = 500_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -38,16 +39,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _character_classes() -> np.ndarray:
-    """White space, letter, digit or symbol for every code point."""
-    classes = np.full(0x110000, SYMBOL, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for m in regex.finditer(pattern, every):
-            classes[ord(m[0][0]):ord(m[0][-1]) + 1] = kind
-    return classes
-
-
 class IntMap:
     """A fixed map from non-negative integers to integers with array lookups (-1: absent)."""
 
@@ -100,7 +91,7 @@ class ByteBpe:
         self.text_ends = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
         self.byte_ids = np.array([vocab[bytes([b])] for b in range(256)])
-        self.classes = _character_classes()
+        self.classes = character_classes()
 
         # For each token: the two halves it was merged from and the rank of that merge.
         self.left, self.right = np.arange(self.size), np.arange(self.size)
@@ -168,26 +159,43 @@ class ByteBpe:
             a, b = np.where(undo_left, self.right[a], a), np.where(undo_left, b, self.left[b])
         return result
 
+    def longest(self, data: np.ndarray, at: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest entry that begins at each place, and where it ends."""
+        best, after = np.full(len(at), -1), at.copy()
+        walking, node, here = np.arange(len(at)), np.zeros(len(at), np.int64), at
+        while len(walking):
+            node = self.tree[node * 256 + data[here]]
+            on = np.flatnonzero(node >= 0)
+            walking, node, here = walking[on], node[on], here[on] + 1
+            token = self.token_at[node]
+            full = token >= 0
+            best[walking[full]], after[walking[full]] = token[full], here[full]
+            more = np.flatnonzero(here < ends[walking])
+            walking, node, here = walking[more], node[more], here[more]
+        return best, after
+
     def propose(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The greedy cut of words into their longest entries: (word of each token, tokens)."""
-        words, tokens = [], []
-        live, at = np.arange(len(starts)), starts
+        words, tokens = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        short = ends - starts <= SHORT
+        live = np.flatnonzero(short)
+        at = starts[live]
         while len(live):
-            best, after = np.full(len(live), -1), at.copy()
-            walking, node, here = np.arange(len(live)), np.zeros(len(live), np.int64), at
-            while len(walking):
-                node = self.tree[node * 256 + data[here]]
-                on = np.flatnonzero(node >= 0)
-                walking, node, here = walking[on], node[on], here[on] + 1
-                token = self.token_at[node]
-                full = token >= 0
-                best[walking[full]], after[walking[full]] = token[full], here[full]
-                more = np.flatnonzero(here < ends[live[walking]])
-                walking, node, here = walking[more], node[more], here[more]
+            best, after = self.longest(data, at, ends[live])
             words.append(live)
             tokens.append(best)
             more = np.flatnonzero(after < ends[live])
             live, at = live[more], after[more]
+        # A long word's entries are looked up at all its places at once, then followed.
+        for i in np.flatnonzero(~short).tolist():
+            places = np.arange(starts[i], ends[i])
+            best, after = self.longest(data, places, np.full(len(places), ends[i]))
+            steps, at, taken = (after - starts[i]).tolist(), 0, []
+            while at < len(steps):
+                taken.append(at)
+                at = steps[at]
+            words.append(np.full(len(taken), i))
+            tokens.append(best[taken])
         words, tokens = np.concatenate(words), np.concatenate(tokens)
         order = np.argsort(words, kind="stable")
         return words[order], tokens[order]
@@ -250,80 +258,35 @@ class ByteBpe:
         """Speculate on every word, verify all pairs at once, merge only what fails. Returns
         all tokens and the number of tokens of each word."""
         sizes = ends - starts
-        short = np.flatnonzero(sizes <= 64)
-        word, token = self.propose(data, starts[short], ends[short])
+        word, token = self.propose(data, starts, ends)
         inner = np.flatnonzero(word[1:] == word[:-1])
         pairs, back = np.unique(token[inner] * self.size + token[inner + 1], return_inverse=True)
-        failed = np.zeros(len(short), bool)
+        failed = np.zeros(len(starts), bool)
         failed[word[inner[~self.compatible(pairs // self.size, pairs % self.size)[back]]]] = True
         kept = ~failed[word]
-        words, tokens = [short[word[kept]]], [token[kept]]
-        for low, high in ((0, 8), (8, 12), (12, 16), (16, 24), (24, 64)):
-            these = short[failed & (sizes[short] > low) & (sizes[short] <= high)]
+        words, tokens = [word[kept]], [token[kept]]
+        for low, high in ((0, 8), (8, 12), (12, 16), (16, 24), (24, SHORT)):
+            these = np.flatnonzero(failed & (sizes > low) & (sizes <= high))
             at = np.minimum(starts[these, None] + np.arange(high), len(data) - 1)
             ids = np.where(np.arange(high) < sizes[these, None], self.byte_ids[data[at]], -1)
             merged = self.merge_rows(ids)
             row, column = np.nonzero(merged >= 0)
             words.append(these[row])
             tokens.append(merged[row, column])
-        for i in np.flatnonzero(sizes > 64).tolist():
+        for i in np.flatnonzero(failed & (sizes > SHORT)).tolist():
             ids = self.merge_long(data[starts[i]:ends[i]].tobytes())
             words.append(np.full(len(ids), i))
             tokens.append(np.array(ids))
         words, tokens = np.concatenate(words), np.concatenate(tokens)
         return tokens[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(starts))
 
-    def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of the pieces that are encoded on their own: runs of letters, digits
-        or symbols, each with one blank before it, English contractions, and white space.
-        Special tokens are pieces too, and divide their text."""
-        chars = np.flatnonzero((data & 0xC0) != 0x80)
-        lead = data[chars]
-        code = lead.astype(np.int32)
-        wide = np.flatnonzero(lead >= 0x80)
-        if len(wide):
-            at, first = chars[wide], lead[wide].astype(np.int32)
-            byte = lambda k: data[np.minimum(at + k, len(data) - 1)].astype(np.int32) & 0x3F
-            code[wide] = np.select([first < 0xE0, first < 0xF0], [(first & 0x1F) << 6 | byte(1), (first & 0xF) << 12 | byte(1) << 6 | byte(2)],
-                                   (first & 7) << 18 | byte(1) << 12 | byte(2) << 6 | byte(3))
-        kind, n = self.classes[code], len(chars)
-        opens = np.zeros(n + 1, bool)  # the text or special token begins here
-        opens[np.searchsorted(chars, offsets)] = True
-        specials = []
-        for token in self.added:
-            raw, at = data.tobytes(), -1
-            while (at := raw.find(token, at + 1)) >= 0:
-                if np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, at + len(token) - 1, "right"):
-                    specials.append((np.searchsorted(chars, at), np.searchsorted(chars, at + len(token))))
-        for a, b in specials:
-            opens[[a, b]] = True
-        space, blank = kind == SPACE, lead == 0x20
-        begins = opens[:n].copy()
-        begins[1:] |= kind[1:] != kind[:-1]
-        begins[:-1] |= space[:-1] & ~space[1:] & ~opens[1:n]
-        begins[1:] &= opens[1:n] | space[1:] | ~blank[:-1]
-        quotes = np.flatnonzero((lead == 0x27) & begins)
-        if len(quotes):
-            padded = np.concatenate([np.where(opens[:n], 0, lead), np.zeros(3, np.uint8)])
-            one, two = padded[quotes + 1], padded[quotes + 2]
-            single = np.isin(one, list(b"stmd"))
-            double = (two == ord("e")) & np.isin(one, list(b"rv")) | (one == ord("l")) & (two == ord("l"))
-            begins[quotes[single | double] + 1] = False
-            rest = np.concatenate([quotes[single] + 2, quotes[double] + 3])
-            rest = rest[rest < n]
-            begins[rest[kind[rest] == LETTER]] = True
-        for a, b in specials:
-            begins[a + 1:b] = False
-        starts = chars[begins]
-        return starts, np.append(starts[1:], len(data))[:len(starts)]
-
     def encode_chunk(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a chunk in one array, and each text's number of ids."""
         if not len(data):
             return np.empty(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
         if len(self.known) > CACHED_WORDS:
             self._reset()
-        starts, ends = self.pieces(data, offsets)
+        starts, ends = split_pieces(data, offsets, self.classes, self.added)
         distinct, first, back = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
         keys = distinct.tolist()
         index = np.array([-1 if i is None else i for i in map(self.known.get, keys)])
@@ -336,7 +299,7 @@ class ByteBpe:
             self.flat = np.concatenate([self.flat, tokens.astype(np.int32)])
         word = index[back]
         sizes = (self.ends[1:] - self.ends[:-1])[word]
-        ids = _gather(self.flat, self.ends[word], sizes)
+        ids = gather(self.flat, self.ends[word], sizes)
         total = np.concatenate([[0], np.cumsum(sizes)])
         return ids, np.diff(total[np.searchsorted(starts, offsets)])
 
@@ -348,14 +311,22 @@ class ByteBpe:
         return pa.ListArray.from_arrays(pa.array(np.cumsum(counts).astype(np.int32)), pa.array(ids))
 
     def decode_ids(self, ids: pa.Array) -> pa.Array:
-        """The text of each id list, special tokens included; broken UTF-8 is replaced."""
+        """The text of each id list, special tokens included; broken UTF-8 is replaced. Lists are
+        decoded a few at a time, since the places of their bytes take much more memory than they do."""
         flat = ids.flatten().to_numpy(zero_copy_only=False)
-        lengths = np.array(ids.value_lengths().fill_null(0))
-        sizes = (self.text_ends[1:] - self.text_ends[:-1])[flat]
-        data = _gather(self.text_bytes, self.text_ends[flat], sizes)
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        offsets = total[np.concatenate([[0], np.cumsum(lengths)])]
-        texts = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets), pa.py_buffer(data))
+        ends = np.concatenate([[0], np.cumsum(np.array(ids.value_lengths().fill_null(0)))])
+        parts, first = [], 0
+        while first < len(ids):
+            last = min(max(int(np.searchsorted(ends, ends[first] + DECODED_IDS, "right")) - 1, first + 1), len(ids))
+            parts.append(self._decode(flat[ends[first]:ends[last]], ends[first:last + 1] - ends[first]))
+            first = last
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def _decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        sizes = (self.text_ends[1:] - self.text_ends[:-1])[ids]
+        data = gather(self.text_bytes, self.text_ends[ids], sizes)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])[ends]
+        texts = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
         try:
             texts.validate(full=True)
         except pa.ArrowInvalid:
@@ -364,13 +335,6 @@ class ByteBpe:
         return texts.cast(pa.string())
 
 
-def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The ranges ``starts[i]:starts[i] + sizes[i]`` of an array, one after the other."""
-    ends = np.cumsum(sizes)
-    total = int(ends[-1]) if len(ends) else 0
-    return values[np.arange(total) + np.repeat(starts - (ends - sizes), sizes)]
-
-
 _loaded: dict[int, ByteBpe] = {}
 
 

@@ -5,10 +5,12 @@ Each job takes a session and the folder of Parquet tables and returns a DataFram
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import boilerplate, bpe, chat, hidden_markov, language, near_duplicates, neighbours, packing, privacy, quality
+from kpiloom.llm import boilerplate, bpe, chat, hidden_markov, language, near_duplicates, neighbours, packing, privacy, quality, recursive_bpe
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +30,15 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
 
 
+def recursive_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the many-language vocabulary by recursive queries and decode it
+    again; digests of the ids and of the decoded bytes."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = recursive_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), path)
+    return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document into training sequences of up to 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), bpe.tokenizer_path())

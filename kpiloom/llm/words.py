@@ -50,6 +50,13 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _grown("inverse", _INVERSE, n + 1)[starts])
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges ``starts[i]:starts[i] + sizes[i]`` of an array, one after the other."""
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return values[np.arange(total) + np.repeat(starts - (ends - sizes), sizes)]
+
+
 def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES,
                 scan: bool = True) -> Iterator[tuple[int, "Words"]]:
     """Scan a string column in pieces of about ``max_bytes``, never splitting a text.
