@@ -8,7 +8,6 @@ lie in a window of scores that is asked for, and only those are scored again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from kpiloom.session import run_folder
 
 TREE_ANCHORS = 1024
-WAVE_TREES = 32      # trees that are broadcast together
+WAVE_TREES = 32      # trees that are broadcast together, on average
 BLOCK_ROWS = 2048
 FIRST_LOOK = 64      # one row in so many sets the first thresholds
 
@@ -172,14 +171,18 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
         place = {int(a): i for i, a in enumerate(np.concatenate([tree["ids"] for tree in trees]))}
         column = [{int(p): w for w, p in enumerate(ids)} for ids in of]
         low = low.copy()
-        few = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(FIRST_LOOK)) == 0)
-        for r in search(few, trees, of, scores, low, high, k, same).filter(F.col("rank") == k).toLocalIterator():
+        few = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(FIRST_LOOK)) == 0).coalesce(spark.sparkContext.defaultParallelism)
+        for r in search(few, trees, of, scores, low, high, k, same).filter(F.col("rank") == k).collect():
             i = place[r.anchor_id]
             low[i, column[i][r.positive_id]] = r.score
         return search(rows, trees, of, scores, low, high, k, same)
 
-    planted = spark.read.parquet(f"{folder}/trees").toLocalIterator()
-    while wave := list(islice(planted, WAVE_TREES)):
+    planted = spark.read.parquet(f"{folder}/trees")
+    waves = -(-planted.count() // WAVE_TREES)
+    for turn in range(waves):
+        wave = planted.filter(F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(waves)) == turn).collect()
+        if not wave:
+            continue
         trees = [{name: np.array(tree[name]) for name in ("ids", "labels", "parents", "edges")}
                  | {"vectors": np.array(tree["vectors"]).reshape(-1, size)} for tree in wave]
         anchor_ids = np.concatenate([tree["ids"] for tree in trees])
@@ -187,7 +190,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
         of, scores = np.full((n, positives), -1), np.zeros((n, positives), np.int64)
         low, high = np.full((n, positives), np.inf), np.full((n, positives), -np.inf)
         place = {int(a): i for i, a in enumerate(anchor_ids)}
-        for r in best(trees, none, none, np.full((n, 1), -np.inf), np.full((n, 1), np.inf), positives, True).toLocalIterator():
+        for r in best(trees, none, none, np.full((n, 1), -np.inf), np.full((n, 1), np.inf), positives, True).collect():
             at = place[r.anchor_id], r.rank - 1
             of[at], scores[at] = r.vec_id, r.score
             low[at], high[at] = -(-low_percent * r.score // 100), high_percent * r.score // 100
