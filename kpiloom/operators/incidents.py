@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import day_of, hour_start, hours, whole_hours
+from kpiloom.session import shared_folder
 
 # Severity bands by whole-hour duration: up to 2 hours is low, up to 6 medium, longer high.
 LOW_MAX_HOURS = 2
@@ -170,23 +171,21 @@ def classify_severity(outages: DataFrame) -> DataFrame:
 def number_incidents(outages: DataFrame) -> DataFrame:
     """Prefix gapless ids, 'I' plus 8 digits from 1, in asset then start order.
 
-    A single global row number would pull every run into one task. Instead runs are numbered
-    within their asset (a window partitioned by asset, which also counts the asset's runs),
-    and each asset's offset is the running count of the assets before it; only that
-    per-asset table (one row per asset) is ordered globally. Both branches read the same
-    windowed rows, so the runs are computed and shuffled once.
+    No task sees all runs or all assets. Runs are numbered within their asset. The assets' run
+    counts are dealt into ranges of asset ids, which are stored so that they stay as they are; an
+    asset's first number is what the earlier ranges hold plus the running count within its own.
+    Only one number per range is ordered as a whole.
     """
     within = Window.partitionBy("asset_id").orderBy("start_ts", "end_ts")
-    numbered = outages.select(
-        "*", F.row_number().over(within).alias("nth"),
-        F.count(F.lit(1)).over(Window.partitionBy("asset_id")).alias("runs"))
-    before = Window.orderBy("asset_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (numbered.filter(F.col("nth") == 1)
-               .select("asset_id",
-                       F.coalesce(F.sum("runs").over(before), F.lit(0)).alias("offset")))
-    return numbered.join(offsets, "asset_id").select(
-        F.format_string(INCIDENT_ID_FORMAT, F.col("offset") + F.col("nth")).alias("incident_id"),
-        *outages.columns)
+    shared_folder(outages.sparkSession)
+    ranges = (outages.groupBy("asset_id").agg(F.count(F.lit(1)).alias("runs")).repartitionByRange("asset_id")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    up_to = lambda window: F.coalesce(F.sum("runs").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = ranges.groupBy("part").agg(F.sum("runs").alias("runs")).select("part", up_to(Window.orderBy("part")).alias("earlier"))
+    offsets = (ranges.withColumn("offset", up_to(Window.partitionBy("part").orderBy("asset_id"))).join(parts, "part")
+               .select("asset_id", (F.col("earlier") + F.col("offset")).alias("offset")))
+    return outages.withColumn("nth", F.row_number().over(within)).join(offsets, "asset_id").select(
+        F.format_string(INCIDENT_ID_FORMAT, F.col("offset") + F.col("nth")).alias("incident_id"), *outages.columns)
 
 
 def derive_incidents(stg_telemetry: DataFrame, min_hours: int = MIN_INCIDENT_HOURS) -> DataFrame:

@@ -7,6 +7,7 @@ definition into one filter-group-aggregate over the fact.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 from collections.abc import Callable
 from functools import reduce
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import GRAINS, day_of, period_start
 from kpiloom.operators.dimensions import dim_time_spine
+from kpiloom.operators.revenue import mrr_daily_by
 
 # Precision of the mergeable distinct-count sketches: 2^14 buckets, about 0.8% relative
 # standard error.
@@ -123,6 +125,37 @@ def _active_users(usage_daily: DataFrame) -> DataFrame:
                               & F.col("user_id").isNotNull())
 
 
+def metrics_by_dimension(stg_subscriptions: DataFrame, usage_daily: DataFrame, uptime_daily: DataFrame, stg_users: DataFrame,
+                         stg_assets: DataFrame, grain: str = "month", as_of: dt.date | str | None = None) -> DataFrame:
+    """All named metrics split by attributes of their users or assets (``metric``, ``dimension``,
+    ``dimension_value``, ``metric_time``, ``value``).
+
+    Revenue and active users are split by country and signup channel, uptime by region and asset
+    type. Unknown users and assets, and those without the attribute, share the row whose value is
+    NULL, so per dimension the parts of ``mrr_gbp`` and ``dau`` add up to the whole metric.
+
+    Each fact is read once: it is first reduced to one row per day or period and pair of attributes
+    (per user and period for ``dau``), and only these rows are repeated for each dimension.
+    """
+    period = lambda: period_start(F.col("date_day"), grain).alias("metric_time")
+    attributes_of = lambda rows, key, names: rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*names)).alias("of")).select(key, "of.*")
+    user_names, asset_names = ("country", "signup_channel"), ("region", "asset_type")
+    users, assets = attributes_of(stg_users, "user_id", user_names), attributes_of(stg_assets, "asset_id", asset_names)
+
+    def split(rows: DataFrame, metric: str, names: tuple[str, ...], value: Column) -> DataFrame:
+        each = F.explode(F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("dimension_value")) for name in names))).alias("d")
+        return (rows.select("*", each).groupBy("d.dimension", "d.dimension_value", "metric_time").agg(value.cast("double").alias("value"))
+                .select(F.lit(metric).alias("metric"), "dimension", "dimension_value", "metric_time", "value"))
+
+    revenue = mrr_daily_by(stg_subscriptions.join(users, "user_id", "left"), user_names, as_of)
+    active = usage_daily.filter((F.col("is_active") == 1) & F.col("user_id").isNotNull() & F.col("date_day").isNotNull())
+    uptime = (uptime_daily.join(assets, "asset_id", "left").groupBy(*asset_names, period())
+              .agg(F.sum("uptime_pct").alias("uptime"), F.count("uptime_pct").alias("days")))
+    return (split(revenue.select(*user_names, period(), "mrr_gbp"), "mrr_gbp", user_names, F.sum("mrr_gbp"))
+            .unionByName(split(active.select("user_id", period()).distinct().join(users, "user_id", "left"), "dau", user_names, F.count(F.lit(1))))
+            .unionByName(split(uptime, "uptime_pct", asset_names, F.sum("uptime") / F.sum("days"))))
+
+
 def weekly_active_users(usage_daily: DataFrame) -> DataFrame:
     """Distinct active users per Monday-starting week (``week_start``, ``wau``)."""
     return (_active_users(usage_daily)

@@ -173,6 +173,87 @@ def churned_mrr_daily(stg_subscriptions: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("churned_users")))
 
 
+def _calendar_end(stg_subscriptions: DataFrame, as_of: dt.date | str | None) -> Column:
+    """The day after the last one of the revenue calendar."""
+    return stg_subscriptions.agg(F.coalesce(F.max("end_date"), _as_of_column(as_of))).scalar()
+
+
+def _closing_revenue(stg_subscriptions: DataFrame, hi: Column) -> DataFrame:
+    """Each user's revenue in twelfths, above 0, on the closing day of each month, which is the
+    month's latest day before ``hi`` (``user_id``, ``month_start``, ``rate12``, ``last_day``).
+
+    Periods become one row per closing day they cover and are summed per user and month, so
+    windows over a user see at most one row per month.
+    """
+    periods = (stg_subscriptions
+               .select("user_id", "start_date", F.coalesce("end_date", hi).alias("ends"), F.date_sub(hi, 1).alias("last_day"),
+                       monthly_rate_twelfths(F.col("billing_period"), F.col("price_gbp")).alias("rate12"))
+               .filter(F.col("start_date").isNotNull() & (F.col("start_date") < F.col("ends"))))
+    closing = F.least(F.last_day("month_start"), "last_day")
+    return (periods.withColumn("month_start", F.explode(F.sequence(
+                F.trunc("start_date", "month").cast("date"), F.trunc(F.date_sub("ends", 1), "month").cast("date"), F.expr("interval 1 month"))))
+            .filter((F.col("start_date") <= closing) & (closing < F.col("ends")))
+            .groupBy("user_id", "month_start").agg(F.sum("rate12").alias("rate12"), F.max("last_day").alias("last_day"))
+            .filter(F.col("rate12") > 0))
+
+
+def mrr_movements_monthly(stg_subscriptions: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """What changed recurring revenue from one month's closing day to the next.
+
+    One row per month of the revenue calendar. ``new_mrr`` comes from users who pay for the first
+    time, ``returning_mrr`` from those who paid in an earlier month but not in the last one;
+    ``expansion_mrr`` and ``contraction_mrr`` are rises and falls of users who paid in both, and
+    ``churned_mrr`` is what users paid who no longer do. No amount is negative, and opening + new +
+    returning + expansion - contraction - churned = closing.
+
+    A user's months are compared through a window over that user's paying months only. Each of them
+    adds to its own month, and to the next one as opening and possibly churned revenue, so
+    months are only ever joined as sums.
+    """
+    hi = _calendar_end(stg_subscriptions, as_of)
+    by_user = Window.partitionBy("user_id").orderBy("month_start")
+    month, rate, zero = F.col("month_start"), F.col("rate12"), F.lit(0).cast("long")
+    before = F.lag("month_start").over(by_user)
+    held = (_closing_revenue(stg_subscriptions, hi)
+            .select("month_start", "rate12", before.isNull().alias("is_first"),
+                    F.when(before == F.add_months(month, -1), F.lag("rate12").over(by_user)).otherwise(zero).alias("was"),
+                    F.coalesce(F.lead("month_start").over(by_user) == F.add_months(month, 1), F.lit(False)).alias("stays")))
+    was, rises = F.col("was"), F.col("rate12") - F.col("was")
+    parts = {"opening": (zero, rate), "new": (F.when(F.col("is_first"), rate), zero),
+             "returning": (F.when(~F.col("is_first") & (was == 0), rate), zero),
+             "expansion": (F.when((was > 0) & (rises > 0), rises), zero), "contraction": (F.when((was > 0) & (rises < 0), -rises), zero),
+             "churned": (zero, F.when(~F.col("stays"), rate)), "closing": (rate, zero)}
+    here, there = (F.struct(of_month.cast("date").alias("month_start"), *(F.coalesce(both[i], zero).alias(name) for name, both in parts.items()))
+                   for i, of_month in enumerate((month, F.add_months(month, 1))))
+    sums = held.select(F.explode(F.array(here, there)).alias("r")).select("r.*").groupBy("month_start").agg(*(F.sum(name).alias(name) for name in parts))
+    first, last = F.trunc(F.min("start_date"), "month"), F.trunc(F.date_sub(hi, 1), "month")
+    months = (stg_subscriptions.agg(first.alias("first"), F.when(F.min("start_date") < hi, last).alias("last")).filter(F.col("last").isNotNull())
+              .select(F.explode(F.sequence(F.col("first").cast("date"), F.col("last").cast("date"), F.expr("interval 1 month"))).alias("month_start")))
+    return months.join(sums, "month_start", "left").select(
+        "month_start", *((F.coalesce(name, zero) / F.lit(12.0)).alias(f"{name}_mrr") for name in parts))
+
+
+def account_health(stg_users: DataFrame, stg_subscriptions: DataFrame, stg_events: DataFrame,
+                   as_of: dt.date | str = dt.date(2025, 6, 30)) -> DataFrame:
+    """One row per account created up to ``as_of``: revenue on that day, the latest active day,
+    active days among the last 30, and whether the account pays but has gone quiet (``at_risk``).
+
+    Later events and subscriptions change nothing, and neither do repeated events. Events are
+    reduced to two numbers per user before the join, so one very busy account is no large row group.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    rate12 = F.coalesce(monthly_rate_twelfths(F.col("billing_period"), F.col("price_gbp")), F.lit(0).cast("long"))
+    paying = (stg_subscriptions.filter((F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") > day)))
+              .groupBy("user_id").agg(F.sum(rate12).alias("rate12")))
+    days = (stg_events.select("user_id", F.to_date("event_ts").alias("date_day")).filter(F.col("date_day") <= day).distinct()
+            .groupBy("user_id").agg(F.max("date_day").alias("last_active_day"), F.count_if(F.col("date_day") > F.date_sub(day, 30)).alias("active_days_30")))
+    none = F.lit(0).cast("long")
+    return (stg_users.filter(F.to_date("created_at") <= day).join(paying, "user_id", "left").join(days, "user_id", "left")
+            .select("user_id", "country", "signup_channel", (F.coalesce("rate12", none) / F.lit(12.0)).alias("mrr_gbp"),
+                    "last_active_day", F.coalesce("active_days_30", none).alias("active_days_30"))
+            .withColumn("at_risk", (F.col("mrr_gbp") > 0) & (F.col("active_days_30") == 0)))
+
+
 def net_revenue_retention_monthly(stg_subscriptions: DataFrame,
                                   as_of: dt.date | str | None = None) -> DataFrame:
     """For each month's paying users, the share of their revenue held 1, 3 and 12 months later.
@@ -186,17 +267,7 @@ def net_revenue_retention_monthly(stg_subscriptions: DataFrame,
     Periods become one row per closing day they cover, summed per user and month first, so the
     window that looks ahead holds at most one row per month of a user.
     """
-    hi = stg_subscriptions.agg(F.coalesce(F.max("end_date"), _as_of_column(as_of))).scalar()
-    periods = (stg_subscriptions
-               .select("user_id", "start_date", F.coalesce("end_date", hi).alias("ends"), F.date_sub(hi, 1).alias("last_day"),
-                       monthly_rate_twelfths(F.col("billing_period"), F.col("price_gbp")).alias("rate12"))
-               .filter(F.col("user_id").isNotNull() & F.col("start_date").isNotNull() & (F.col("start_date") < F.col("ends"))))
-    closing = F.least(F.last_day("month_start"), "last_day")
-    held = (periods.withColumn("month_start", F.explode(F.sequence(
-                F.trunc("start_date", "month").cast("date"), F.trunc(F.date_sub("ends", 1), "month").cast("date"), F.expr("interval 1 month"))))
-            .filter((F.col("start_date") <= closing) & (closing < F.col("ends")))
-            .groupBy("user_id", "month_start").agg(F.sum("rate12").alias("rate12"), F.max("last_day").alias("last_day"))
-            .filter(F.col("rate12") > 0)
+    held = (_closing_revenue(stg_subscriptions.filter(F.col("user_id").isNotNull()), _calendar_end(stg_subscriptions, as_of))
             .withColumn("nth", F.year("month_start") * 12 + F.month("month_start")))
     ahead = Window.partitionBy("user_id").orderBy("nth")
     later = {n: F.coalesce(F.sum("rate12").over(ahead.rangeBetween(n, n)), F.lit(0)) for n in (1, 3, 12)}

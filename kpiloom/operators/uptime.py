@@ -95,6 +95,37 @@ def _hour_range(start, end):
     return F.sequence(timestamp_literal(start), timestamp_literal(end), hours(1))
 
 
+def telemetry_hourly_rollup(stg_telemetry: DataFrame) -> DataFrame:
+    """One row per asset and hour with a reading: readings, those not up, and wind speeds.
+
+    Readings that are equal in all columns count once, so delivering telemetry again changes
+    nothing; readings that share only asset and time each count. An hour runs from its full hour
+    on. Repeats are removed by grouping on all columns, which spreads an asset that reports every
+    few seconds over all tasks; per hour only sums meet.
+    """
+    is_up = F.coalesce(F.col("status") == "up", F.lit(False))
+    return (stg_telemetry.select("asset_id", "ts", "status", "wind_speed_ms").distinct()
+            .groupBy("asset_id", hour_start(F.col("ts")).alias("hour_ts"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(~is_up).alias("down_readings"), F.avg("wind_speed_ms").alias("avg_wind_ms"),
+                 F.min("wind_speed_ms").alias("min_wind_ms"), F.max("wind_speed_ms").alias("max_wind_ms")))
+
+
+def lost_capacity_monthly(uptime_hourly: DataFrame, stg_assets: DataFrame) -> DataFrame:
+    """Per region and month: rated turbine capacity that reported, how much of it was down, and
+    the share that was available.
+
+    Each turbine and clock hour with a reading weighs the turbine's capacity, and is lost by the share of
+    its readings that were not up. Hours without a reading count nowhere; turbines without a region
+    form a group of their own. Readings become one row per asset and hour before they are joined.
+    """
+    turbines = (stg_assets.filter(F.col("asset_type") == "turbine").select("asset_id", "region", (F.col("capacity_kw") / 1000).alias("mw")))
+    share_down = F.count_if(F.col("is_up") == 0) / F.count(F.lit(1))
+    return (uptime_hourly.groupBy("asset_id", hour_start(F.col("ts")).alias("hour")).agg(share_down.alias("down")).join(turbines, "asset_id")
+            .groupBy("region", F.trunc(F.to_date("hour"), "month").alias("month_start"))
+            .agg(F.sum("mw").alias("reported_mwh"), F.sum(F.col("mw") * F.col("down")).alias("lost_mwh"))
+            .withColumn("capacity_availability", F.when(F.col("reported_mwh") > 0, 1 - F.col("lost_mwh") / F.col("reported_mwh"))))
+
+
 def asset_hour_grid(stg_assets: DataFrame, start=DEFAULT_GRID_START,
                     end=DEFAULT_GRID_END) -> DataFrame:
     """Every staged asset at every whole hour from ``start`` to ``end``, both included.

@@ -112,30 +112,6 @@ from stg_events
 group by all
 """
 
-MART_RETENTION_COHORTS_SQL = """
-with u as (
-    select user_id, cast(created_at as date) as signup_date,
-           cast(date_trunc('month', created_at) as date) as cohort_month
-    from dim_user where user_id is not null
-), hits as (
-    select u.user_id, u.cohort_month,
-           f.date_day - u.signup_date as day_n
-    from u join fct_usage_daily f on f.user_id = u.user_id and f.is_active = 1
-)
-select u.cohort_month,
-       cast(count(distinct u.user_id) as bigint) as cohort_size,
-       cast(count(distinct case when h.day_n between 7 and 13 then h.user_id end) as bigint)
-           as retained_d7_users,
-       cast(count(distinct case when h.day_n between 30 and 36 then h.user_id end) as bigint)
-           as retained_d30_users,
-       count(distinct case when h.day_n between 7 and 13 then h.user_id end)
-           / count(distinct u.user_id) as retained_d7_rate,
-       count(distinct case when h.day_n between 30 and 36 then h.user_id end)
-           / count(distinct u.user_id) as retained_d30_rate
-from u left join hits h on h.user_id = u.user_id and h.cohort_month = u.cohort_month
-group by u.cohort_month
-"""
-
 ACTIVATION_RATE_SQL = """
 with u as (
     select user_id, signup_channel, cast(created_at as date) as signup_date,

@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.operators import (dashboards, incidents, metrics, quality, revenue, uptime,
+from kpiloom.operators import (churn, dashboards, incidents, metrics, quality, revenue, uptime,
                                usage)
 from kpiloom.plans import warehouse
 from kpiloom.plans.models import Warehouse
 from kpiloom.session import run_folder
-from kpiloom.sources.raw import RawTables
+from kpiloom.sources.raw import RawTables, write_table
 from kpiloom.streaming import facts
 
 
@@ -173,6 +173,31 @@ def net_revenue_retention_monthly(spark: SparkSession, raw_dir: str) -> DataFram
     return revenue.net_revenue_retention_monthly(_wh(spark, raw_dir)["stg_subscriptions"]).orderBy("month_start")
 
 
+def mrr_movements_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.mrr_movements_monthly(_wh(spark, raw_dir)["stg_subscriptions"]).orderBy("month_start")
+
+
+def account_health(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return revenue.account_health(wh["stg_users"], wh["stg_subscriptions"], wh["stg_events"])
+
+
+def churn_risk_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return churn.churn_risk_scores(wh["stg_subscriptions"], wh["stg_events"], wh["stg_users"])
+
+
+def metrics_by_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return metrics.metrics_by_dimension(wh["stg_subscriptions"], wh["fct_usage_daily"], wh["fct_asset_uptime_daily"],
+                                        wh["stg_users"], wh["stg_assets"])
+
+
+def lost_capacity_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return uptime.lost_capacity_monthly(wh["fct_asset_uptime_hourly"], wh["stg_assets"])
+
+
 def churned_mrr_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.churned_mrr_daily(_wh(spark, raw_dir)["stg_subscriptions"]).orderBy("date_day")
 
@@ -332,6 +357,18 @@ def ingest_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse.ingest_raw_tables(spark, raw_dir, run_folder(spark, "ingest_raw_tables"))
 
 
+def quarantine_failing_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the staged tables split into trusted and quarantined rows; counts by reason."""
+    return warehouse.quarantine_failing_rows(spark, raw_dir, run_folder(spark, "quarantine_failing_rows"))
+
+
+def telemetry_hourly_rollup(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Write the hourly telemetry rollup, replacing the previous one in ``state_dir``."""
+    path = f"{state_dir.rstrip('/') if state_dir else run_folder(spark, 'telemetry')}/telemetry_hourly_rollup"
+    write_table(uptime.telemetry_hourly_rollup(_wh(spark, raw_dir)["stg_telemetry"]), path)
+    return spark.read.parquet(path)
+
+
 def derive_incidents(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse.write_derived_incidents(
         spark, raw_dir, run_folder(spark, "derive_incidents") + "/incidents")

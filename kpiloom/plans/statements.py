@@ -28,7 +28,6 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
                                 ("fct_asset_uptime_daily", "dim_asset")),
     "mart_mttr_region_daily": (incidents.MART_MTTR_REGION_DAILY_SQL,
                                ("fct_incidents", "dim_asset")),
-    "mart_retention_cohorts": (usage.MART_RETENTION_COHORTS_SQL, ("dim_user", "fct_usage_daily")),
     "mart_revenue_summary_monthly": (revenue.MART_REVENUE_SUMMARY_MONTHLY_SQL, ("fct_mrr_daily",)),
     "metric_mrr_gbp": (metrics.METRIC_MRR_GBP_SQL, ("fct_mrr_daily",)),
     "metric_dau": (metrics.METRIC_DAU_SQL, ("fct_usage_daily",)),

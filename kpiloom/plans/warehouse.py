@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiloom.operators import dashboards, incidents, quality, revenue
+from kpiloom.operators.quarantine import TRUSTED, with_reason
 from kpiloom.plans.models import (CORE_MODELS, DEPENDENCIES, MART_MODELS, MODELS,
                                   STAGING_MODELS, STORED_MODELS, VIEW_MODELS, Warehouse)
 from kpiloom.sources.raw import write_table
@@ -123,6 +124,37 @@ def ingest_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFr
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_staged bigint")
 
 
+def quarantine_failing_rows(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Store every staged model split by the staging checks, and count the rows by reason.
+
+    Each model is read and written once, to ``<out_dir>/<model>`` with one folder per reason, replacing
+    earlier tables: ``trusted_rows`` and ``quarantined_rows`` read the two parts. Returns
+    ``(model, reason, row_count)``; a model's counts add up to its staged rows.
+    """
+    wh = Warehouse.from_folder(spark, raw_dir)
+    counts = []
+    for model in STAGING_MODELS:
+        write_table(with_reason(model, wh[model], wh["stg_assets"]), f"{out_dir.rstrip('/')}/{model}", ["reason"])
+        counts.append(_split_rows(spark, out_dir, model, wh[model]).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(model).alias("model"), "reason", "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _split_rows(spark: SparkSession, out_dir: str, model: str, like: DataFrame) -> DataFrame:
+    schema = T.StructType([*like.schema.fields, T.StructField("reason", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/{model}")
+
+
+def trusted_rows(spark: SparkSession, out_dir: str, model: str) -> DataFrame:
+    """The rows of a staged model that passed all staging checks."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{model}").filter(F.col("reason") == TRUSTED).drop("reason")
+
+
+def quarantined_rows(spark: SparkSession, out_dir: str, model: str) -> DataFrame:
+    """The rows of a staged model that were set aside, with the reason."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{model}").filter(F.col("reason") != TRUSTED)
+
+
 def publish_models(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
     """Register each model as a temporary view under its name and report
     ``(model, row_count)``. The counts are one lazy union; nothing runs until it is read."""
