@@ -1,13 +1,14 @@
 """Facts kept current from streams and incremental loads.
 
 Every stream here is stateless in Spark: each micro-batch is reduced to small partial
-results (counts per key, first/last down reading per asset-hour, distinct user-days) that
-are stored per batch in a ``BatchLogTable``, and the result tables are views that merge
-them. Late and repeated rows simply land in a later batch and merge like any other, so no
+results (counts per key, first/last down reading per asset-hour, distinct user-days). Usage,
+uptime and daily actives merge them into a ``MergedTable``, which stores one row per key. Outages
+and rejected events are stored per batch in a ``BatchLogTable``, and their tables are views over the
+batches. Late and repeated rows simply land in a later batch and merge like any other, so no
 watermark is needed and nothing is dropped for arriving late. The stream checkpoint records
-which files each batch read; a replayed batch rewrites its own folder, so restarts neither
-lose nor double-count input. With ``compact_every=n`` a stream folds its stored batches
-into a snapshot after every n-th batch, so reads stay proportional to the table.
+which files each batch read; a replayed batch is merged once or rewrites its own folder, so
+restarts neither lose nor double-count input. With ``compact_every=n`` the outage stream folds its
+stored batches into a snapshot after every n-th batch, so reads stay proportional to the table.
 """
 
 from __future__ import annotations
@@ -21,18 +22,16 @@ from pyspark.sql.streaming import StreamingQuery
 from kpiloom.functions.dates import day_of
 from kpiloom.functions.text import clean_event_type, is_usable_type
 from kpiloom.operators import incidents, staging
+from kpiloom.streaming.merged import MergedTable
 from kpiloom.streaming.tables import BatchLogTable, read_stream
 
-USAGE_KEYS = ("user_id", "date_day")
+USAGE_SCHEMA = "user_id string, date_day date, event_count bigint, create_alert_count bigint, export_report_count bigint"
 USAGE_MEASURES = ("event_count", "create_alert_count", "export_report_count")
-UPTIME_SCHEMA = "asset_id string, date_day date, total_hours bigint, downtime_hours bigint, batch bigint"
-DAU_SCHEMA = "date_day date, dau bigint, batch bigint"
+UPTIME_SCHEMA = "asset_id string, date_day date, total_hours bigint, downtime_hours bigint"
 OUTAGE_SCHEMA = ("asset_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, duration_hours bigint, "
                  "batch bigint")
 QUARANTINE_SCHEMA = ("event_id string, user_id string, event_type string, event_ts timestamp_ntz, "
                      "reason string, batch bigint")
-USAGE_SCHEMA = ("user_id string, date_day date, event_count bigint, create_alert_count bigint, "
-                "export_report_count bigint, batch bigint")
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, trigger: dict | None,
@@ -64,45 +63,40 @@ def usage_counts(stg_events: DataFrame) -> DataFrame:
                  F.count_if(F.col("event_type") == "export_report").alias("export_report_count")))
 
 
+def usage_table(spark: SparkSession, table_path: str) -> MergedTable:
+    """The stored usage fact: one row per user and day."""
+    return MergedTable(spark, table_path, USAGE_SCHEMA, {m: F.sum for m in USAGE_MEASURES})
+
+
 def read_usage_daily(spark: SparkSession, table_path: str) -> DataFrame:
-    """The usage fact merged from its batches: counts summed per (user, day)."""
-    sums = BatchLogTable(spark, table_path, USAGE_KEYS).read_sum(USAGE_MEASURES, USAGE_SCHEMA)
-    return sums.select(*USAGE_KEYS, *[F.col(m).cast("long").alias(m) for m in USAGE_MEASURES],
-                       F.lit(1).alias("is_active"))
+    return usage_table(spark, table_path).read().withColumn("is_active", F.lit(1))
 
 
 def stream_usage_daily(spark: SparkSession, source_folder: str, table_path: str,
                        checkpoint: str, files_per_batch: int | None = None,
-                       trigger: dict | None = None, pattern: str | None = None,
-                       compact_every: int | None = None) -> DataFrame | StreamingQuery:
+                       trigger: dict | None = None, pattern: str | None = None) -> DataFrame | StreamingQuery:
     """Maintain the daily usage fact from product-event files landing in ``source_folder``.
 
     With the default trigger the stream processes what has landed and stops; pass e.g.
     ``{"processingTime": "1 minute"}`` to keep it running. Returns the current fact, or the
     running query; ``read_usage_daily`` reads the fact at any time.
     """
-    table = BatchLogTable(spark, table_path, USAGE_KEYS)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(usage_counts(batch), batch_id)
-        if _due(batch_id, compact_every):
-            table.compact_sum(USAGE_MEASURES)
-
+    table = usage_table(spark, table_path)
     events = staging.stg_events(read_stream(spark, source_folder, "product_events",
                                             files_per_batch, pattern))
-    return _run(events, sink, checkpoint, trigger, lambda: read_usage_daily(spark, table_path))
+    return _run(events, lambda batch, batch_id: table.merge_batch(usage_counts(batch), batch_id), checkpoint, trigger,
+                lambda: read_usage_daily(spark, table_path))
 
 
 def merge_usage_load(spark: SparkSession, table_path: str, product_events: DataFrame,
                      load_id: int) -> DataFrame:
     """Merge one load of raw product events into the usage fact at ``table_path``.
 
-    The load's partial counts are stored under its ``load_id``; rerunning a load replaces its
-    earlier contribution, so a repeated merge changes nothing. Returns the merged fact, which
-    equals the batch fact over all loads however the events were split.
+    Only the months that the load has events in are rewritten. A ``load_id`` that has been merged is
+    not merged again, so a rerun changes nothing; send corrected events as a new load. Returns the
+    merged fact, which equals the batch fact over all loads however the events were split.
     """
-    table = BatchLogTable(spark, table_path, USAGE_KEYS)
-    table.write_batch(usage_counts(staging.stg_events(product_events)), load_id)
+    usage_table(spark, table_path).merge_batch(usage_counts(staging.stg_events(product_events)), load_id)
     return read_usage_daily(spark, table_path)
 
 
@@ -116,70 +110,60 @@ def uptime_counts(stg_telemetry: DataFrame) -> DataFrame:
                  .alias("downtime_hours")))
 
 
+def uptime_table(spark: SparkSession, table_path: str) -> MergedTable:
+    """The stored reading counts: one row per asset and day."""
+    return MergedTable(spark, table_path, UPTIME_SCHEMA, {"total_hours": F.sum, "downtime_hours": F.sum})
+
+
 def read_asset_uptime_daily(spark: SparkSession, table_path: str) -> DataFrame:
-    sums = BatchLogTable(spark, table_path, ("asset_id", "date_day")).read_sum(
-        ("total_hours", "downtime_hours"), UPTIME_SCHEMA)
-    return sums.select(
-        "asset_id", "date_day",
-        ((F.col("total_hours") - F.col("downtime_hours")).cast("double")
-         / F.col("total_hours")).alias("uptime_pct"),
-        F.col("downtime_hours").cast("long").alias("downtime_hours"),
-        F.col("total_hours").cast("long").alias("total_hours"))
+    up = (F.col("total_hours") - F.col("downtime_hours")).cast("double")
+    return uptime_table(spark, table_path).read().select(
+        "asset_id", "date_day", (up / F.col("total_hours")).alias("uptime_pct"), "downtime_hours", "total_hours")
 
 
 def stream_asset_uptime_daily(spark: SparkSession, source_folder: str, table_path: str,
                               checkpoint: str, files_per_batch: int | None = None,
-                              trigger: dict | None = None, pattern: str | None = None,
-                              compact_every: int | None = None) -> DataFrame | StreamingQuery:
+                              trigger: dict | None = None, pattern: str | None = None) -> DataFrame | StreamingQuery:
     """Maintain the per-asset daily uptime fact from telemetry files landing in
     ``source_folder``. Late readings (any lateness) and repeats count as in batch."""
-    table = BatchLogTable(spark, table_path, ("asset_id", "date_day"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(uptime_counts(batch), batch_id)
-        if _due(batch_id, compact_every):
-            table.compact_sum(("total_hours", "downtime_hours"))
-
+    table = uptime_table(spark, table_path)
     readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry",
                                                  files_per_batch, pattern))
-    return _run(readings, sink, checkpoint, trigger, lambda: read_asset_uptime_daily(spark, table_path))
+    return _run(readings, lambda batch, batch_id: table.merge_batch(uptime_counts(batch), batch_id), checkpoint, trigger,
+                lambda: read_asset_uptime_daily(spark, table_path))
 
 
 # Daily active users --------------------------------------------------------------------
 
+def dau_table(spark: SparkSession, table_path: str) -> MergedTable:
+    """The stored daily actives: one row per day. A day's count can only grow."""
+    return MergedTable(spark, f"{table_path}/dau", "date_day date, dau bigint", {"dau": F.max}, ranges="yyyy")
+
+
 def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
                files_per_batch: int | None = None, trigger: dict | None = None,
-               pattern: str | None = None, compact_every: int | None = None) -> DataFrame | StreamingQuery:
+               pattern: str | None = None) -> DataFrame | StreamingQuery:
     """Keep daily distinct active users current from product-event files.
 
-    Each batch stores its distinct (day, user) pairs, partitioned by month, then recounts
-    the days it touched and upserts them into the per-day table. Those days and their months
-    are named in the filter, so the partitions of other months are not read. A
-    repeated or late event never counts a user twice.
+    Each batch merges its distinct (day, user) pairs into a table of their own, then recounts the
+    days it touched. Only the months of these days are read. A repeated or late event never
+    counts a user twice.
     """
-    pairs = BatchLogTable(spark, f"{table_path}/user_days", ("month", "date_day", "user_id"),
-                          partition_by=("month",))
-    daily = BatchLogTable(spark, f"{table_path}/dau", ("date_day",))
+    pairs = MergedTable(spark, f"{table_path}/user_days", "date_day date, user_id string", {})
+    daily = dau_table(spark, table_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Used twice below; kept for the length of the batch so its files are read once.
         seen = (batch.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-                .select(day_of(F.col("event_ts")).alias("date_day"), "user_id").distinct()
-                .withColumn("month", F.trunc("date_day", "month"))).persist()
+                .select(day_of(F.col("event_ts")).alias("date_day"), "user_id").distinct()).persist()
         try:
-            pairs.write_batch(seen, batch_id)
+            pairs.merge_batch(seen, batch_id)
             days = [r["date_day"] for r in seen.select("date_day").distinct().collect()]
-            if not days:
-                return
-            recount = (pairs.rows()
-                       .filter(F.col("month").isin(sorted({d.replace(day=1) for d in days})) & F.col("date_day").isin(days))
-                       .groupBy("date_day").agg(F.countDistinct("user_id").alias("dau")))
-            daily.write_batch(recount, batch_id)
         finally:
             seen.unpersist()
-        if _due(batch_id, compact_every):
-            pairs.compact({})
-            daily.compact_latest()
+        recount = (pairs.stored().filter(F.col("date_range").isin(sorted({f"{d:%Y-%m}" for d in days})) & F.col("date_day").isin(days))
+                   .groupBy("date_day").agg(F.count("user_id").alias("dau")))
+        daily.merge_batch(recount, batch_id)
 
     events = staging.stg_events(read_stream(spark, source_folder, "product_events",
                                             files_per_batch, pattern))
@@ -187,9 +171,7 @@ def stream_dau(spark: SparkSession, source_folder: str, table_path: str, checkpo
 
 
 def read_dau(spark: SparkSession, table_path: str) -> DataFrame:
-    latest = BatchLogTable(spark, f"{table_path}/dau", ("date_day",)).read_latest(
-        ("date_day", "dau"), DAU_SCHEMA)
-    return latest.select("date_day", F.col("dau").cast("long").alias("dau"))
+    return dau_table(spark, table_path).read()
 
 
 # Event validation ----------------------------------------------------------------------

@@ -6,11 +6,13 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kpiloom.operators import incidents
 from kpiloom.plans.models import Warehouse
 from kpiloom.sources.raw import RawTables, SchemaMismatch
 from kpiloom.streaming import facts
+from kpiloom.streaming.merged import MergedTable
 from kpiloom.streaming.tables import BatchLogTable
 
 
@@ -52,11 +54,11 @@ def _two_runs(job, spark, small, tmp_path, table, **options):
 def test_usage_stream_restarts_and_matches_batch(spark, small, batch_wh, tmp_path):
     got = _two_runs(facts.stream_usage_daily, spark, small, tmp_path, "product_events")
     assert _sorted(got) == _sorted(batch_wh["fct_usage_daily"])
-    # A replayed batch rewrites its own folder and changes nothing.
-    table = BatchLogTable(spark, str(tmp_path / "table"), facts.USAGE_KEYS)
-    replay = table.batches().filter("batch = 1").drop("batch")
-    table.write_batch(spark.createDataFrame(replay.collect(), replay.schema), 1)
-    assert _sorted(facts.read_usage_daily(spark, str(tmp_path / "table"))) == _sorted(got)
+    # The stored files themselves hold one row per key, and a replayed batch changes nothing.
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    assert stored.count() == stored.select("user_id", "date_day").distinct().count() == got.count()
+    facts.usage_table(spark, str(tmp_path / "table")).merge_batch(facts.usage_counts(batch_wh["stg_events"]), 1)
+    assert _sorted(facts.read_usage_daily(spark, str(tmp_path / "table"))) == _sorted(batch_wh["fct_usage_daily"])
 
 
 def test_uptime_stream_matches_batch(spark, small, batch_wh, tmp_path):
@@ -95,16 +97,32 @@ def test_incremental_loads_any_split_and_rerun(spark, small, batch_wh, tmp_path)
     assert _sorted(got) == _sorted(batch_wh["fct_usage_daily"])
 
 
-def test_compaction_keeps_the_table_and_skips_folded_batches(spark, small, batch_wh, tmp_path):
-    events = batch_wh.raw["product_events"]
-    parts = events.randomSplit([0.25, 0.25, 0.5], seed=5)
-    table = str(tmp_path / "usage")
-    facts.merge_usage_load(spark, table, parts[0], load_id=1)
-    facts.merge_usage_load(spark, table, parts[1], load_id=2)
-    log = BatchLogTable(spark, table, facts.USAGE_KEYS)
-    log.compact_sum(facts.USAGE_MEASURES)
-    got = facts.merge_usage_load(spark, table, parts[2], load_id=3)
-    assert _sorted(got) == _sorted(batch_wh["fct_usage_daily"])
+def test_a_merge_that_stopped_halfway_is_finished(spark, tmp_path, monkeypatch):
+    rows = lambda *r: spark.createDataFrame([(u, dt.date(2025, m, 1), n) for u, m, n in r], "user_id string, date_day date, n long")
+    table = lambda: MergedTable(spark, str(tmp_path / "table"), "user_id string, date_day date, n long", {"n": F.sum})
+    table().merge_batch(rows(("a", 1, 1), ("a", 2, 1)), 1)
+    with monkeypatch.context() as m:
+        def stop(*_):
+            raise RuntimeError("stopped")
+        m.setattr(MergedTable, "_put_in_place", stop)
+        with pytest.raises(RuntimeError):
+            table().merge_batch(rows(("a", 1, 10), ("b", 3, 10)), 2)
+    table().merge_batch(rows(("a", 2, 100)), 3)
+    table().merge_batch(rows(("a", 1, 10), ("b", 3, 10)), 2)  # rerun
+    assert sorted((r.user_id, r.date_day.month, r.n) for r in table().read().collect()) == [("a", 1, 11), ("a", 2, 101), ("b", 3, 10)]
+    # Only the months of a batch are written again.
+    kept = sorted((tmp_path / "table" / "date_range=2025-03").iterdir())
+    table().merge_batch(rows(("a", 1, 1)), 4)
+    assert kept == sorted((tmp_path / "table" / "date_range=2025-03").iterdir())
+
+
+def test_compaction_keeps_the_table_and_skips_folded_batches(spark, tmp_path):
+    log = BatchLogTable(spark, str(tmp_path / "log"), ("k",))
+    for i in (1, 2):
+        log.write_batch(spark.createDataFrame([("a", i), ("b", 1)], "k string, n int"), i)
+    log.compact_sum(["n"])
+    log.write_batch(spark.createDataFrame([("a", 10)], "k string, n int"), 3)
+    assert sorted(tuple(r) for r in log.read_sum(["n"]).collect()) == [("a", 13), ("b", 2)]
     assert log.rows().filter("batch < 2").count() == 0
 
     latest = BatchLogTable(spark, str(tmp_path / "latest"), ("k",))
@@ -115,27 +133,9 @@ def test_compaction_keeps_the_table_and_skips_folded_batches(spark, small, batch
     assert sorted(latest.read_latest(["k", "v"]).collect()) == [("a", 2), ("b", 3)]
 
 
-@pytest.mark.parametrize("job", ["usage", "uptime", "outages", "dau"])
-def test_streams_that_compact_as_they_go(spark, small, batch_wh, tmp_path, job):
-    if job == "usage":
-        got = _two_runs(facts.stream_usage_daily, spark, small, tmp_path, "product_events",
-                        compact_every=2)
-        want = batch_wh["fct_usage_daily"]
-    elif job == "uptime":
-        got = _two_runs(facts.stream_asset_uptime_daily, spark, small, tmp_path, "telemetry",
-                        compact_every=2)
-        want = batch_wh["fct_asset_uptime_daily"]
-    elif job == "outages":
-        got = _two_runs(facts.stream_outage_detection, spark, small, tmp_path, "telemetry",
-                        compact_every=1)
-        want = incidents.detect_outages(batch_wh["stg_telemetry"])
-    else:
-        got = _two_runs(facts.stream_dau, spark, small, tmp_path, "product_events",
-                        compact_every=1)
-        want = (batch_wh["fct_usage_daily"]
-                .filter("user_id is not null and date_day is not null")
-                .groupBy("date_day").count())
-    assert _sorted(got) == _sorted(want)
+def test_outage_stream_that_compacts_as_it_goes(spark, small, batch_wh, tmp_path):
+    got = _two_runs(facts.stream_outage_detection, spark, small, tmp_path, "telemetry", compact_every=1)
+    assert _sorted(got) == _sorted(incidents.detect_outages(batch_wh["stg_telemetry"]))
 
 
 def test_stream_reads_a_landing_folder_of_part_files(spark, small, batch_wh, tmp_path):
