@@ -242,8 +242,11 @@ def _key_check_failures(check: Check, models: Mapping[str, DataFrame]) -> DataFr
     elif check.kind == "unique_grain":
         violations = check_unique_grain(df, check.columns)
     elif check.kind == "relationships":
-        violations = check_relationships(df, check.columns[0], models[check.parent],
-                                         check.parent_field)
+        # Rows are counted per key first, so that only distinct keys meet the parent.
+        key = check.columns[0]
+        known = models[check.parent].select(F.col(check.parent_field).alias(key))
+        counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        return counts.join(known, key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
     else:
         raise ValueError(check.kind)
     return violations.agg(F.count(F.lit(1)).alias("failures"))

@@ -178,6 +178,14 @@ def _calendar_end(stg_subscriptions: DataFrame, as_of: dt.date | str | None) ->
     return stg_subscriptions.agg(F.coalesce(F.max("end_date"), _as_of_column(as_of))).scalar()
 
 
+def revenue_day_bounds(stg_subscriptions: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """First and last active day of each period (``date_day``). Their bounds are those of the daily
+    revenue, without computing it."""
+    periods = (stg_subscriptions.select("start_date", F.coalesce("end_date", _calendar_end(stg_subscriptions, as_of)).alias("ends"))
+               .filter(F.col("start_date") < F.col("ends")))
+    return periods.select(F.explode(F.array("start_date", F.date_sub("ends", 1))).alias("date_day"))
+
+
 def _closing_revenue(stg_subscriptions: DataFrame, hi: Column) -> DataFrame:
     """Each user's revenue in twelfths, above 0, on the closing day of each month, which is the
     month's latest day before ``hi`` (``user_id``, ``month_start``, ``rate12``, ``last_day``).

@@ -16,7 +16,7 @@ from kpiloom.operators import (churn, dashboards, incidents, metrics, quality, r
                                usage)
 from kpiloom.plans import warehouse
 from kpiloom.plans.models import Warehouse
-from kpiloom.session import run_folder
+from kpiloom.session import run_folder, shared_folder
 from kpiloom.sources.raw import RawTables, write_table
 from kpiloom.streaming import facts
 
@@ -339,18 +339,19 @@ def attach_region_baseline(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Jobs that write tables ------------------------------------------------------------------
-# Each run writes below its own new folder inside the cluster's shared checkpoint folder.
+# Without a folder of its own a run writes below the cluster's shared checkpoint folder.
 
-def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Full refresh of all 19 models into a fresh folder, each checked by the suite."""
-    status = warehouse.build_warehouse(spark, raw_dir, run_folder(spark, "build_warehouse"))
+def build_warehouse(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Full refresh of all 19 models, each checked by the suite. The tables are in ``state_dir``, or in
+    ``kpiloom/warehouse`` below the shared folder, and replace those of the last build."""
+    status = warehouse.build_warehouse(spark, raw_dir, state_dir or f"{shared_folder(spark)}/kpiloom/warehouse")
     return status.select("model", "status", "row_count", "failed_checks")
 
 
-def scheduled_daily_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The daily 06:00 UTC refresh for the current slot, with one retry."""
-    return warehouse.scheduled_daily_refresh(spark, raw_dir,
-                                             run_folder(spark, "scheduled_daily_refresh"))
+def scheduled_daily_refresh(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The daily 06:00 UTC refresh for the current slot, with one retry. Each day has a folder in
+    ``state_dir``, or in ``kpiloom/daily_refresh`` below the shared folder."""
+    return warehouse.scheduled_daily_refresh(spark, raw_dir, state_dir or f"{shared_folder(spark)}/kpiloom/daily_refresh")
 
 
 def ingest_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:

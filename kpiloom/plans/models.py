@@ -34,6 +34,8 @@ VIEW_MODELS = STAGING_MODELS + ("dim_user", "dim_asset", "fct_asset_uptime_hourl
                                 "fct_incidents")
 # Models that aggregate, join or window; these are worth computing once and storing.
 STORED_MODELS = tuple(m for m in MODELS if m not in VIEW_MODELS)
+# A full build leaves every fact and mart as a table; only what has no rows of its own stays a view.
+UNBUILT_MODELS = STAGING_MODELS + ("dim_user", "dim_asset")
 
 # Upstream models (or raw tables, for staging) of each model.
 DEPENDENCIES: dict[str, tuple[str, ...]] = {
@@ -129,10 +131,13 @@ class Warehouse:
         return self
 
     def _time_spine(self) -> DataFrame:
-        # The spine only needs the bounds of each fact's days. When the usage and uptime
-        # facts are not pinned, their day sets equal the days of the staged events and
-        # readings, whose bounds are a cheap partial aggregate over one column (no grouping
-        # by user or asset is needed).
+        # The spine only needs the bounds of each fact's days. When the facts are not pinned,
+        # these are the bounds of the subscription periods, and of the days of the staged events
+        # and readings: cheap partial aggregates over one or two columns.
+        if "fct_mrr_daily" in self._models:
+            revenue_days = self._models["fct_mrr_daily"]
+        else:
+            revenue_days = revenue.revenue_day_bounds(self["stg_subscriptions"], self.as_of)
         if "fct_usage_daily" in self._models:
             usage_days = self._models["fct_usage_daily"]
         else:
@@ -141,4 +146,4 @@ class Warehouse:
             uptime_days = self._models["fct_asset_uptime_daily"]
         else:
             uptime_days = self["stg_telemetry"].select(F.to_date("ts").alias("date_day"))
-        return dimensions.dim_time_spine(self["fct_mrr_daily"], usage_days, uptime_days)
+        return dimensions.dim_time_spine(revenue_days, usage_days, uptime_days)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from kpiloom.operators import dashboards, incidents, quality, revenue
 from kpiloom.operators.quarantine import TRUSTED, with_reason
 from kpiloom.plans.models import (CORE_MODELS, DEPENDENCIES, MART_MODELS, MODELS,
-                                  STAGING_MODELS, STORED_MODELS, VIEW_MODELS, Warehouse)
+                                  STAGING_MODELS, STORED_MODELS, UNBUILT_MODELS, Warehouse)
 from kpiloom.sources.raw import write_table
 from kpiloom.sources.schemas import WAREHOUSE_INPUTS
 from kpiloom.sources.snapshots import SnapshotTable
@@ -35,6 +35,7 @@ BUILD_STATUS_SCHEMA = T.StructType([
     T.StructField("checks_run", T.LongType()),
     T.StructField("failed_checks", T.LongType()),
     T.StructField("violations", T.StringType()),
+    T.StructField("path", T.StringType()),
 ])
 
 # Checks that only a faulty model fails; everything else can come from the raw values.
@@ -47,20 +48,21 @@ LAYER_OF = {**{m: "staging" for m in STAGING_MODELS}, **{m: "core" for m in CORE
 def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str,
                     as_of: dt.date | str | None = None,
                     suite: list[quality.Check] | None = None,
-                    views: tuple[str, ...] = VIEW_MODELS) -> DataFrame:
+                    views: tuple[str, ...] = UNBUILT_MODELS) -> DataFrame:
     """Full refresh of the 19 models, layer by layer, each checked before its dependants.
 
-    Models that aggregate, join or window are computed from the upstream models, written to
+    Facts, marts and the time spine are computed from the upstream models, written to
     ``<out_dir>/<model>`` (replacing the previous table) and read back, so everything
-    downstream builds on the stored rows. Models in ``views`` only select and filter one
-    input; like database views they are not copied but checked and used lazily (pass
-    ``views=()`` to store every model).
+    downstream builds on the stored rows, and two builds into one folder leave one set of tables.
+    Models in ``views``, by default the staged tables and their two dimensions, are like database views
+    not copied but checked and used lazily (pass ``views=()`` to store every model).
 
     A model is ``built`` even if checks find violations, since most come from the raw values.
     It is ``failed``, and its dependants are ``skipped``, if it cannot be computed, if a stored
     model has a fraction out of range, or if it repeats its key although nothing upstream
     repeats one. Returns one row per model: ``(model, layer, kind, status, row_count,
-    checks_run, failed_checks, violations)``; ``violations`` names each failed check.
+    checks_run, failed_checks, violations, path)``; ``violations`` names each failed check, and
+    ``path`` the folder of a stored table.
     """
     suite = quality.default_suite() if suite is None else suite
     wh = Warehouse.from_folder(spark, raw_dir, as_of)
@@ -73,7 +75,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str,
         repeats[model] = any(repeats[d] for d in upstream)
         if any(status[d] != "built" for d in upstream):
             status[model] = "skipped"
-            rows.append((model, LAYER_OF[model], kind, "skipped", None, 0, 0, None))
+            rows.append((model, LAYER_OF[model], kind, "skipped", None, 0, 0, None, None))
             continue
         checks = [c for c in suite if c.model == model]
         try:
@@ -90,7 +92,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str,
             found = report.filter(~F.col("passed")).unionByName(size).collect()
         except PySparkException as error:
             status[model] = "failed"
-            rows.append((model, LAYER_OF[model], kind, "failed", None, 0, 0, str(error)[:500]))
+            rows.append((model, LAYER_OF[model], kind, "failed", None, 0, 0, str(error)[:500], None))
             continue
         row_count = next(r["failures"] for r in found if r["check"] == "row_count")
         failed = [r for r in found if r["check"] != "row_count"]
@@ -100,7 +102,8 @@ def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str,
         repeats[model] |= repeated
         status[model] = "failed" if faulty else "built"
         rows.append((model, LAYER_OF[model], kind, status[model], row_count, len(checks), len(failed),
-                     "; ".join(f"{r['check']}({r['columns']})={r['failures']}" for r in failed) or None))
+                     "; ".join(f"{r['check']}({r['columns']})={r['failures']}" for r in failed) or None,
+                     f"{out_dir.rstrip('/')}/{model}" if kind == "table" else None))
     return spark.createDataFrame(rows, BUILD_STATUS_SCHEMA)
 
 

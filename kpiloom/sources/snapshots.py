@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -24,11 +34,8 @@ class SnapshotTable:
 
     def latest_version(self) -> int | None:
         """Number of the newest published version, or None if nothing is published."""
-        try:
-            log = self.spark.read.parquet(f"{self.path}/log")
-        except AnalysisException:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        log = read_if_there(self.spark, f"{self.path}/log")
+        return None if log is None else log.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest published version, or the given one."""

@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from kpiloom.sources.raw import conform
 from kpiloom.sources.schemas import RAW_SCHEMAS
-from kpiloom.sources.snapshots import SnapshotTable
+from kpiloom.sources.snapshots import SnapshotTable, read_if_there
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
@@ -69,10 +69,7 @@ class BatchLogTable:
         writer.parquet(f"{self.path}/batch={batch_id}")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        return read_if_there(self.spark, self.path)
 
     def _snapshot(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.path}.compacted")
