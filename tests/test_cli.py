@@ -30,5 +30,5 @@ def test_stream_continues_from_its_state(spark, data_root, tmp_path):
     first = sorted(spark.read.parquet(str(tmp_path / "out")).collect())
     assert main(args) == 0
     assert first and sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == first
-    # The second run found no new file and stored no second batch.
-    assert [p.name for p in (tmp_path / "state/stream_dau/table/dau").glob("batch=*")] == ["batch=0"]
+    # The second run found no new file and merged no second batch.
+    assert [p.name for p in (tmp_path / "state/stream_dau/table/dau.merged").glob("batch-*")] == ["batch-0"]
