@@ -113,23 +113,25 @@ def down_hours(stg_telemetry: DataFrame) -> DataFrame:
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
-def runs_from_hours(hours_down: DataFrame) -> DataFrame:
-    """Outage runs from per-hour (first, last) down readings.
+def runs_from_hours(hours_down: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Outage runs from per-hour (first, last) down readings, per asset and, if given, ``within``
+    parts that no run may leave.
 
     Hours of one asset are taken in time order; a gap of more than one hour from the
     previous hour's last down reading starts a new run. Rows of the same asset and hour are
     merged first, so partial results from several loads can be passed together.
     """
-    merged = (hours_down.groupBy("asset_id", "hour")
+    keys = ["asset_id", *within]
+    merged = (hours_down.groupBy(*keys, "hour")
               .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
-    in_order = Window.partitionBy("asset_id").orderBy("first_ts")
+    in_order = Window.partitionBy(*keys).orderBy("first_ts")
     gap_before = F.lag("last_ts").over(in_order)
     starts_run = (gap_before.isNull() | (F.col("first_ts") > gap_before + hours(1))).cast("int")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (merged.select("asset_id", "first_ts", "last_ts", starts_run.alias("starts_run"))
-            .select("asset_id", "first_ts", "last_ts",
+    runs = (merged.select(*keys, "first_ts", "last_ts", starts_run.alias("starts_run"))
+            .select(*keys, "first_ts", "last_ts",
                     F.sum("starts_run").over(so_far).alias("run"))
-            .groupBy("asset_id", "run")
+            .groupBy(*keys, "run")
             .agg(F.min("first_ts").alias("start_ts"), F.max("last_ts").alias("last_ts")))
     return runs.select("asset_id", "start_ts", (F.col("last_ts") + hours(1)).alias("end_ts"),
                        whole_hours(F.col("start_ts"), F.col("last_ts") + hours(1))

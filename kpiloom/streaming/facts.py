@@ -1,14 +1,12 @@
 """Facts kept current from streams and incremental loads.
 
 Every stream here is stateless in Spark: each micro-batch is reduced to small partial
-results (counts per key, first/last down reading per asset-hour, distinct user-days). Usage,
-uptime and daily actives merge them into a ``MergedTable``, which stores one row per key. Outages
-and rejected events are stored per batch in a ``BatchLogTable``, and their tables are views over the
-batches. Late and repeated rows simply land in a later batch and merge like any other, so no
+results (counts per key, first/last down reading per asset-hour, distinct user-days), which are merged
+into a ``MergedTable`` with one row per key. Validated events are stored per batch in a
+``BatchLogTable``. Late and repeated rows simply land in a later batch and merge like any other, so no
 watermark is needed and nothing is dropped for arriving late. The stream checkpoint records
 which files each batch read; a replayed batch is merged once or rewrites its own folder, so
-restarts neither lose nor double-count input. With ``compact_every=n`` the outage stream folds its
-stored batches into a snapshot after every n-th batch, so reads stay proportional to the table.
+restarts neither lose nor double-count input.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kpiloom.functions.dates import day_of
+from kpiloom.functions.dates import hours as hour_interval
 from kpiloom.functions.text import clean_event_type, is_usable_type
 from kpiloom.operators import incidents, staging
 from kpiloom.streaming.merged import MergedTable
@@ -28,8 +27,6 @@ from kpiloom.streaming.tables import BatchLogTable, read_stream
 USAGE_SCHEMA = "user_id string, date_day date, event_count bigint, create_alert_count bigint, export_report_count bigint"
 USAGE_MEASURES = ("event_count", "create_alert_count", "export_report_count")
 UPTIME_SCHEMA = "asset_id string, date_day date, total_hours bigint, downtime_hours bigint"
-OUTAGE_SCHEMA = ("asset_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, duration_hours bigint, "
-                 "batch bigint")
 QUARANTINE_SCHEMA = ("event_id string, user_id string, event_type string, event_ts timestamp_ntz, "
                      "reason string, batch bigint")
 
@@ -48,11 +45,6 @@ def _run(stream: DataFrame, sink, checkpoint: str, trigger: dict | None,
     return query
 
 
-def _due(batch_id: int, every: int | None) -> bool:
-    """Whether a sink compacts its tables after batch ``batch_id`` (every ``every``-th)."""
-    return bool(every) and (batch_id + 1) % every == 0
-
-
 # Daily usage ---------------------------------------------------------------------------
 
 def usage_counts(stg_events: DataFrame) -> DataFrame:
@@ -184,7 +176,7 @@ def quarantine_reason(event_id, event_type):
 
 def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
     """The rejected events with their reasons."""
-    return BatchLogTable(spark, f"{table_path}/quarantine", ("event_id",)).rows(QUARANTINE_SCHEMA).drop("batch")
+    return BatchLogTable(spark, f"{table_path}/quarantine").rows(QUARANTINE_SCHEMA).drop("batch")
 
 
 def stream_event_quarantine(spark: SparkSession, source_folder: str, table_path: str,
@@ -194,8 +186,8 @@ def stream_event_quarantine(spark: SparkSession, source_folder: str, table_path:
     """Validate product events as they land: accepted rows, cleaned as staged events, go to
     ``<table_path>/accepted``; rejected rows go, unchanged and with a reason, to
     ``<table_path>/quarantine``. Returns the quarantine."""
-    accepted = BatchLogTable(spark, f"{table_path}/accepted", ("event_id",))
-    quarantine = BatchLogTable(spark, f"{table_path}/quarantine", ("event_id",))
+    accepted = BatchLogTable(spark, f"{table_path}/accepted")
+    quarantine = BatchLogTable(spark, f"{table_path}/quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Split into two outputs; kept for the length of the batch so its files are read once.
@@ -215,38 +207,44 @@ def stream_event_quarantine(spark: SparkSession, source_folder: str, table_path:
 
 # Outage runs ---------------------------------------------------------------------------
 
+def down_hours_table(spark: SparkSession, table_path: str) -> MergedTable:
+    """First and last down reading: one row per asset and hour."""
+    return MergedTable(spark, f"{table_path}/down_hours", "asset_id string, hour timestamp_ntz, first_ts timestamp_ntz, last_ts timestamp_ntz",
+                       {"first_ts": F.min, "last_ts": F.max}, date="hour")
+
+
+def outage_table(spark: SparkSession, table_path: str) -> MergedTable:
+    """The stored outages, in one part for each month that they touch."""
+    return MergedTable(spark, f"{table_path}/runs", "asset_id string, start_ts timestamp_ntz, last_ts timestamp_ntz", {"last_ts": F.max}, date="start_ts")
+
+
 def read_outages(spark: SparkSession, table_path: str) -> DataFrame:
-    return BatchLogTable(spark, f"{table_path}/runs", ("asset_id",)).read_latest(
-        ("asset_id", "start_ts", "end_ts", "duration_hours"), OUTAGE_SCHEMA)
+    """The outage runs, with those put together that go on from one month into the next."""
+    parts = outage_table(spark, table_path).read()
+    return incidents.runs_from_hours(parts.select("asset_id", F.col("start_ts").alias("hour"), F.col("start_ts").alias("first_ts"), "last_ts"))
 
 
 def stream_outage_detection(spark: SparkSession, source_folder: str, table_path: str,
                             checkpoint: str, files_per_batch: int | None = None,
-                            trigger: dict | None = None, pattern: str | None = None,
-                            compact_every: int | None = None) -> DataFrame | StreamingQuery:
+                            trigger: dict | None = None, pattern: str | None = None) -> DataFrame | StreamingQuery:
     """Keep the outage-run table current from telemetry files as they land.
 
-    Each batch stores the first and last down reading per asset-hour it saw, then rebuilds
-    the runs of just the assets it touched from all stored hours of those assets (at most
-    one row per asset-hour), so a late reading can join or extend earlier runs. The outage
-    table shows, per asset, the runs of the newest batch that touched it.
+    Each batch merges the first and last down reading per asset-hour into the stored hours, then
+    finds the runs of the months it touched anew from their hours. A late reading can so join or
+    extend earlier runs, and the work for a batch does not grow with what is stored of other months.
     """
-    hours = BatchLogTable(spark, f"{table_path}/down_hours", ("asset_id", "hour"))
-    runs = BatchLogTable(spark, f"{table_path}/runs", ("asset_id",))
+    hours, runs = down_hours_table(spark, table_path), outage_table(spark, table_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Used twice below; kept for the length of the batch so its files are read once.
         seen = incidents.down_hours(batch).persist()
         try:
-            hours.write_batch(seen, batch_id)
-            touched = seen.select("asset_id").distinct()
-            history = hours.rows().join(touched, "asset_id", "left_semi")
-            runs.write_batch(incidents.runs_from_hours(history), batch_id)
+            hours.merge_batch(seen, batch_id)
+            touched = [r[0] for r in seen.select(hours.range_of).distinct().collect()]
         finally:
             seen.unpersist()
-        if _due(batch_id, compact_every):
-            hours.compact({"first_ts": F.min, "last_ts": F.max})
-            runs.compact_latest()
+        found = incidents.runs_from_hours(hours.stored().filter(F.col("date_range").isin(touched)), within=("date_range",))
+        runs.merge_batch(found.select("asset_id", "start_ts", (F.col("end_ts") - hour_interval(1)).alias("last_ts")), batch_id, whole_ranges=True)
 
     readings = staging.stg_telemetry(read_stream(spark, source_folder, "telemetry",
                                                  files_per_batch, pattern))

@@ -41,7 +41,7 @@ class MergedTable:
     """A table with one row per key.
 
     ``schema`` names the stored columns, ``merge`` how each measure of two rows with the same key is
-    combined (``F.sum``, ``F.max``); all other columns are the key. ``date`` is the key column
+    combined (``F.sum``, ``F.max``); all other columns are the key. ``date`` is the date or time column
     whose range decides the folder; ``ranges`` is its length as a date format: by month, or
     ``yyyy-MM-dd`` where a month is too much to rewrite for a late row.
     """
@@ -49,7 +49,7 @@ class MergedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Mapping[str, Callable[[str], Column]],
                  date: str = "date_day", ranges: str = "yyyy-MM"):
         self.spark, self.path, self.schema, self.merge = spark, path.rstrip("/"), schema, merge
-        self.range_of = F.coalesce(F.date_format(date, ranges), F.lit(UNDATED))
+        self.range_of = F.coalesce(F.date_format(F.to_date(date), ranges), F.lit(UNDATED))
         self.files = Files(spark, self.path)
 
     def stored(self, path: str | None = None) -> DataFrame:
@@ -67,9 +67,9 @@ class MergedTable:
          .partitionBy("date_range").parquet(self.path))
         self.files.mark(f"{self.path}.merged/{batch}")
 
-    def merge_batch(self, rows: DataFrame, batch_id: int | str) -> None:
+    def merge_batch(self, rows: DataFrame, batch_id: int | str, whole_ranges: bool = False) -> None:
         """Merge ``rows`` as batch ``batch_id``. A batch that has been merged is not merged again,
-        whatever its rows."""
+        whatever its rows. With ``whole_ranges`` the rows replace all that the ranges they fall in held."""
         batch, staged = f"batch-{batch_id}", f"{self.path}.merging"
         is_merged = lambda name: self.files.exists(f"{self.path}.merged/{name}")
         for name in self.files.names(staged):  # what an earlier run has not finished
@@ -81,7 +81,7 @@ class MergedTable:
         rows = rows.withColumn("date_range", self.range_of).persist()  # read twice
         try:
             touched = [r[0] for r in rows.select("date_range").distinct().collect()]
-            both = self.stored().filter(F.col("date_range").isin(touched)).unionByName(rows)
+            both = rows if whole_ranges else self.stored().filter(F.col("date_range").isin(touched)).unionByName(rows)
             keys = [c for c in both.columns if c not in self.merge]
             one = both.groupBy(*keys).agg(*(combine(c).alias(c) for c, combine in self.merge.items())) if self.merge else both.distinct()
             one.hint("rebalance", "date_range").write.partitionBy("date_range").parquet(folder)

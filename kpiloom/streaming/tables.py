@@ -1,32 +1,19 @@
-"""Keyed result tables maintained from micro-batches, and stream sources over raw folders.
+"""Stream sources over raw folders, and tables that keep every micro-batch apart.
 
-A ``BatchLogTable`` stores what each micro-batch (or incremental load) contributes under
-``<path>/batch=<id>``. Writing a batch overwrites exactly its own folder, so a batch that is
-replayed after a failure, or a load that is rerun, replaces its earlier output instead of
-adding to it: together with the stream checkpoint this gives exactly-once results. The
-table's current contents are a view over the batches:
-
-- ``read_sum``: additive measures summed per key (counts from partial aggregates);
-- ``read_latest``: per key, the rows written by the newest batch that touched the key.
-
-``compact_sum`` and ``compact_latest`` fold all batches so far into one snapshot (a
-``SnapshotTable`` next to the log, which records every folded batch). Later reads take the
-snapshot plus the batches it does not hold, also when those are older; folded batch folders are
-skipped by partition pruning on ``batch``, so reads stay proportional to the table, not to its
-history.
+A ``BatchLogTable`` stores what each micro-batch contributes under ``<path>/batch=<id>``. Writing a
+batch overwrites exactly its own folder, so a batch that is replayed after a failure replaces its
+earlier output instead of adding to it: together with the stream checkpoint this gives
+exactly-once results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from kpiloom.sources.raw import conform
 from kpiloom.sources.schemas import RAW_SCHEMAS
-from kpiloom.sources.snapshots import SnapshotTable, read_if_there
+from kpiloom.sources.snapshots import read_if_there
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
@@ -53,94 +40,16 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 class BatchLogTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.partition_by = list(partition_by)
 
     def write_batch(self, df: DataFrame, batch_id: int | str) -> None:
         """Store ``df`` as the contribution of batch ``batch_id`` (replacing any earlier
         write of the same batch)."""
-        writer = df.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/batch={batch_id}")
-
-    def _log(self) -> DataFrame | None:
-        return read_if_there(self.spark, self.path)
-
-    def _snapshot(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}.compacted")
-
-    def _folded(self) -> tuple[DataFrame | None, list[int]]:
-        """The compacted snapshot (if any) and the batches it holds. Their ids are rows of
-        the snapshot, so both are published together."""
-        snapshot = self._snapshot()
-        if not snapshot.exists():
-            return None, []
-        rows = snapshot.read()
-        ids = [r["batch"] for r in rows.filter("names_batch").select("batch").collect()]
-        return rows.filter("not names_batch").drop("names_batch"), ids
-
-    def batches(self) -> DataFrame | None:
-        """All stored batches."""
-        return self._log()
+        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def rows(self, schema: str | None = None) -> DataFrame | None:
-        """Everything stored so far: the compacted snapshot plus the batches it does not hold,
-        whatever their order of arrival. A table without any is None, or empty if it gets a
-        ``schema``."""
-        base, folded = self._folded()
-        log = self._log()
-        fresh = log if log is None or not folded else log.filter(~F.col("batch").isin(folded))
-        if base is None:
-            return self.spark.createDataFrame([], schema) if fresh is None and schema else fresh
-        return base if fresh is None else base.unionByName(fresh)
-
-    def read_sum(self, measures: Sequence[str], schema: str | None = None) -> DataFrame:
-        """One row per key with each measure summed over all batches."""
-        rows = self.rows(schema)
-        if rows is None:
-            raise FileNotFoundError(self.path)
-        return rows.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in measures])
-
-    def read_latest(self, columns: Sequence[str] | None = None, schema: str | None = None) -> DataFrame:
-        """Per key, the rows of the newest batch that wrote the key."""
-        rows = self.rows(schema)
-        if rows is None:
-            raise FileNotFoundError(self.path)
-        newest = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-        latest = rows.join(newest, self.keys + ["batch"], "left_semi")
-        return latest.select(*(columns or [c for c in rows.columns if c != "batch"]))
-
-    def _fold(self, merge: Callable[[DataFrame, int], DataFrame]) -> None:
-        """Publish the merged rows of all batches stored so far, and which batches they are."""
-        log = self._log()
-        if log is None:
-            return
-        _, folded = self._folded()
-        ids = sorted({r["batch"] for r in log.select("batch").distinct().collect()} | set(folded))
-        merged = merge(self.rows().filter(F.col("batch").isin(ids)), ids[-1]).withColumn("names_batch", F.lit(False))
-        names = self.spark.createDataFrame([(i,) for i in ids], "batch long").select(
-            F.col("batch").cast(merged.schema["batch"].dataType).alias("batch"), F.lit(True).alias("names_batch"))
-        self._snapshot().write(merged.unionByName(names, allowMissingColumns=True))
-
-    def compact(self, merge: Mapping[str, Callable[[str], Column]]) -> None:
-        """Fold all batches so far into one row per key, merging each listed column with
-        its aggregate (``F.sum`` for counts, ``F.min``/``F.max`` for bounds); with no
-        columns the keys are just deduplicated."""
-        self._fold(lambda rows, last: rows.groupBy(*self.keys).agg(
-            *[fn(c).alias(c) for c, fn in merge.items()], F.lit(last).alias("batch")))
-
-    def compact_sum(self, measures: Sequence[str]) -> None:
-        """Fold all batches so far into one summed row per key."""
-        self.compact({m: F.sum for m in measures})
-
-    def compact_latest(self) -> None:
-        """Fold all batches so far into the newest rows per key."""
-        def newest(rows: DataFrame, _: int) -> DataFrame:
-            last = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-            return rows.join(last, self.keys + ["batch"], "left_semi")
-        self._fold(newest)
+        """The rows of all batches. A table without any is None, or empty if it gets a ``schema``."""
+        found = read_if_there(self.spark, self.path)
+        return self.spark.createDataFrame([], schema) if found is None and schema else found

@@ -81,9 +81,9 @@ def test_dau_stream_matches_batch(spark, small, batch_wh, tmp_path):
 def test_quarantine_splits_every_row(spark, small, batch_wh, tmp_path):
     got = _two_runs(facts.stream_event_quarantine, spark, small, tmp_path, "product_events")
     raw = batch_wh.raw["product_events"]
-    accepted = BatchLogTable(spark, str(tmp_path / "table" / "accepted"), ("event_id",))
-    assert got.count() + accepted.batches().count() == raw.count()
-    assert _sorted(accepted.batches().drop("batch")) == _sorted(batch_wh["stg_events"])
+    accepted = BatchLogTable(spark, str(tmp_path / "table" / "accepted"))
+    assert got.count() + accepted.rows().count() == raw.count()
+    assert _sorted(accepted.rows().drop("batch")) == _sorted(batch_wh["stg_events"])
     assert {r.reason for r in got.collect()} <= {"missing_event_id", "missing_event_type"}
 
 
@@ -116,26 +116,24 @@ def test_a_merge_that_stopped_halfway_is_finished(spark, tmp_path, monkeypatch):
     assert kept == sorted((tmp_path / "table" / "date_range=2025-03").iterdir())
 
 
-def test_compaction_keeps_the_table_and_skips_folded_batches(spark, tmp_path):
-    log = BatchLogTable(spark, str(tmp_path / "log"), ("k",))
-    for i in (1, 2):
-        log.write_batch(spark.createDataFrame([("a", i), ("b", 1)], "k string, n int"), i)
-    log.compact_sum(["n"])
-    log.write_batch(spark.createDataFrame([("a", 10)], "k string, n int"), 3)
-    assert sorted(tuple(r) for r in log.read_sum(["n"]).collect()) == [("a", 13), ("b", 2)]
-    assert log.rows().filter("batch < 2").count() == 0
-
-    latest = BatchLogTable(spark, str(tmp_path / "latest"), ("k",))
-    latest.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 1)
-    latest.write_batch(spark.createDataFrame([("a", 2)], "k string, v int"), 2)
-    latest.compact_latest()
-    latest.write_batch(spark.createDataFrame([("b", 3)], "k string, v int"), 3)
-    assert sorted(latest.read_latest(["k", "v"]).collect()) == [("a", 2), ("b", 3)]
+def test_late_readings_join_outages_and_leave_other_months_alone(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
 
+    def send(name, *times):
+        """Run the stream on made-up down readings of one asset."""
+        kinds = dict(asset_id=pa.string(), ts=pa.timestamp("us"), status=pa.string(), wind_speed_ms=pa.float64())
+        values = (["A"] * len(times), [dt.datetime(2025, *t) for t in times], ["down"] * len(times), [1.0] * len(times))
+        pq.write_table(pa.table({c: pa.array(v, kinds[c]) for c, v in zip(kinds, values)}), landing / name)
+        got = facts.stream_outage_detection(spark, str(landing), str(tmp_path / "table"), str(tmp_path / "checkpoint"), pattern="*.parquet")
+        return sorted((r.start_ts, r.end_ts, r.duration_hours) for r in got.collect())
 
-def test_outage_stream_that_compacts_as_it_goes(spark, small, batch_wh, tmp_path):
-    got = _two_runs(facts.stream_outage_detection, spark, small, tmp_path, "telemetry", compact_every=1)
-    assert _sorted(got) == _sorted(incidents.detect_outages(batch_wh["stg_telemetry"]))
+    at = lambda *t: dt.datetime(2025, *t)
+    assert send("a.parquet", (1, 5, 1), (1, 31, 22), (2, 1, 0), (2, 1, 1)) == [
+        (at(1, 5, 1), at(1, 5, 2), 1), (at(1, 31, 22), at(1, 31, 23), 1), (at(2, 1, 0), at(2, 1, 2), 2)]
+    february = sorted((tmp_path / "table/runs/date_range=2025-02").iterdir())
+    assert send("b.parquet", (1, 31, 23)) == [(at(1, 5, 1), at(1, 5, 2), 1), (at(1, 31, 22), at(2, 1, 2), 4)]
+    assert february == sorted((tmp_path / "table/runs/date_range=2025-02").iterdir())
 
 
 def test_stream_reads_a_landing_folder_of_part_files(spark, small, batch_wh, tmp_path):
@@ -147,20 +145,6 @@ def test_stream_reads_a_landing_folder_of_part_files(spark, small, batch_wh, tmp
     assert _sorted(got) == _sorted(batch_wh["fct_usage_daily"])
 
 
-def test_late_load_after_compaction_is_kept(spark, tmp_path):
-    log = BatchLogTable(spark, str(tmp_path / "log"), ["k"])
-    load = lambda i, *rows: log.write_batch(spark.createDataFrame(rows, "k string, n long"), i)
-    read = lambda: sorted(tuple(r) for r in log.read_sum(["n"]).collect())
-    load(1, ("a", 1))
-    load(3, ("a", 10), ("b", 5))
-    log.compact_sum(["n"])
-    load(2, ("a", 100), ("c", 7))
-    assert read() == [("a", 111), ("b", 5), ("c", 7)]
-    load(3, ("a", 10), ("b", 5))  # a rerun of a folded load changes nothing
-    log.compact_sum(["n"])
-    assert read() == [("a", 111), ("b", 5), ("c", 7)]
-
-
 def _events(folder, name, rows, without=()):
     """Write made-up product events (id, user, type, time) as one landing file."""
     columns = dict(zip(("event_id", "user_id", "event_type", "event_ts"), zip(*rows)))
