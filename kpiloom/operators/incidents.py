@@ -155,6 +155,34 @@ def detect_outages(stg_telemetry: DataFrame) -> DataFrame:
     return runs_from_hours(down_hours(stg_telemetry))
 
 
+def simultaneous_outages_daily(outages: DataFrame, stg_assets: DataFrame) -> DataFrame:
+    """Per region and day, the most assets that were down at the same moment, since when, and their
+    share of the region's fleet.
+
+    ``outages`` are the runs of ``detect_outages``; an asset is down from a run's start up to, but
+    not including, its end. Runs of unknown assets are left out, and assets without a region form a
+    group of their own. Runs are cut at midnight, so each day is counted on its own from its first
+    moment, and assets that go down or come back at the same moment are one row per task.
+    """
+    region_day = ["region", "date_day"]
+    midnight = lambda day: day.cast("timestamp_ntz")
+    last_day = day_of(F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    parts = (outages.join(stg_assets.select("asset_id", "region"), "asset_id")
+             .select("region", "start_ts", "end_ts", F.explode(F.sequence(day_of(F.col("start_ts")), last_day)).alias("date_day")))
+    down = F.struct(F.greatest("start_ts", midnight(F.col("date_day"))).alias("at"), F.lit(1).alias("change"))
+    up = F.struct(F.col("end_ts").alias("at"), F.lit(-1).alias("change"))
+    ends_today = F.col("end_ts") < midnight(F.date_add("date_day", 1))
+    changes = (parts.select(*region_day, F.explode(F.when(ends_today, F.array(down, up)).otherwise(F.array(down))).alias("c"))
+               .groupBy(*region_day, "c.at").agg(F.sum("c.change").alias("change")))
+    so_far = Window.partitionBy(*region_day).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peaks = (changes.select(*region_day, "at", F.sum("change").over(so_far).alias("n"))
+             .groupBy(*region_day).agg(F.min(F.struct((-F.col("n")).alias("below"), "at")).alias("peak"))
+             .select(*region_day, (-F.col("peak.below")).alias("peak_assets_down"), F.col("peak.at").alias("peak_start")))
+    fleet = stg_assets.groupBy(F.col("region").alias("of")).agg(F.count(F.lit(1)).alias("fleet_assets"))
+    return (peaks.join(fleet, F.col("region").eqNullSafe(F.col("of")))
+            .select(*region_day, "peak_assets_down", "peak_start", "fleet_assets", (F.col("peak_assets_down") / F.col("fleet_assets")).alias("peak_share")))
+
+
 def suppress_blips(outages: DataFrame, min_hours: int = MIN_INCIDENT_HOURS) -> DataFrame:
     """Keep the runs lasting at least ``min_hours`` whole hours."""
     return outages.filter(F.col("duration_hours") >= min_hours)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import whole_hours
-from kpiloom.functions.dates import day_of, hour_start, hours, timestamp_literal
+from kpiloom.functions.dates import day_of, hour_start, hours, period_start, timestamp_literal
 
 # Default telemetry period: hourly readings from the first hour of 2025-01-01 to
 # 2025-03-31 00:00, both included.
@@ -21,6 +21,10 @@ DEFAULT_GRID_END = dt.datetime(2025, 3, 31, 0, 0)
 DEFAULT_REGION = "north_sea"
 DEFAULT_BASE_WIND_MS = 9.0
 
+# When a wind sensor counts as drifted: the share it is off, over how many hours, compared with how
+# many assets.
+MAX_DRIFT, MIN_DRIFT_HOURS, MIN_WIND_ASSETS = 0.2, 24, 3
+
 
 def fct_asset_uptime_hourly(stg_telemetry: DataFrame) -> DataFrame:
     """Per reading, ``is_up`` = 1 only for status 'up'; NULL and unknown statuses are down."""
@@ -110,6 +114,26 @@ def telemetry_hourly_rollup(stg_telemetry: DataFrame) -> DataFrame:
                  F.min("wind_speed_ms").alias("min_wind_ms"), F.max("wind_speed_ms").alias("max_wind_ms")))
 
 
+def wind_sensor_drift_weekly(hourly: DataFrame, stg_assets: DataFrame) -> DataFrame:
+    """Each asset's weekly wind speed against that of its region in the same hours, to find sensors
+    that have drifted.
+
+    ``hourly`` is the result of ``telemetry_hourly_rollup``. The wind of a region is the median of
+    its assets' hourly means, in hours in which at least ``MIN_WIND_ASSETS`` of them report one. A
+    sensor has drifted if it was compared in at least ``MIN_DRIFT_HOURS`` hours of the week and its
+    mean is more than ``MAX_DRIFT`` off. A region and hour holds one row per asset.
+    """
+    region_hour = Window.partitionBy("region", "hour_ts")
+    wind = (hourly.filter(F.col("avg_wind_ms").isNotNull() & ~F.isnan("avg_wind_ms")).select("asset_id", "hour_ts", "avg_wind_ms")
+            .join(stg_assets.filter(F.col("region").isNotNull()).select("asset_id", "region"), "asset_id"))
+    compared = (wind.select("asset_id", "hour_ts", "avg_wind_ms", F.median("avg_wind_ms").over(region_hour).alias("regional"),
+                            F.count(F.lit(1)).over(region_hour).alias("assets")).filter(F.col("assets") >= MIN_WIND_ASSETS))
+    off = F.abs(F.col("avg_wind_ms") - F.col("regional_wind_ms")) > MAX_DRIFT * F.abs("regional_wind_ms")
+    return (compared.groupBy("asset_id", period_start(day_of(F.col("hour_ts")), "week").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("hours"), F.avg("avg_wind_ms").alias("avg_wind_ms"), F.avg("regional").alias("regional_wind_ms"))
+            .withColumn("has_drifted", (F.col("hours") >= MIN_DRIFT_HOURS) & off))
+
+
 def lost_capacity_monthly(uptime_hourly: DataFrame, stg_assets: DataFrame) -> DataFrame:
     """Per region and month: rated turbine capacity that reported, how much of it was down, and
     the share that was available.

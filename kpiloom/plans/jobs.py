@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.operators import (churn, dashboards, incidents, metrics, quality, revenue, uptime,
-                               usage)
+from kpiloom.operators import (churn, dashboards, incidents, metrics, outlook, quality, revenue,
+                               uptime, usage, volumes)
 from kpiloom.plans import warehouse
 from kpiloom.plans.models import Warehouse
 from kpiloom.session import run_folder, shared_folder
@@ -198,6 +198,30 @@ def lost_capacity_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return uptime.lost_capacity_monthly(wh["fct_asset_uptime_hourly"], wh["stg_assets"])
 
 
+def simultaneous_outages_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return incidents.simultaneous_outages_daily(incidents.detect_outages(wh["stg_telemetry"]), wh["stg_assets"])
+
+
+def wind_sensor_drift_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return uptime.wind_sensor_drift_weekly(uptime.telemetry_hourly_rollup(wh["stg_telemetry"]), wh["stg_assets"])
+
+
+def source_volume_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return volumes.source_volume_alerts(wh["stg_users"], wh["stg_events"], wh["stg_telemetry"], wh["stg_assets"])
+
+
+def lifetime_revenue_by_cohort(spark: SparkSession, raw_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return outlook.lifetime_revenue_by_cohort(wh["stg_users"], wh["stg_subscriptions"], as_of)
+
+
+def mrr_forecast(spark: SparkSession, raw_dir: str, as_of: str = "2025-06-30", months: int = 6) -> DataFrame:
+    return outlook.mrr_forecast(_wh(spark, raw_dir)["stg_subscriptions"], as_of, months)
+
+
 def churned_mrr_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.churned_mrr_daily(_wh(spark, raw_dir)["stg_subscriptions"]).orderBy("date_day")
 
