@@ -1,9 +1,9 @@
 """Removing boilerplate lines by how many distinct sites they appear on.
 
 A navigation bar or licence line is repeated on many sites, while a site may repeat its own
-lines as often as it likes. A text copied whole to many sites counts for one of them, so copies
-alone do not make boilerplate. Each line's hash carries a HyperLogLog sketch of its sites; sketches
-merge in the aggregation, so a line that is on every page costs one row per task. Lines whose
+lines as often as it likes. A line must also be in as many different texts, so copies of one text
+alone do not make boilerplate. Each line's hash carries HyperLogLog sketches of its sites and texts;
+they merge in the aggregation, so a line that is on every page costs one row per task. Lines whose
 estimate lies near the threshold are counted exactly before anything is removed. Shared text of
 some length stays in one document, so that edited copies of a page do not all lose it.
 """
@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiloom.llm.columns import narrow, split_by_keys, widen
 from kpiloom.session import run_folder
 
 SKETCH_BITS = 8
 # Relative error of the sketch that is recounted exactly: three standard errors.
 BAND = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 # Characters from which on shared text is more than a menu entry or a notice.
-PASSAGE = 100
+PASSAGE_CHARS = 100
 
 
 def _line_key(line: Column) -> Column:
@@ -33,55 +34,59 @@ def _line_keys() -> Column:
     return F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes (``line``) of the lines that appear on at least ``min_sites`` distinct sites.
+def boilerplate_lines(docs: DataFrame, min_sites: int, passage_sites: int, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
+    """Hashes (``line``) of the lines that appear on at least ``min_sites`` distinct sites and in as
+    many distinct texts.
 
-    Lines of ``PASSAGE`` characters or more do not repeat by chance: half as many sites do, so
-    they are found even if one site holds most of the documents.
+    Lines of ``passage_chars`` characters or more (255 at most) do not repeat by chance:
+    ``passage_sites`` are enough for them, so they are found even if one site holds most of the documents.
     """
-    texts = (docs.filter(F.col("source").isNotNull() & F.col("text").isNotNull())
-             .select(F.xxhash64("text").alias("text"), "source", _line_keys().alias("lines"))
-             .groupBy("text").agg(F.min("source").alias("source"), F.first("lines").alias("lines")))
-    lines = texts.select("source", F.explode("lines").alias("line")).filter(F.col("line").isNotNull())
-    least = F.when(F.col("line").bitwiseAND(F.lit(255)) >= PASSAGE, (min_sites + 1) // 2).otherwise(min_sites)
-    sketched = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("sites"))
+    lines = (docs.filter(F.col("source").isNotNull() & F.col("text").isNotNull())
+             .select(F.xxhash64("text").alias("page"), F.xxhash64("source").alias("site"), F.explode(_line_keys()).alias("line"))
+             .filter(F.col("line").isNotNull()))
+    least = F.when(F.col("line").bitwiseAND(F.lit(255)) >= passage_chars, passage_sites).otherwise(min_sites)
+    spread = lambda c: F.hll_sketch_agg(c, F.lit(SKETCH_BITS)).alias(f"{c}s")
+    sketched = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), spread("site"), spread("page"))
     # A line cannot be on more sites than it has documents.
-    estimated = sketched.filter(F.col("n") >= least).select("line", F.hll_sketch_estimate("sites").alias("sites"))
-    possible = estimated.filter(F.col("sites") >= least * (1 - BAND))
-    near = possible.filter(F.col("sites") <= least * (1 + BAND))
-    exact = (lines.join(near.select("line"), "line", "left_semi").distinct()
-             .groupBy("line").agg(F.count(F.lit(1)).alias("sites")))
-    return (possible.filter(F.col("sites") > least * (1 + BAND)).select("line")
-            .unionByName(exact.filter(F.col("sites") >= least).select("line")))
+    estimated = (sketched.filter(F.col("n") >= least)
+                 .select("line", F.least(F.hll_sketch_estimate("sites"), F.hll_sketch_estimate("pages")).alias("spread")))
+    possible = estimated.filter(F.col("spread") >= least * (1 - BAND))
+    near = possible.filter(F.col("spread") <= least * (1 + BAND))
+    exact = (lines.join(near.select("line"), "line", "left_semi")
+             .groupBy("line").agg(F.least(F.count_distinct("site"), F.count_distinct("page")).alias("spread")))
+    return (possible.filter(F.col("spread") > least * (1 + BAND)).select("line")
+            .unionByName(exact.filter(F.col("spread") >= least).select("line")))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, passage_sites: int | None = None, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
     """Drop lines that appear on ``min_sites`` or more distinct ``source`` values from ``text``.
 
-    Where a document has ``PASSAGE`` characters or more of such lines, each of them stays in the
+    Lines of ``passage_chars`` or more go from ``passage_sites`` on, by default half of ``min_sites``.
+    Where a document has ``passage_chars`` characters or more of shared lines, each of them stays in the
     smallest document of that kind. All rows and columns stay; ``n_removed`` (lines dropped) is
     added or replaced. Lines are compared without the blanks around them; blank lines stay. A null
     text stays null. Rows without a source keep no site's count but lose boilerplate too. Repeated
-    rows change alike.
+    rows change alike. Only texts that may have such lines are shuffled.
     """
     spark = docs.sparkSession
-    common = boilerplate_lines(docs, min_sites)
-    keyed = docs.withColumn("_text", F.xxhash64("doc_id", "text"))
-    entries = keyed.select("_text", "doc_id", F.explode(_line_keys()).alias("line"))
+    common = boilerplate_lines(docs, min_sites, (min_sites + 1) // 2 if passage_sites is None else passage_sites, passage_chars)
+    keyed = narrow(docs, "doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
+    entries = keyed.select("key", "doc_id", F.explode(_line_keys()).alias("line"))
     folder = run_folder(spark, "shared_lines")
-    entries.join(common, "line").groupBy("_text", "doc_id").agg(F.collect_set("line").alias("_common")).write.parquet(folder)
-    hits = spark.read.parquet(folder)
-    length = F.aggregate("_common", F.lit(0).cast("long"), lambda total, line: total + line.bitwiseAND(F.lit(255)))
-    homes = (hits.filter(length >= PASSAGE).select("_text", "doc_id", F.explode("_common").alias("line"))
-             .groupBy("line").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text"))["_text"].alias("_text"))
-             .groupBy("_text").agg(F.collect_set("line").alias("_home")))
-    hits = (hits.drop("doc_id").join(homes, "_text", "left")
-            .select("_text", F.when(F.col("_home").isNull(), F.col("_common")).otherwise(F.array_except("_common", "_home")).alias("_common"))
-            .filter(F.size("_common") > 0))
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("_common", _line_key(x)), F.lit(False)))
-    joined = keyed.join(hits, "_text", "left")
-    found = F.col("_common").isNotNull()
-    return (joined.withColumn("_kept", F.when(found, kept))
-            .withColumn("n_removed", F.when(found, F.size(F.split("text", "\n")) - F.size("_kept")).otherwise(0).cast("long"))
-            .withColumn("text", F.when(found, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-            .drop("_text", "_common", "_kept"))
+    entries.join(common, "line").groupBy("key", "doc_id").agg(F.collect_set("line").alias("common")).write.parquet(f"{folder}/found")
+    hits = spark.read.parquet(f"{folder}/found")
+    length = F.aggregate("common", F.lit(0).cast("long"), lambda total, line: total + line.bitwiseAND(F.lit(255)))
+    homes = (hits.filter(length >= passage_chars).select("key", "doc_id", F.explode("common").alias("line"))
+             .groupBy("line").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"].alias("key"))
+             .groupBy("key").agg(F.collect_set("line").alias("home")))
+    (hits.drop("doc_id").join(homes, "key", "left")
+     .select("key", F.when(F.col("home").isNull(), F.col("common")).otherwise(F.array_except("common", "home")).alias("common"))
+     .filter(F.size("common") > 0).write.parquet(f"{folder}/removed"))
+    hits = spark.read.parquet(f"{folder}/removed")
+    kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("common", _line_key(x)), F.lit(False)))
+    touched, clean = split_by_keys(keyed, "key", hits)
+    found = F.col("common").isNotNull()
+    cut = (touched.join(hits, "key", "left").withColumn("kept", F.when(found, kept))
+           .select("doc_id", F.when(found, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("text"), "extra",
+                   F.when(found, F.size(F.split("text", "\n")) - F.size("kept")).otherwise(0).cast("long").alias("n_removed")))
+    return widen(cut.unionByName(clean.drop("key").withColumn("n_removed", F.lit(0).cast("long"))), docs, "n_removed")

@@ -16,9 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiloom.llm.columns import split_by_keys
 from kpiloom.llm.words import Words, mix, text_chunks
 from kpiloom.session import run_folder
 
@@ -157,7 +158,7 @@ def _differ(percent: int, shared_counts):
         for whole in batches:
             for first in range(0, len(whole), 1000):
                 batch = whole.slice(first, 1000)
-                codes, names, far, few = [np.empty(0, np.uint64)], [], [], []
+                codes, names, far, few, held = [np.empty(0, np.uint64)], [], [], [], []
                 for x, centre in zip(batch["codes"], batch["codes_centre"]):
                     x, centre = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(centre.as_buffer(), np.uint64)
                     rare, is_far, n = rare_differences(x, centre, counts, percent)
@@ -165,13 +166,14 @@ def _differ(percent: int, shared_counts):
                     names.append(np.bitwise_xor.reduce(centre))
                     far.append(is_far)
                     few.append(n)
+                    held.append(len(x))
                 sizes = np.array([len(c) for c in codes[1:]], np.int64)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array(names, np.uint64)[row].view(np.int64)), pa.array(np.concatenate(codes).view(np.int64)), batch["doc_id"].take(pa.array(row)),
-                     batch["group"].take(pa.array(row)), pa.array(np.array(far, bool)[row]), pa.array(place < np.array(few, np.int64)[row])],
-                    ["centre", "code", "doc_id", "group", "far", "early"])
+                     batch["group"].take(pa.array(row)), pa.array(np.array(far, bool)[row]), pa.array(place < np.array(few, np.int64)[row]), pa.array(np.array(held, np.int64)[row])],
+                    ["centre", "code", "doc_id", "group", "far", "early", "n"])
     return differ
 
 
@@ -195,9 +197,9 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         state = spark.read.parquet(f"{folder}/{step}")
         now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
-            break
+            return state.select(F.col("b").alias("node"), F.col("a").alias("component"))
         before = now
-    return state.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    raise RuntimeError("the groups of links did not settle")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = 12) -> DataFrame:
@@ -225,14 +227,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = 12)
     usable = signed.filter("n_shingles > 0 and doc_id is not null")
     same = usable.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("leader"))
     leaders = same.select(F.col("leader").alias("doc_id")).distinct()
-    entries = usable.join(leaders, "doc_id", "left_semi").select("doc_id", F.explode("buckets").alias("bucket"))
+    entries = usable.join(leaders, "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     entries = stored(entries.join(shared, "bucket"), "entries")
     # An original shares more buckets with its edited copies than they do with each other.
     reach = entries.groupBy("doc_id").agg(F.sum("size").alias("reach"))
-    centres = entries.join(reach, "doc_id").groupBy("bucket").agg(F.max(F.struct("reach", -F.col("doc_id"), "doc_id"))["doc_id"].alias("centre"))
+    centres = entries.join(reach, "doc_id").groupBy("bucket").agg(F.max(F.struct("reach", -F.col("doc_id"), "doc_id", "n_shingles")).alias("c")).select("bucket", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("n_centre"))
     members = stored(entries.join(centres, "bucket"), "members")
-    sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, codes binary"), "sets")
+    sets = stored(split_by_keys(texts, "doc_id", members)[0].mapInArrow(_sets, "doc_id long, codes binary"), "sets")
+
+    def alike(n: str, m: str) -> Column:
+        """Whether sets of these sizes can overlap enough."""
+        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
@@ -240,15 +246,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = 12)
                 .join(sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b")), "b"))
         return stored(full.select("a", "b", "codes_a", "codes_b").mapInArrow(_confirm(percent), "a long, b long"), name)
 
-    links = confirmed(members.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")), "stars")
+    links = confirmed(members.filter(alike("n_shingles", "n_centre")).select(F.col("centre").alias("a"), F.col("doc_id").alias("b")), "stars")
     groups = components(links, f"{folder}/star_groups")
     # A bucket is settled once all its members are in one group.
     named = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
     open_buckets = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    named = stored(named.join(open_buckets.select("bucket"), "bucket").select("bucket", "doc_id", "size", "centre", "group"), "open")
+    named = stored(named.join(open_buckets.select("bucket"), "bucket").select("bucket", "doc_id", "n_shingles", "size", "centre", "group"), "open")
     few = named.filter(F.col("size") <= small_bucket)
-    across = (few.select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("g"))
-              .join(few.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("h")), "bucket").filter("a < b and g <> h").select("a", "b"))
+    across = (few.select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("g"), F.col("n_shingles").alias("n"))
+              .join(few.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("h"), F.col("n_shingles").alias("m")), "bucket")
+              .filter("a < b and g <> h").filter(alike("n", "m")).select("a", "b"))
 
     large = stored(named.filter(F.col("size") > small_bucket).select("centre", "doc_id", "group").distinct(), "large")
     counts = np.zeros(1 << COUNTED_BITS, np.int64)
@@ -258,14 +265,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = 12)
     placed = (large.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("centre"), F.col("codes").alias("codes_centre")), "centre")
               .select("doc_id", "group", "codes", "codes_centre"))
     placed = stored(placed.mapInArrow(_differ(percent, spark.sparkContext.broadcast(counts)),
-                                      "centre long, code long, doc_id long, group long, far boolean, early boolean"), "differences")
+                                      "centre long, code long, doc_id long, group long, far boolean, early boolean, n long"), "differences")
     # Two documents near the centre are in one group already, so one of each pair is far from it.
     useful = (placed.groupBy("centre", "code").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("far").alias("any_far"))
               .filter("low < high and any_far").select("centre", "code"))
     placed = stored(placed.join(useful, ["centre", "code"]), "common")
-    apart = (placed.filter("early").select("centre", "code", F.col("doc_id").alias("a"), F.col("group").alias("g"), F.col("far").alias("far_a"))
-             .join(placed.filter("far").select("centre", "code", F.col("doc_id").alias("b"), F.col("group").alias("h"), "early"), ["centre", "code"])
-             .filter("g <> h and (not far_a or (early and a < b))").select("a", "b"))
+    apart = (placed.filter("early").select("centre", "code", F.col("doc_id").alias("a"), F.col("group").alias("g"), F.col("far").alias("far_a"), "n")
+             .join(placed.filter("far").select("centre", "code", F.col("doc_id").alias("b"), F.col("group").alias("h"), "early", F.col("n").alias("m")), ["centre", "code"])
+             .filter("g <> h and (not far_a or (early and a < b))").filter(alike("n", "m")).select("a", "b"))
     tried = members.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
     fresh = across.unionByName(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     found = confirmed(fresh.join(tried, ["a", "b"], "left_anti"), "others")

@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiloom.llm.columns import narrow, widen
+
 # Possessive quantifiers keep the matcher from going back where that cannot change the match.
 _MAIL = r"A-Za-z0-9._%+-"
 BASE = {
@@ -39,22 +41,40 @@ GAZETTEER = {
     "phone": "phone|tel|call|mobile|fax|contact", "secret": "token|secret|passw|key",
 }
 MARK, INSTEAD = "\x01", "\x02"
+# Parts of a text that are added up together; an even number, so that each block starts outside a match.
+BLOCK = 128
 _SPAN = "struct<kind:string,start:int,end:int,text:string,before:string,after:string>"
 
 
-def _spans(text: Column, kind: str, pattern: str, shown: str = "$0", before: str = "") -> Column:
-    """Positions of all matches: mark them, cut the text at the marks, and add up lengths.
-    Every second part is a match."""
+def _spans(text: Column, kind: str, pattern: str, shown: str = "$0", before: str = "", valid: Callable[[Column], Column] | None = None) -> Column:
+    """Positions of all valid matches: mark them, cut the text at the marks, and add up lengths.
+    Every second part is a match. Parts are added up in blocks, because appending to one long
+    array copies it each time."""
     marked = F.regexp_replace(text, f"({before})({pattern})" if before else pattern, f"$1{MARK}$2{MARK}" if before else f"{MARK}{shown}{MARK}")
-    parts = F.split(marked, MARK, -1)
-    return F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("last"), F.array().cast(f"array<{_SPAN}>").alias("spans")),
-        lambda done, part: F.struct(
-            (done["at"] + F.length(part)).alias("at"), (~done["inside"]).alias("inside"), F.right(part, F.lit(24)).alias("last"),
-            F.when(done["inside"], F.concat(done["spans"], F.array(F.struct(
-                F.lit(kind).alias("kind"), done["at"].alias("start"), (done["at"] + F.length(part)).alias("end"), part.alias("text"), done["last"].alias("before"), F.lit("").alias("after")))))
-            .otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
+    blocks = lambda parts: F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")), lambda i: F.slice(parts, i * BLOCK + 1, BLOCK))
+    none = F.array().cast(f"array<{_SPAN}>")
+
+    def spans_of(parts: Column, start: Column, before_it: Column) -> Column:
+        return F.aggregate(
+            parts, F.struct(start.alias("at"), F.lit(False).alias("inside"), before_it.alias("last"), none.alias("spans")),
+            lambda done, part: F.struct(
+                (done["at"] + F.length(part)).alias("at"), (~done["inside"]).alias("inside"), F.right(part, F.lit(24)).alias("last"),
+                F.when(done["inside"] & (valid(part) if valid else F.lit(True)), F.concat(done["spans"], F.array(F.struct(
+                    F.lit(kind).alias("kind"), done["at"].alias("start"), (done["at"] + F.length(part)).alias("end"), part.alias("text"), done["last"].alias("before"), F.lit("").alias("after")))))
+                .otherwise(done["spans"]).alias("spans")),
+            lambda done: done["spans"])
+
+    # Where each block starts, and the end of the text before it.
+    starts = lambda cut: F.aggregate(
+        cut, F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.array().cast("array<struct<at:int,last:string>>").alias("starts")),
+        lambda done, block: F.struct(
+            (done["at"] + F.aggregate(block, F.lit(0), lambda n, part: n + F.length(part))).alias("at"), F.right(F.element_at(block, -1), F.lit(24)).alias("last"),
+            F.concat(done["starts"], F.array(F.struct(done["at"].alias("at"), done["last"].alias("last")))).alias("starts")),
+        lambda done: done["starts"])
+    in_blocks = lambda cut: F.flatten(F.zip_with(cut, starts(cut), lambda block, start: spans_of(block, start["at"], start["last"])))
+    # Naming a value once keeps it from being worked out again at each use.
+    named = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
+    return named(F.split(marked, MARK, -1), lambda parts: F.when(F.size(parts) <= BLOCK, spans_of(parts, F.lit(0), F.lit(""))).otherwise(named(blocks(parts), in_blocks)))
 
 
 def luhn(text: Column) -> Column:
@@ -77,10 +97,6 @@ VALID: dict[str, Callable[[Column], Column]] = {
     "phone": lambda t: _n_digits(t).between(9, 15),
 }
 
-def _valid(kind: str) -> Callable[[Column], Column]:
-    return lambda span: VALID[kind](span["text"])
-
-
 # A character without which a text has no such span.
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
@@ -95,8 +111,8 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
     for kind, pattern in BASE.items():
         there = F.contains("_text", F.lit(NEEDS[kind])) if NEEDS[kind] else F.lit(True)
         there = there if kind == "email" else there & F.col("_digits")
-        docs = docs.withColumn(f"_{kind}", F.when(there, _spans(F.col("_text"), kind, pattern)).otherwise(none))
-        base.append(F.filter(f"_{kind}", _valid(kind)))
+        docs = docs.withColumn(f"_{kind}", F.when(there, _spans(F.col("_text"), kind, pattern, valid=VALID[kind])).otherwise(none))
+        base.append(F.col(f"_{kind}"))
     docs = docs.withColumn("_base", F.concat(*base)).drop(*(f"_{k}" for k in BASE))
     more = [F.when(F.col("_text").rlike(needs), _spans(F.col("_text"), kind, pattern, before=before)).otherwise(none)
             for kind, (needs, before, pattern) in EXTRA.items()]
@@ -175,16 +191,16 @@ def find_personal_data(docs: DataFrame, odds: dict[str, float] | None = None) ->
 
     order = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind).cast("int")
     plain = lambda s: F.struct(s["start"].alias("start"), order(s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))
-    found = _with_candidates(docs)
-    return (found.withColumn("base_spans", F.array_sort(F.transform("_base", plain)))
-            .withColumn("spans", F.array_sort(F.array_distinct(F.concat("base_spans", F.transform(F.filter("_more", accepted), plain)))))
-            .drop("_base", "_more"))
+    found = _with_candidates(narrow(docs, "text"))
+    found = (found.withColumn("base_spans", F.array_sort(F.transform("_base", plain)))
+             .withColumn("spans", F.array_sort(F.array_distinct(F.concat("base_spans", F.transform(F.filter("_more", accepted), plain))))))
+    return widen(found, docs, "base_spans", "spans")
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """Replace each personal span of ``text`` by its kind in capitals, such as ``[EMAIL]``.
     Overlapping spans are replaced together, under the first one's kind."""
-    found = find_personal_data(docs)
+    found = find_personal_data(narrow(docs, "text"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(done: Column, s: Column) -> Column:
@@ -192,7 +208,7 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], fresh).otherwise(done["parts"]).alias("parts"))
 
     clean = F.aggregate("spans", start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("spans", "base_spans")
+    return widen(found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))), docs)
 
 
 def count_of(spans: Column, kind: str) -> Column:

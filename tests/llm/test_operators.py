@@ -207,3 +207,48 @@ def test_languages_of_many_copies_are_learned(spark):
     texts = [(f"{chr(97 + i)}{chr(98 + i)} " * 20, f"l{i}") for i in range(20)]
     trees = language.learn(spark.createDataFrame(texts * 30, "text string, lang string"), sample_docs=5)
     assert trees.languages == sorted(lang for _, lang in texts)
+
+
+def test_footer_on_many_sites_goes_where_each_page_is_on_two(spark):
+    rows = [(2 * i + k, f"own page {i}\nTerms of use", site) for i in range(12) for k, site in enumerate(("a", f"s{i}"))]
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(got) == 24 and all(r.n_removed == 1 and "Terms" not in r.text for r in got)
+
+
+def test_shared_lines_equal_a_plain_count(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, "\n".join(f"line {n}" for n in rng.zipf(1.3, 6) % 60), f"s{min(rng.integers(0, 40), 25)}") for i in range(400)]
+    sites, texts = {}, {}
+    for _, text, source in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line, set()).add(source)
+            texts.setdefault(line, set()).add(text)
+    common = {line for line in sites if min(len(sites[line]), len(texts[line])) >= 10}
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), passage_chars=255).collect()
+    assert common and {r.doc_id: r.text for r in got} == {i: "\n".join(x for x in t.split("\n") if x not in common) for i, t, _ in rows}
+
+
+def test_long_tables_of_figures_and_addresses(spark):
+    # Made-up addresses; the numbers between them are no personal data.
+    rng = np.random.default_rng(5)
+    figures = " ".join(str(n) for n in rng.integers(0, 10**6, 150_000))
+    log = " ".join(f"é{i} 10.0.{i % 256}.{i % 300}" for i in range(3000))
+    found = privacy.find_personal_data(spark.createDataFrame([(0, figures), (1, log)], "doc_id long, text string"), {"": -1.0} | {f"{i}{v}": 0.0 for i in range(4) for v in "01"})
+    got = {r.doc_id: r.s for r in found.select("doc_id", privacy.span_list(F.expr("filter(base_spans, s -> s.kind = 'ip')")).alias("s")).collect()}
+    want = [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", log) if int(m[0].rsplit(".", 1)[1]) < 256]
+    assert got == {0: "", 1: ",".join(f"ip:{a}:{b}" for a, b in want)}
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    names = ["spans", "_text", "_row", "n_removed", "key", "extra", "a.b", "kept", "_base"]
+    # Made-up address, to have something to redact.
+    rows = [(i, f"{prose(i)} a{i}@mail.example\nAll rights reserved", "en", f"s{i % 12}", *range(len(names))) for i in range(60)]
+    rows += [rows[3], (None,) * (4 + len(names)), (99, "", *(None,) * (2 + len(names)))]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, lang string, source string", *(f"`{n}` long" for n in names)]))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        got = out.collect()
+        assert len(got) == {"quality": 61, "near duplicates": 62}.get(name, 63)
+        assert {tuple(r)[4:] for r in got if r.doc_id is not None and r.doc_id < 99} == {tuple(range(len(names)))}
+        assert stage(spark, docs.limit(0), "").count() == 0
