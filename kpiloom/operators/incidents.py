@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import day_of, hour_start, hours, whole_hours
+from kpiloom.operators.uptime import reported_hours_daily
 from kpiloom.session import shared_folder
 
 # Severity bands by whole-hour duration: up to 2 hours is low, up to 6 medium, longer high.
@@ -62,12 +63,12 @@ def mtbf_by_asset_type_monthly(stg_telemetry: DataFrame, stg_assets: DataFrame)
 
     Returns ``(asset_type, month_start, reported_hours, outage_count, mtbf_hours)`` for each
     month with readings; readings of unknown assets are left out, and ``mtbf_hours`` is NULL
-    without an outage. Readings are reduced to one row per asset and hour before they are
+    without an outage. Readings are reduced to hours per asset and month before they are
     joined, so an asset that reports every few seconds weighs no more than others.
     """
     month = lambda ts: F.trunc(F.to_date(ts), "month").alias("month_start")
-    hours_seen = (stg_telemetry.select("asset_id", hour_start(F.col("ts")).alias("hour")).distinct()
-                  .groupBy("asset_id", month(F.col("hour"))).agg(F.count(F.lit(1)).alias("reported_hours")))
+    hours_seen = (reported_hours_daily(stg_telemetry)
+                  .groupBy("asset_id", month(F.col("date_day"))).agg(F.sum("reported_hours").alias("reported_hours")))
     outages = (detect_outages(stg_telemetry).groupBy("asset_id", month(F.col("start_ts")))
                .agg(F.count(F.lit(1)).alias("outage_count")))
     types = stg_assets.select("asset_id", "asset_type").dropDuplicates(["asset_id"])

@@ -161,14 +161,23 @@ def asset_hour_grid(stg_assets: DataFrame, start=DEFAULT_GRID_START,
             .select("asset_id", F.explode(_hour_range(start, end)).alias("ts")))
 
 
+def reported_hours_daily(stg_telemetry: DataFrame) -> DataFrame:
+    """Per asset and day with a reading, the number of clock hours that have one.
+
+    The hours of a day are the bits of one number, so a task holds one row per asset and day
+    however often an asset reports.
+    """
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("ts"))
+    return (stg_telemetry.groupBy("asset_id", day_of(F.col("ts")).alias("date_day"))
+            .agg(F.bit_count(F.bit_or(hour_bit)).cast("long").alias("reported_hours")))
+
+
 def telemetry_coverage_daily(stg_assets: DataFrame, stg_telemetry: DataFrame,
                              start=DEFAULT_GRID_START, end=DEFAULT_GRID_END) -> DataFrame:
     """Per staged asset and day of the grid: expected, reported and missing hourly readings.
 
-    A grid hour counts as reported when the asset has any staged reading in that hour.
-    Readings are first reduced to distinct (asset, hour) pairs with partial aggregation, so
-    a high-rate asset contributes at most one row per hour; the expected side is computed
-    per asset and day, never per reading.
+    A grid hour counts as reported when the asset has any staged reading in that hour. Both
+    sides are computed per asset and day, never per reading or hour.
     """
     _whole_hours(start, end)
     first = timestamp_literal(start)
@@ -182,13 +191,8 @@ def telemetry_coverage_daily(stg_assets: DataFrame, stg_telemetry: DataFrame,
                 .select("asset_id", "date_day",
                         (whole_hours(day_first, day_last) + 1).alias("expected_hours")))
 
-    hour = hour_start(F.col("ts"))
-    reported = (stg_telemetry
-                .filter((F.col("ts") >= first) & (F.col("ts") < last + hours(1)))
-                .select("asset_id", hour.alias("hour"))
-                .distinct()
-                .groupBy("asset_id", F.to_date("hour").alias("date_day"))
-                .agg(F.count(F.lit(1)).alias("reported_hours")))
+    reported = reported_hours_daily(
+        stg_telemetry.filter((F.col("ts") >= first) & (F.col("ts") < last + hours(1))))
     return (expected.join(reported, ["asset_id", "date_day"], "left")
             .select("asset_id", "date_day", "expected_hours",
                     F.coalesce("reported_hours", F.lit(0).cast("long")).alias("reported_hours"))

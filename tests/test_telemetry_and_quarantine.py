@@ -1,5 +1,6 @@
 """Telemetry rollups, incident numbering and the quarantine against plain loops over the sample rows."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -82,3 +83,14 @@ def test_quarantine_splits_every_staged_row_once(spark, folder, wh, tmp_path):
         trusted, rest = warehouse.trusted_rows(spark, out, model), warehouse.quarantined_rows(spark, out, model)
         assert trusted.columns == wh[model].columns and trusted.count() + rest.count() == wh[model].count()
         assert sorted(map(repr, trusted.unionByName(rest.drop("reason")).collect())) == sorted(map(repr, wh[model].collect()))
+
+
+def test_reported_hours_are_counted_without_a_row_per_hour(spark, capsys):
+    rows = [("A1", ts(1, 1, h, minute)) for h in (0, 5, 23) for minute in (0, 59)] + [("A1", ts(1, 2, 0))]
+    readings = spark.createDataFrame(rows, "asset_id string, ts timestamp_ntz")
+    assets = spark.createDataFrame([("A1",)], "asset_id string")
+    covered = uptime.telemetry_coverage_daily(assets, readings, ts(1, 1, 0), ts(1, 2, 3))
+    assert sorted(tuple(r)[2:] for r in covered.collect()) == [(4, 1, 3), (24, 3, 21)]
+    covered.explain()
+    groupings = re.findall(r"HashAggregate\(keys=\[(.*?)\]", capsys.readouterr().out)
+    assert groupings and not any("hour" in keys for keys in groupings)
