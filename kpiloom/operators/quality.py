@@ -22,6 +22,18 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull())
 
 
+def _repeated(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Combinations of ``columns`` occurring more than once, with count ``n``.
+
+    Nearly all keys are unique, so combining rows before the shuffle would save nothing and hold
+    every key of a large file in memory. The rows are dealt by key first, over all shuffle
+    partitions: a task holds only the keys of its own partition.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.select(*columns).repartition(partitions, *columns).groupBy(*columns)
+            .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
+
+
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """One row per non-NULL value occurring more than once, with its count ``n``."""
     return (df.filter(F.col(column).isNotNull()).groupBy(column)
@@ -51,8 +63,7 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame,
 
 def check_unique_grain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Combinations of ``columns`` occurring more than once, with count ``n``; NULLs group."""
-    return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1))
+    return _repeated(df, columns)
 
 
 def _interval_violation(start: str, end: str) -> Column:

@@ -40,6 +40,17 @@ def test_unique_grain_groups_nulls(spark):
                   key=repr) == sorted([("a", 1, 2), (None, None, 2)], key=repr)
 
 
+def _combines_before_the_shuffle(df, capsys):
+    df.explain()
+    plan = capsys.readouterr().out
+    return "Aggregate" in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_grain_keys_are_dealt_out_before_they_are_counted(spark, capsys):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1)], "k string, t int")
+    assert not _combines_before_the_shuffle(quality.check_unique_grain(df, ["k", "t"]), capsys)
+
+
 def test_interval_order(spark):
     rows = [("I1", ts(1, 1, 5), ts(1, 1, 3)), ("I2", ts(1, 1, 5), ts(1, 1, 5)),
             ("I3", ts(1, 1, 5), ts(1, 1, 6)), ("I4", ts(1, 1, 5), None)]
