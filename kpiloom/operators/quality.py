@@ -36,8 +36,7 @@ def _repeated(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """One row per non-NULL value occurring more than once, with its count ``n``."""
-    return (df.filter(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
+    return _repeated(df.filter(F.col(column).isNotNull()), [column])
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:

@@ -51,6 +51,11 @@ def test_grain_keys_are_dealt_out_before_they_are_counted(spark, capsys):
     assert not _combines_before_the_shuffle(quality.check_unique_grain(df, ["k", "t"]), capsys)
 
 
+def test_values_are_dealt_out_before_they_are_counted(spark, capsys):
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "c string")
+    assert not _combines_before_the_shuffle(quality.check_unique(df, "c"), capsys)
+
+
 def test_interval_order(spark):
     rows = [("I1", ts(1, 1, 5), ts(1, 1, 3)), ("I2", ts(1, 1, 5), ts(1, 1, 5)),
             ("I3", ts(1, 1, 5), ts(1, 1, 6)), ("I4", ts(1, 1, 5), None)]
