@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.llm.columns import split_by_keys
-from kpiloom.llm.words import Words, mix, text_chunks
+from kpiloom.llm.words import HASHED_BYTES, Words, mix, text_chunks
 from kpiloom.session import run_folder
 
 SHINGLE, BINS, ROWS = 5, 128, 5
@@ -78,7 +78,7 @@ def band_keys(dense: np.ndarray) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, words in text_chunks(batch["text"]):
+        for first, words in text_chunks(batch["text"], HASHED_BYTES):
             n = len(words.offsets) - 1
             text, code = shingles(words)
             size = np.bincount(text, minlength=n)
@@ -93,7 +93,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, words in text_chunks(batch["text"]):
+        for first, words in text_chunks(batch["text"], HASHED_BYTES):
             n = len(words.offsets) - 1
             text, code = shingles(words)
             ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.llm.words import Words, hash_ranges, mix, text_chunks
+from kpiloom.llm.words import HASHED_BYTES, Words, hash_ranges, mix, text_chunks
 from kpiloom.session import run_folder
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -83,7 +83,7 @@ def features(c: dict[str, np.ndarray]) -> np.ndarray:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = [text_statistics(words) for _, words in text_chunks(batch["text"])]
+        parts = [text_statistics(words) for _, words in text_chunks(batch["text"], HASHED_BYTES)]
         counts = {k: np.concatenate([np.empty(0, np.int64), *(p[k] for p in parts)]) for k in COUNTS}
         x = features(counts)
         yield pa.RecordBatch.from_arrays(

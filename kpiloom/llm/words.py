@@ -25,6 +25,9 @@ _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=n
 _powers = {"base": np.ones(1, np.uint64), "inverse": np.ones(1, np.uint64)}
 
 CHUNK_BYTES = 2 << 20
+# Hashing every word takes about 40 bytes of memory per byte of text, and a worker keeps what it once
+# took. Pieces of this size are as fast as larger ones.
+HASHED_BYTES = 1 << 19
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -36,7 +39,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _grown(kind: str, factor: np.uint64, n: int) -> np.ndarray:
     if len(_powers[kind]) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), factor, np.uint64)
+        steps = np.full(n + n // 8, factor, np.uint64)
         steps[0] = 1
         _powers[kind] = np.cumprod(steps)
     return _powers[kind]

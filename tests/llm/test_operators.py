@@ -3,6 +3,7 @@ made-up rows with nulls, repeats and empty texts."""
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -252,3 +253,13 @@ def test_stages_keep_columns_with_any_name(spark):
         assert len(got) == {"quality": 61, "near duplicates": 62}.get(name, 63)
         assert {tuple(r)[4:] for r in got if r.doc_id is not None and r.doc_id < 99} == {tuple(range(len(names)))}
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_hashing_words_takes_little_memory_beside_the_texts():
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(2000), "text": [f"word{i} " * 400 for i in range(2000)]})
+    tracemalloc.start()
+    try:
+        assert sum(len(signed) for signed in near_duplicates._sign(iter([texts]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
