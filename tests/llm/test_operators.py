@@ -1,6 +1,7 @@
 """The training-data operators against brute force, round trips and held-out accuracy, on small
 made-up rows with nulls, repeats and empty texts."""
 
+import glob
 import os
 import re
 import tracemalloc
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kpiloom.llm import boilerplate, bpe, chat, hidden_markov, language, near_duplicates, neighbours, packing, privacy, quality
+from kpiloom.session import shared_folder
 
 WORDS = "the river runs past old stone mills and quiet fields where people walk slowly home at dusk".split()
 ODD = [None, "", " \n\n", "one", "Aa aa AA", "é" * 300, "x" * 5000, "it's 'll 12 ½ 日本 \x85 end\n\n", "a<|endoftext|>b"]
@@ -175,6 +177,24 @@ def test_copied_pages_keep_one_whole_text(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {i: t if i == 0 else f"read {i} times" for i, t, _ in edited}
 
 
+def test_texts_with_shared_lines_need_no_list(spark):
+    passage = prose(1, 50)
+    rows = [(i, f"own line {i}\nAll rights reserved.\n{passage}", f"s{i}") for i in range(50)]
+    listed = lambda: set(glob.glob(f"{shared_folder(spark).removeprefix('file:')}/kpiloom/shared_lines/*/removed"))
+    before = listed()
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {i: 2 * (i > 0) for i in range(50)}
+    (folder,) = listed() - before
+    assert spark.read.parquet(folder).count() == 1  # the text that keeps its lines
+
+
+def test_lines_with_the_mark_of_a_shared_line_stay(spark, monkeypatch):
+    monkeypatch.setattr(boilerplate, "MARK_BITS", 7)
+    rows = [(i, "\n".join([f"own line {i} {k}" for k in range(40)] + ["All rights reserved."]), f"s{i}") for i in range(20)]
+    got = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: t.removesuffix("\nAll rights reserved.") for i, t, _ in rows}
+
+
 def test_long_shared_lines_go_when_one_source_is_large(spark):
     passage = prose(1, 50)
     rows = [(i, f"own line {i}\n{passage}\nshort", f"s{max(0, i - 12)}") for i in range(20)]
