@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.llm.columns import split_by_keys
 from kpiloom.llm.words import HASHED_BYTES, Words, mix, text_chunks
-from kpiloom.session import run_folder
+from kpiloom.session import run_folder, small_batches
 
 SHINGLE, BINS, ROWS = 5, 128, 5
 BANDS = BINS // ROWS
@@ -219,7 +219,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = 12)
     folder = run_folder(spark, "near_duplicates")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")

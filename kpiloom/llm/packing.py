@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.llm.bpe import _shared, read_vocabulary
-from kpiloom.session import run_folder
+from kpiloom.session import run_folder, small_batches
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
@@ -108,7 +108,8 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, size: int = 2048, end_
     """
     spark = docs.sparkSession
     path = run_folder(spark, "packing")
-    cut_documents(docs, vocabulary_path, size, end_id).write.parquet(path)
+    with small_batches(spark):
+        cut_documents(docs, vocabulary_path, size, end_id).write.parquet(path)
     pieces = spark.read.parquet(path)
 
     total = pieces.count()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.llm.words import HASHED_BYTES, Words, hash_ranges, mix, text_chunks
-from kpiloom.session import run_folder
+from kpiloom.session import run_folder, small_batches
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _MARK = np.isin(np.arange(256), list(b"!?\"'()[]{}=_~^@/\\+;:`"))
@@ -192,7 +192,8 @@ def judge(docs: DataFrame, *keep: str, limit: float = Z_LIMIT) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "quality_counts")
-    measure(docs, *dict.fromkeys([*keep, "lang", "source"])).write.parquet(folder)
+    with small_batches(spark):
+        measure(docs, *dict.fromkeys([*keep, "lang", "source"])).write.parquet(folder)
     measured = spark.read.parquet(folder)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     good = measured.withColumn("base_failed", failed)

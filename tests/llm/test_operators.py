@@ -92,6 +92,26 @@ def reworded(words: list[str], rng: np.random.Generator, n: int, name: str) -> l
     return out
 
 
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    def checked(work):
+        def check(batches):
+            def each():
+                for batch in batches:
+                    assert batch.nbytes < 5 << 20
+                    yield batch
+            return work(each())
+        return check
+
+    for module, name in ((near_duplicates, "_sign"), (near_duplicates, "_sets"), (quality, "_measure")):
+        monkeypatch.setattr(module, name, checked(getattr(module, name)))
+    setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    long = spark.range(0, 300, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("an old mill by the river "), 2000).alias("text"),
+                                            F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    assert near_duplicates.near_duplicates(long).filter("kept").count() == 1
+    assert quality.judge(long, "doc_id").filter("base_failed").count() == 300
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
+
+
 def test_near_duplicates_join_hundreds_of_copies_of_one_original(spark):
     rng = np.random.default_rng(7)
     original = [f"w{i}" for i in rng.integers(0, 5000, 304)]
