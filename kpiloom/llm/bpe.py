@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm.pieces import character_classes, split_pieces
-from kpiloom.llm.words import gather, hash_ranges, text_chunks
+from kpiloom.llm.words import HASHED_BYTES, gather, hash_ranges, text_chunks
 
 NEVER = np.iinfo(np.int64).max
 CACHED_WORDS = 1_000_000
@@ -132,12 +132,12 @@ class ByteBpe:
 
     def _reset(self) -> None:
         """Forget all encoded words but the special tokens."""
-        self.known = {}
         self.flat = np.fromiter(self.added.values(), np.int32, len(self.added))
         self.ends = np.arange(len(self.added) + 1)
-        for i, token in enumerate(self.added):
-            data = np.frombuffer(token, np.uint8)
-            self.known[int(hash_ranges(data, np.array([0]), np.array([len(data)]))[0])] = i
+        # Hashes of the encoded words in ascending order, and each word's place in ``ends``.
+        hashes = [hash_ranges(np.frombuffer(token, np.uint8), np.array([0]), np.array([len(token)]))[0] for token in self.added]
+        self.places = np.argsort(np.array(hashes, np.uint64))
+        self.known = np.array(hashes, np.uint64)[self.places]
 
     def compatible(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """Whether the border between tokens a[i] and b[i] outlasts all merges (before rank
@@ -288,13 +288,16 @@ class ByteBpe:
             self._reset()
         starts, ends = split_pieces(data, offsets, self.classes, self.added)
         distinct, first, back = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        index = np.array([-1 if i is None else i for i in map(self.known.get, keys)])
-        new = np.flatnonzero(index < 0)
+        at = np.searchsorted(self.known, distinct)
+        seen = np.searchsorted(self.known, distinct, "right") > at
+        index = np.full(len(distinct), -1)
+        index[seen] = self.places[at[seen]]
+        new = np.flatnonzero(~seen)
         if len(new):
             tokens, sizes = self.encode_words(data, starts[first[new]], ends[first[new]])
             index[new] = np.arange(len(new)) + len(self.ends) - 1
-            self.known.update(zip(distinct[new].tolist(), index[new].tolist()))
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.places = np.insert(self.places, at[new], index[new])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
             self.flat = np.concatenate([self.flat, tokens.astype(np.int32)])
         word = index[back]
@@ -305,7 +308,7 @@ class ByteBpe:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text as a list column; a null text has none."""
-        parts = [self.encode_chunk(words.data, words.offsets) for _, words in text_chunks(texts, scan=False)]
+        parts = [self.encode_chunk(words.data, words.offsets) for _, words in text_chunks(texts, HASHED_BYTES, scan=False)]
         counts = np.concatenate([np.zeros(1, np.int64), *(n for _, n in parts)])
         ids = np.concatenate([np.empty(0, np.int32), *(i for i, _ in parts)])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(counts).astype(np.int32)), pa.array(ids))

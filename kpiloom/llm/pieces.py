@@ -17,12 +17,13 @@ def character_classes() -> np.ndarray:
     space, because other tables may follow an older or newer Unicode version.
     """
     classes = np.full(0x110000, SYMBOL, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     single_bytes = {bytes([b]): b for b in range(256)}
     for kind, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (SPACE, r"\s+")):
         matcher = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
-        matched = bytes(matcher.encode_ordinary(every)).decode()
-        classes[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
+        for first in range(0, 0x110000, 0x8000):  # all at once would take some 150 MB
+            block = "".join(chr(c) for c in range(first, first + 0x8000) if not 0xD800 <= c < 0xE000)
+            matched = bytes(matcher.encode_ordinary(block)).decode()
+            classes[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
     return classes
 
 

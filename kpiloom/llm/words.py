@@ -80,6 +80,8 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES,
         yield first, Words(data[offsets[first]:offsets[last]],
                            offsets[first:last + 1] - offsets[first], scan)
         first = last
+    # Arrow would keep the memory of earlier columns for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 class Words:

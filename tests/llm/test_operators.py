@@ -303,3 +303,16 @@ def test_hashing_words_takes_little_memory_beside_the_texts():
         assert tracemalloc.get_traced_memory()[1] < 40_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_encoding_takes_little_memory_for_many_different_words():
+    with open(bpe.tokenizer_path(), encoding="utf-8") as f:
+        encoder = bpe.ByteBpe(f.read())
+    texts = pa.array([" ".join(f"{chr(97 + i % 26)}{i * 400 + j}" for j in range(400)) for i in range(1000)])
+    tracemalloc.start()
+    try:
+        encoder.encode_texts(texts)
+        kept, most = tracemalloc.get_traced_memory()
+        assert kept < 25_000_000 and most < 90_000_000
+    finally:
+        tracemalloc.stop()
