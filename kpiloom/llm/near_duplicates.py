@@ -158,7 +158,7 @@ def _differ(percent: int, shared_counts):
         for whole in batches:
             for first in range(0, len(whole), 1000):
                 batch = whole.slice(first, 1000)
-                codes, names, far, few, held = [np.empty(0, np.uint64)], [], [], [], []
+                codes, names, far, few, held, differs = [np.empty(0, np.uint64)], [], [], [], [], []
                 for x, centre in zip(batch["codes"], batch["codes_centre"]):
                     x, centre = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(centre.as_buffer(), np.uint64)
                     rare, is_far, n = rare_differences(x, centre, counts, percent)
@@ -167,16 +167,27 @@ def _differ(percent: int, shared_counts):
                     far.append(is_far)
                     few.append(n)
                     held.append(len(x))
+                    differs.append(len(np.setxor1d(x, centre, assume_unique=True)))
                 sizes = np.array([len(c) for c in codes[1:]], np.int64)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                every = np.array(differs, np.int64)[row]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array(names, np.uint64)[row].view(np.int64)), pa.array(np.concatenate(codes).view(np.int64)), batch["doc_id"].take(pa.array(row)),
-                     batch["group"].take(pa.array(row)), pa.array(np.array(far, bool)[row]), pa.array(place < np.array(few, np.int64)[row]), pa.array(np.array(held, np.int64)[row])],
-                    ["centre", "code", "doc_id", "group", "far", "early", "n"])
+                     batch["group"].take(pa.array(row)), pa.array(np.array(far, bool)[row]), pa.array(place < np.array(few, np.int64)[row]), pa.array(np.array(held, np.int64)[row]),
+                     pa.array(every), pa.array(every - place)],
+                    ["centre", "code", "doc_id", "group", "far", "early", "n", "differs", "rest"])
     return differ
 
 
+def enough_left(percent: int) -> Column:
+    """Whether two sets of ``n`` and ``m`` shingles can be linked if this is the first difference from
+    the centre that they share. They differ from it in ``differs_a`` and ``differs`` shingles, of which
+    ``rest_a`` and ``rest`` are left, this one included. Every linked pair passes at its first one."""
+    apart = F.col("differs_a") + F.col("differs") - 2 * F.least("rest_a", "rest")
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """Connected components of links (a, b): (node, component), named by the smallest node.
 
@@ -266,14 +277,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = 12)
     placed = (large.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("centre"), F.col("codes").alias("codes_centre")), "centre")
               .select("doc_id", "group", "codes", "codes_centre"))
     placed = stored(placed.mapInArrow(_differ(percent, spark.sparkContext.broadcast(counts)),
-                                      "centre long, code long, doc_id long, group long, far boolean, early boolean, n long"), "differences")
+                                      "centre long, code long, doc_id long, group long, far boolean, early boolean, n long, differs long, rest long"), "differences")
     # Two documents near the centre are in one group already, so one of each pair is far from it.
     useful = (placed.groupBy("centre", "code").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("far").alias("any_far"))
               .filter("low < high and any_far").select("centre", "code"))
     placed = stored(placed.join(useful, ["centre", "code"]), "common")
-    apart = (placed.filter("early").select("centre", "code", F.col("doc_id").alias("a"), F.col("group").alias("g"), F.col("far").alias("far_a"), "n")
-             .join(placed.filter("far").select("centre", "code", F.col("doc_id").alias("b"), F.col("group").alias("h"), "early", F.col("n").alias("m")), ["centre", "code"])
-             .filter("g <> h and (not far_a or (early and a < b))").filter(alike("n", "m")).select("a", "b"))
+    apart = (placed.filter("early").select("centre", "code", F.col("doc_id").alias("a"), F.col("group").alias("g"), F.col("far").alias("far_a"), "n", F.col("differs").alias("differs_a"), F.col("rest").alias("rest_a"))
+             .join(placed.filter("far").select("centre", "code", F.col("doc_id").alias("b"), F.col("group").alias("h"), "early", F.col("n").alias("m"), "differs", "rest"), ["centre", "code"])
+             .filter("g <> h and (not far_a or (early and a < b))").filter(alike("n", "m")).filter(enough_left(percent)).select("a", "b"))
     tried = members.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
     fresh = across.unionByName(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     found = confirmed(fresh.join(tried, ["a", "b"], "left_anti"), "others")

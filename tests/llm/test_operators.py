@@ -6,6 +6,7 @@ import os
 import re
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +148,25 @@ def test_rare_differences_meet_for_every_link():
     assert linked > 100
 
 
+def test_pairs_of_a_centre_are_seldom_tried_again(spark):
+    rng, percent = np.random.default_rng(9), 80
+    code = lambda n: rng.integers(0, 1 << 63, n).astype(np.uint64)
+    base, extra = code(100), code(40)
+    sets = [np.unique(np.concatenate([rng.choice(base, 88, replace=False), rng.choice(extra, 16, replace=False)])) for _ in range(150)]
+    sets += [np.unique(np.concatenate([x[3:], code(3)])) for x in sets]
+    counts = np.bincount(np.concatenate(sets) >> np.uint64(64 - near_duplicates.COUNTED_BITS), minlength=1 << near_duplicates.COUNTED_BITS)
+    ids, centre = range(len(sets)), np.unique(base).tobytes()
+    rows = pa.RecordBatch.from_pydict({"doc_id": ids, "group": ids, "codes": [x.tobytes() for x in sets], "codes_centre": [centre] * len(sets)})
+    placed = spark.createDataFrame(pa.Table.from_batches(near_duplicates._differ(percent, SimpleNamespace(value=counts))(iter([rows]))))
+    pairs = (placed.selectExpr("code", "doc_id as a", "n", "differs as differs_a", "rest as rest_a")
+             .join(placed.selectExpr("code", "doc_id as b", "n as m", "differs", "rest"), "code").filter("a < b"))
+    tried = [(r["a"], r["b"]) for r in pairs.filter(near_duplicates.enough_left(percent)).select("a", "b").collect()]
+    both = {(a, b): len(np.intersect1d(sets[a], sets[b])) for b in ids for a in range(b)}
+    linked = {(a, b) for (a, b), n in both.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)}
+    assert len(linked) >= 150 and linked <= set(tried)
+    assert 3 * len(tried) < pairs.count()
+
+
 def test_one_of_each_group_stays_with_repeated_or_missing_ids(spark):
     rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(3)), (None, prose(3))]
     got = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
